@@ -50,7 +50,7 @@ def densify(profiles: DataFrame, num_slots: int = settings.NUM_SLOTS,
                       "slot", F.struct("baseline", "updated_at")))).alias("_m")))
     dense = per_series.select(*series, "model_key", "_m",
                               F.explode(F.sequence(F.lit(0), F.lit(num_slots - 1))).alias("slot"))
-    hit = F.element_at(F.col("_m"), F.col("slot"))
+    hit = F.try_element_at(F.col("_m"), F.col("slot"))
     return dense.select(
         *series, "model_key", "slot",
         F.coalesce(hit["baseline"], F.lit(0).cast(settings.TOTAL_TYPE)).alias("baseline"),
@@ -113,7 +113,7 @@ def replay_daily(start: DataFrame, totals: DataFrame, first_day: dt.date, last_d
         return F.when(acc.isNull() | newer, x).otherwise(acc)
 
     seen = F.filter("c", lambda x: x["day"] <= F.col("as_of"))
-    first = F.element_at(seen, 1)
+    first = F.try_element_at(seen, F.lit(1))
     state = F.aggregate(seen, first, best)
     return (days.select("as_of", *series, "slot", state.alias("s"))
             .select("as_of", *series, "slot", F.col("s.baseline").alias("baseline"),

@@ -70,7 +70,7 @@ def attribute_filter(spark: SparkSession, folder: str, name: str = "oven") -> Da
     """Each context element with only its first attribute named ``name``."""
     ents = _exact_entities(spark, folder).where(F.col("attributes").isNotNull())
     kept = N.first_attribute(ents, name)
-    first = F.element_at("attributes", 1)
+    first = F.try_element_at("attributes", F.lit(1))
     return kept.select("event_id", "entity_pos", "entity_id", "entity_type", "attr_pos",
                        json_text.unmark_value(first["value"]).alias("value_text"),
                        F.size("attributes").cast("int").alias("n_kept"))
