@@ -15,6 +15,7 @@ from kilowatch.operators import notifications as N
 from kilowatch.operators import profiles as P
 from kilowatch.operators import totals as T
 from kilowatch.plans import modeling
+from kilowatch.plans import totals as totals_plan
 from kilowatch.plans.totals import event_readings
 from kilowatch.sources import tables
 
@@ -139,3 +140,53 @@ def history_backtest(spark: SparkSession, folder: str) -> DataFrame:
     totals = T.total_two_level(event_readings(spark, folder))
     scored = D.lookup(totals, modeling.history_profile(spark, folder))
     return D.anomalies(scored, settings.THRESHOLD).select(*ANOMALY_COLUMNS)
+
+
+# -- reference SQL (DuckDB) ----------------------------------------------------
+
+
+def anomalies_sql(totals_sql: str, profiles_sql: str, keys_sql: list[str],
+                  columns: str = "t.scope, t.entity_id, t.entity_type") -> str:
+    """Totals above three times the baseline of the same series and slot."""
+    on = " AND ".join(f"t.{k} IS NOT DISTINCT FROM p.{k}" for k in keys_sql)
+    return f"""
+SELECT {columns}, t.model_key, t.window_start, t.slot, t.total, p.baseline,
+       CAST(t.total AS DOUBLE) / CAST(p.baseline AS DOUBLE) AS ratio
+FROM ({totals_sql}) t JOIN ({profiles_sql}) p ON {on} AND t.slot = p.slot
+WHERE (p.baseline > 0 AND t.total > 3 * p.baseline) OR (p.baseline < 0 AND t.total < 3 * p.baseline)
+"""
+
+
+_SERIES = ["scope", "entity_id", "entity_type"]
+_ATTR = ["entity_id", "entity_type", "attr_name", "attr_type"]
+
+BASELINE_LOOKUP_SQL = f"""
+SELECT t.scope, t.entity_id, t.entity_type, t.model_key, t.window_start, t.slot, t.total, p.baseline
+FROM ({totals_plan.TOTAL_TWO_LEVEL_SQL}) t LEFT JOIN ({modeling.MODEL_LOAD_SQL}) p
+  ON t.scope = p.scope AND t.entity_id IS NOT DISTINCT FROM p.entity_id
+  AND t.entity_type IS NOT DISTINCT FROM p.entity_type AND t.slot = p.slot
+"""
+
+MISSING_MODELS_SQL = f"""
+WITH t AS ({totals_plan.TOTAL_TWO_LEVEL_SQL}), p AS ({modeling.MODEL_LOAD_SQL})
+SELECT scope, entity_id, entity_type, model_key, count(*) AS n_windows,
+       min(window_start) AS first_window, max(window_start) AS last_window
+FROM t WHERE NOT EXISTS (
+  SELECT 1 FROM p WHERE p.scope = t.scope AND p.entity_id IS NOT DISTINCT FROM t.entity_id
+    AND p.entity_type IS NOT DISTINCT FROM t.entity_type)
+GROUP BY scope, entity_id, entity_type, model_key
+"""
+
+RATIO_ANOMALIES_SQL = anomalies_sql(totals_plan.TOTAL_TWO_LEVEL_SQL, modeling.MODEL_LOAD_SQL, _SERIES)
+HOURLY_ANOMALIES_SQL = anomalies_sql(totals_plan.HOURLY_TOTALS_SQL, modeling.HOURLY_PROFILE_FIT_SQL,
+                                     _SERIES)
+ATTRIBUTE_ANOMALIES_SQL = anomalies_sql(totals_plan.TOTAL_BY_ATTRIBUTE_SQL,
+                                        modeling.ATTRIBUTE_PROFILE_FIT_SQL, _ATTR,
+                                        "t.entity_id, t.entity_type, t.attr_name, t.attr_type")
+HISTORY_BACKTEST_SQL = anomalies_sql(totals_plan.TOTAL_TWO_LEVEL_SQL, modeling.HISTORY_PROFILE_SQL,
+                                     _SERIES)
+EVENT_BACKTEST_SQL = anomalies_sql(
+    f"SELECT * FROM ({totals_plan.TOTAL_TWO_LEVEL_SQL}) WHERE window_start >= TIMESTAMP '2024-03-08'",
+    modeling.profile_fit_sql(
+        f"SELECT * FROM ({totals_plan.TOTAL_TWO_LEVEL_SQL}) WHERE window_start < TIMESTAMP '2024-03-08'"),
+    _SERIES)

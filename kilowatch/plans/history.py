@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kilowatch import session
 from kilowatch.operators import history as H
+from kilowatch.plans import totals as totals_plan
 from kilowatch.sources import tables
 
 
@@ -27,3 +28,15 @@ def history_export(spark: SparkSession, folder: str, out: str | None = None) ->
     written = spark.read.parquet(f"{out}/table")
     written.select("payload").write.mode("overwrite").text(f"{out}/text")
     return written
+
+
+# -- reference SQL (DuckDB) ----------------------------------------------------
+
+HISTORY_READINGS_SQL = totals_plan.HISTORY_READINGS_SQL
+
+HISTORY_REJECTS_SQL = f"""
+SELECT recv_ts AT TIME ZONE 'UTC' AS recv_ts, entity_id, entity_type, attr_name, attr_value,
+       CASE WHEN attr_value IS NULL THEN 'missing_value' ELSE 'invalid_number' END AS reason
+FROM reading_history
+WHERE TRY_CAST(regexp_extract(attr_value, '{totals_plan.NUMBER_RE}', 1) AS DECIMAL(18,6)) IS NULL
+"""

@@ -15,6 +15,7 @@ from kilowatch import session
 from kilowatch.functions import json_text, keys
 from kilowatch.operators import export
 from kilowatch.operators import notifications as N
+from kilowatch.plans import totals as totals_plan
 from kilowatch.sources import tables
 
 
@@ -140,3 +141,31 @@ def notification_export(spark: SparkSession, folder: str, out: str | None = None
     written = spark.read.parquet(f"{out}/table")
     written.select("payload").write.mode("overwrite").text(f"{out}/text")
     return written
+
+
+# -- reference SQL (DuckDB) ----------------------------------------------------
+
+ENVELOPE_DECODE_SQL = """
+SELECT event_id, ts AT TIME ZONE 'UTC' AS ts, try(decode(body)) AS payload,
+       try(decode(body)) IS NOT NULL AS valid_utf8, CAST(octet_length(body) AS INTEGER) AS n_bytes
+FROM notify_events
+"""
+
+NUMERIC_READINGS_SQL = totals_plan.EVENT_READINGS_SQL
+
+SERIES_KEYS_SQL = f"""
+SELECT entity_id, entity_type, attr_name, attr_type,
+       coalesce(entity_id, 'null') || '.' || coalesce(entity_type, 'null') AS entity_key,
+       coalesce(entity_id, 'null') || '.' || coalesce(entity_type, 'null') || '.'
+         || coalesce(attr_name, 'null') || ',.' || coalesce(attr_type, 'null') AS attribute_key,
+       coalesce(entity_id, 'null') || ',' || coalesce(entity_type, 'null') || ','
+         || coalesce(attr_name, 'null') || ',' || coalesce(attr_type, 'null') AS label,
+       count(*) AS n_readings
+FROM ({totals_plan.EVENT_READINGS_SQL}) GROUP BY entity_id, entity_type, attr_name, attr_type
+"""
+
+STAGE_PREVIEW_SQL = f"""
+SELECT event_id, ts, entity_pos, attr_pos, entity_id, entity_type, attr_name, value
+FROM ({totals_plan.EVENT_READINGS_SQL})
+ORDER BY ts ASC NULLS LAST, event_id, entity_pos, attr_pos LIMIT 10
+"""

@@ -14,6 +14,7 @@ from kilowatch.operators import models as M
 from kilowatch.operators import profiles as P
 from kilowatch.operators import totals as T
 from kilowatch.plans import ingest
+from kilowatch.plans import totals as totals_plan
 from kilowatch.plans.totals import event_readings, history_readings
 from kilowatch.sources import tables
 
@@ -144,3 +145,113 @@ def model_compare(spark: SparkSession, folder: str) -> DataFrame:
         saved["saved"].cast(settings.TOTAL_TYPE).alias("saved_baseline"),
         learned["learned"].cast(settings.TOTAL_TYPE).alias("learned_baseline"),
         (learned["learned"] - saved["saved"]).cast("decimal(29,6)").alias("difference"))
+
+
+# -- reference SQL (DuckDB) ----------------------------------------------------
+
+SERIES_SQL = "scope, entity_id, entity_type"
+ATTRIBUTE_SERIES_SQL = "entity_id, entity_type, attr_name, attr_type"
+
+
+def profile_fit_sql(totals_sql: str, series: str = SERIES_SQL) -> str:
+    """Latest total per series and slot over a totals query."""
+    return f"""
+SELECT {series}, model_key, slot, CAST(arg_max(total, window_start) AS DECIMAL(28,6)) AS baseline,
+       max(window_start) AS updated_at
+FROM ({totals_sql}) GROUP BY {series}, model_key, slot
+"""
+
+
+def densify_sql(profile_sql: str) -> str:
+    """All 24 slots of every profiled series, unseen slots 0."""
+    return f"""
+WITH p AS ({profile_sql}),
+s AS (SELECT DISTINCT scope, entity_id, entity_type, model_key FROM p),
+g AS (SELECT s.*, CAST(r.slot AS INTEGER) AS slot FROM s, range(0, 24) r(slot))
+SELECT g.scope, g.entity_id, g.entity_type, g.model_key, g.slot,
+       CAST(coalesce(p.baseline, 0) AS DECIMAL(28,6)) AS baseline, p.updated_at,
+       p.slot IS NOT NULL AS observed
+FROM g LEFT JOIN p ON g.scope = p.scope AND g.entity_id IS NOT DISTINCT FROM p.entity_id
+  AND g.entity_type IS NOT DISTINCT FROM p.entity_type AND g.slot = p.slot
+"""
+
+
+PROFILE_FIT_SQL = profile_fit_sql(totals_plan.TOTAL_TWO_LEVEL_SQL)
+PROFILE_DENSIFY_SQL = densify_sql(PROFILE_FIT_SQL)
+EVENT_MODELER_SQL = PROFILE_DENSIFY_SQL
+HISTORY_PROFILE_SQL = profile_fit_sql(totals_plan.HISTORY_TOTALS_SQL)
+HISTORY_MODELER_SQL = densify_sql(HISTORY_PROFILE_SQL)
+HOURLY_PROFILE_FIT_SQL = profile_fit_sql(
+    totals_plan.two_level_totals_sql(totals_plan.HISTORY_READINGS_SQL, "hour"))
+ATTRIBUTE_PROFILE_FIT_SQL = profile_fit_sql(
+    totals_plan.TOTAL_BY_ATTRIBUTE_SQL.replace(
+        totals_plan.EVENT_READINGS_SQL, totals_plan.HISTORY_READINGS_SQL),
+    ATTRIBUTE_SERIES_SQL)
+
+PROFILE_UPDATE_SQL = f"""
+WITH c AS (
+  SELECT scope, entity_id, entity_type, model_key, slot, baseline AS total, updated_at AS window_start,
+         0 AS is_new FROM ({HISTORY_PROFILE_SQL})
+  UNION ALL
+  SELECT scope, entity_id, entity_type, model_key, slot, total, window_start, 1 AS is_new
+  FROM ({totals_plan.TOTAL_TWO_LEVEL_SQL})
+)
+SELECT scope, entity_id, entity_type, model_key, slot,
+       CAST(arg_max(total, (window_start, is_new)) AS DECIMAL(28,6)) AS baseline,
+       max(window_start) AS updated_at
+FROM c GROUP BY scope, entity_id, entity_type, model_key, slot
+"""
+
+MODEL_LINES_CHECKED_SQL = r"""
+WITH l AS (
+  SELECT file_path, line_no, line, regexp_replace(line, '^\s+|\s+$', '', 'g') AS t FROM model_lines
+), c AS (
+  SELECT *, regexp_matches(t, '^([+-]?[0-9]+)(?:\s*[=:]\s*|\s+)(.+)$') AS fmt,
+         TRY_CAST(regexp_extract(t, '^([+-]?[0-9]+)(?:\s*[=:]\s*|\s+)(.+)$', 1) AS INTEGER) AS slot,
+         TRY_CAST(regexp_extract(regexp_extract(t, '^([+-]?[0-9]+)(?:\s*[=:]\s*|\s+)(.+)$', 2),
+              '^\s*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)[fFdD]?\s*$', 1)
+              AS DECIMAL(18,6)) AS val
+  FROM l WHERE t <> '' AND NOT starts_with(t, '#') AND NOT starts_with(t, '!')
+), f AS (
+  SELECT *, CASE WHEN NOT fmt THEN 'bad_format'
+                 WHEN slot IS NULL OR slot < 0 OR slot > 23 THEN 'bad_slot'
+                 WHEN val IS NULL THEN 'bad_value' END AS fault FROM c
+), g AS (
+  SELECT *, count(*) FILTER (WHERE fault IS NULL) OVER (PARTITION BY file_path, slot) AS n_good FROM f
+)
+SELECT *, CASE WHEN fault IS NOT NULL THEN fault WHEN n_good > 1 THEN 'repeated_slot' END AS reason,
+       regexp_extract(file_path, '([^/]*)$', 1) AS file_key FROM g
+"""
+
+MODEL_LOAD_SQL = f"""
+SELECT CASE WHEN file_key = 'aggregated.model' THEN 'global' ELSE 'entity' END AS scope,
+       CASE WHEN file_key = 'aggregated.model' THEN NULL
+            WHEN contains(file_key, '.') THEN regexp_extract(file_key, '^(.*)\\.([^.]*)$', 1)
+            ELSE file_key END AS entity_id,
+       CASE WHEN file_key = 'aggregated.model' THEN NULL
+            WHEN contains(file_key, '.') THEN regexp_extract(file_key, '^(.*)\\.([^.]*)$', 2) END AS entity_type,
+       file_key AS model_key, slot, CAST(val AS DECIMAL(28,6)) AS baseline
+FROM ({MODEL_LINES_CHECKED_SQL}) WHERE reason IS NULL
+"""
+
+MODEL_LINE_REJECTS_SQL = f"""
+SELECT file_path, line_no, line, reason FROM ({MODEL_LINES_CHECKED_SQL}) WHERE reason IS NOT NULL
+"""
+
+MODEL_SAVE_SQL = f"""
+SELECT scope, entity_id, entity_type, model_key AS file_key, slot + 1 AS line_no,
+       CAST(slot AS VARCHAR) || '=' || CASE WHEN observed THEN
+         regexp_replace(regexp_replace(CAST(baseline AS VARCHAR), '(\\.[0-9]*?)0+$', '\\1'), '\\.$', '.0')
+       ELSE '0' END AS line
+FROM ({HISTORY_MODELER_SQL})
+"""
+
+MODEL_COMPARE_SQL = f"""
+WITH s AS ({MODEL_LOAD_SQL}), l AS ({HISTORY_PROFILE_SQL})
+SELECT coalesce(s.scope, l.scope) AS scope, coalesce(s.entity_id, l.entity_id) AS entity_id,
+       coalesce(s.entity_type, l.entity_type) AS entity_type, coalesce(s.slot, l.slot) AS slot,
+       s.baseline AS saved_baseline, l.baseline AS learned_baseline,
+       CAST(l.baseline - s.baseline AS DECIMAL(29,6)) AS difference
+FROM s FULL OUTER JOIN l ON s.scope = l.scope AND s.entity_id IS NOT DISTINCT FROM l.entity_id
+  AND s.entity_type IS NOT DISTINCT FROM l.entity_type AND s.slot = l.slot
+"""
