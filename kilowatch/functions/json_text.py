@@ -10,8 +10,9 @@ directly the value of a ``"value"`` key gets another marker.  After
 text keeps its original spelling; compound values come back as compact JSON
 whose inner literals are unmarked again (:func:`unmark_value`).
 
-The rewrite is four ``regexp_replace`` passes and only the rendering jobs use
-it; the readings path parses the payload once, without it.
+The rewrite is one scanning ``regexp_replace`` plus three cheap clean-up
+passes, and only the rendering jobs use it; the readings path parses the
+payload once, without it.
 """
 
 from __future__ import annotations
@@ -51,36 +52,45 @@ NOTIFICATION_DDL = (
 
 # Marker characters.  Raw control characters cannot occur in valid JSON text,
 # so payloads holding any are left unchanged (and are refused by the parser).
-_OPEN, _MID, _CLOSE = "\x01", "\x02", "\x04"
+_A, _B, _C = "\x01", "\x02", "\x04"
 LITERAL_MARK = "\x03"   # bare number or boolean, original spelling follows
 STRING_MARK = "\x05"    # JSON string that is directly a "value"
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
-_STRING_BODY = r'"((?:[^"\\]++|\\.)*+)"'
 _LITERAL = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?|true|false"
 
-# One left-to-right scan: group 1 a string right after a "value" key, group 2
-# any other string (consumed whole, so nothing inside it is touched), group 3
-# a bare literal in value position.
+# One left-to-right scan.  Group 1 is a "value" key up to the opening quote of
+# a string value and group 2 the rest of that string; group 3 any other string
+# (consumed whole, so nothing inside it is touched); group 4 the delimiter
+# before a bare literal in value position and group 5 the literal.  Every
+# alternative starts with a fixed character, so the scan is linear.
 _SCAN = (
-    r'(?<="value"\s{0,64}:\s{0,64})(' + _STRING + r')'
+    r'("value"\s*+:\s*+")((?:[^"\\]++|\\.)*+")'
     + r'|(' + _STRING + r')'
-    + r'|(?<=[:\[,]\s{0,64})(' + _LITERAL + r')(?=\s*+[,}\]])'
+    + r'|([:\[,]\s*+)(' + _LITERAL + r')(?=\s*+[,}\]])'
 )
 
 
 def mark_scalars(payload: Column) -> Column:
     """Rewrite JSON text so that value kinds and number spellings survive
-    ``from_json`` with string-typed values (see the module notes)."""
-    tagged = F.regexp_replace(payload, _SCAN, "$1" + _OPEN + "$2" + _MID + "$3" + _CLOSE)
-    # group 1 left `"text"` + OPEN MID CLOSE: move a marker inside the quotes
-    tagged = F.regexp_replace(tagged, _STRING_BODY + _OPEN + _MID + _CLOSE,
-                              r'"\\u0005$1"')
-    # group 3 left OPEN MID literal CLOSE: quote it behind a marker
-    tagged = F.regexp_replace(tagged, _OPEN + _MID + "([^" + _CLOSE + "]*+)" + _CLOSE,
-                              r'"\\u0003$1"')
-    # group 2 left OPEN `"text"` MID CLOSE: drop the sentinels
-    tagged = F.regexp_replace(tagged, "[" + _OPEN + _MID + _CLOSE + "]", "")
+    ``from_json`` with string-typed values (see the module notes).
+
+    The scan writes each match as ``$4 $1 A $3 $2 B $5 C`` with sentinel
+    characters A, B, C; plain (non-regex) replacements then finish the job:
+    an empty literal ``B C`` is dropped, ``B`` and ``C`` quote a literal
+    behind its marker, ``"A`` (which only follows the opening quote of a
+    string value in valid JSON) becomes that string's marker, and any other
+    ``A`` is dropped.
+    """
+    def rep(c: Column, old: str, new: str) -> Column:
+        return F.replace(c, F.lit(old), F.lit(new))
+
+    tagged = F.regexp_replace(payload, _SCAN, "$4$1" + _A + "$3$2" + _B + "$5" + _C)
+    tagged = rep(tagged, _B + _C, "")
+    tagged = rep(tagged, _B, '"\\u0003')
+    tagged = rep(tagged, _C, '"')
+    tagged = rep(tagged, '"' + _A, '"\\u0005')
+    tagged = rep(tagged, _A, "")
     return F.when(payload.rlike("[\\x00-\\x08]"), payload).otherwise(tagged)
 
 
