@@ -74,10 +74,22 @@ def read_ingested(spark: SparkSession, out: str, outcome: str = "reading") -> Da
 
 # -- totals -------------------------------------------------------------------
 
+def stream_readings(events: DataFrame) -> DataFrame:
+    """Readings of a watermarked event stream.
+
+    Built on the outer explodes of :func:`classify_events`: a plain
+    ``posexplode`` lets the optimizer infer a ``size(list) > 0`` filter and
+    push it below the watermark, which would hide events without readings
+    (such as heartbeats) from the event-time clock.
+    """
+    return (N.classify_events(events).where(F.col("outcome") == "reading")
+            .select(*N.READING_COLUMNS))
+
+
 def stream_totals(spark: SparkSession, source: str, window: str = settings.WINDOW,
                   watermark: str = settings.WATERMARK, slot_unit: str = "minute") -> DataFrame:
     """Entity and fleet totals of the event stream, one row per closed window."""
-    readings = N.readings_from_events(event_stream(spark, source, watermark))
+    readings = stream_readings(event_stream(spark, source, watermark))
     return T.total_two_level(readings, window, slot_unit=slot_unit)
 
 
@@ -92,11 +104,6 @@ def run_tumbling_totals(spark: SparkSession, source: str, out: str, checkpoint:
 
 # -- modeler ------------------------------------------------------------------
 
-def read_profile_store(spark: SparkSession, store: str) -> DataFrame:
-    """The latest profile snapshot of a modeler store (sparse: observed slots)."""
-    return spark.read.parquet(f"{store}/snapshot").select(*P.PROFILE_COLUMNS)
-
-
 def run_modeler(spark: SparkSession, source: str, store: str, checkpoint: str,
                 trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
     """Learn profiles continuously and keep a readable snapshot.
