@@ -92,9 +92,12 @@ def explode_entities(parsed: DataFrame, exact_values: bool = False) -> DataFrame
     subscription_id, originator, entity_pos, entity_id, entity_type,
     is_pattern, status_code, reason_phrase, n_attributes, attributes.
     """
-    ok = parsed.where(F.col("status") == OK)
-    rows = ok.select("event_id", "ts", "n.subscriptionId", "n.originator",
-                     F.posexplode("n.contextResponses").alias("entity_pos", "r"))
+    # An outer explode, filtered on its own output: a filter on the parsed
+    # struct (or the one Spark infers for a plain explode) would be pushed
+    # below the parse and evaluate from_json once more per row.
+    rows = (parsed.select("event_id", "ts", "n.subscriptionId", "n.originator",
+                          F.posexplode_outer("n.contextResponses").alias("entity_pos", "r"))
+            .where(F.col("entity_pos").isNotNull()))
     e = F.col("r.contextElement")
     s = F.col("r.statusCode")
     return rows.select(
@@ -200,9 +203,22 @@ def classify_events(events: DataFrame) -> DataFrame:
 
 
 def readings_from_events(events: DataFrame, parse_value=numbers.to_decimal) -> DataFrame:
-    """The readings of ``events`` (columns READING_COLUMNS)."""
+    """The readings of ``events`` (columns READING_COLUMNS).
+
+    Values are converted inside ``transform`` before the attributes are
+    exploded, so the number rule runs once per attribute and the filter on
+    its result stays above the explode instead of being pushed below it
+    (where it would be evaluated a second time).
+    """
     entities = explode_entities(parse_payloads(decode_envelope(events)))
-    return numeric_readings(explode_attributes(entities), parse_value=parse_value)
+    typed = F.transform("attributes", lambda a: F.struct(
+        a["name"].alias("name"), a["type"].alias("type"), parse_value(a["value"]).alias("value")))
+    rows = entities.select("event_id", "ts", "entity_pos", "entity_id", "entity_type",
+                           F.posexplode(typed).alias("attr_pos", "a"))
+    return (rows.where(F.col("a.value").isNotNull())
+            .select("event_id", "ts", "entity_pos", "attr_pos", "entity_id", "entity_type",
+                    F.col("a.name").alias("attr_name"), F.col("a.type").alias("attr_type"),
+                    F.col("a.value").alias("value")))
 
 
 def rejects_from_events(events: DataFrame) -> DataFrame:
