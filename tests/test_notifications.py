@@ -111,3 +111,15 @@ def test_attribute_filter(spark, case):
         want[(e[0], e[1], hit[0] if hit else None, hit[1] if hit else None, 1 if hit else 0)] += 1
     # repeated events give repeated entity rows; the model keys firsts by event
     assert got == want
+
+
+def test_reject_counts(spark, case):
+    folder, expected = case
+    got = bag(ingest.reject_counts(spark, folder), ["day", "reason", "n_rejects", "n_events"])
+    groups = {}
+    for event_id, ts, _, _, reason in expected["rejects"]:
+        key = (ts.date() if ts is not None else None, reason)
+        n, ids = groups.get(key, (0, set()))
+        ids.add(event_id)
+        groups[key] = (n + 1, ids)
+    assert got == Counter((d, r, n, len(ids)) for (d, r), (n, ids) in groups.items())
