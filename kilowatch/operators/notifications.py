@@ -170,7 +170,12 @@ def classify_events(events: DataFrame) -> DataFrame:
     rejects carry ``reason``.  An empty list or a notification without
     elements gives no row at all.
     """
-    parsed = parse_payloads(decode_envelope(events))
+    return classify_parsed(parse_payloads(decode_envelope(events)))
+
+
+def classify_parsed(parsed: DataFrame) -> DataFrame:
+    """:func:`classify_events` for already parsed notifications (event_id,
+    ts, status, n)."""
     ents = parsed.select(
         "event_id", "ts", "status",
         F.posexplode_outer("n.contextResponses").alias("entity_pos", "r"))

@@ -45,13 +45,16 @@ def profile_densify(spark: SparkSession, folder: str) -> DataFrame:
 def profile_update(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """History profiles upserted with the newer event totals, as a new snapshot.
 
-    The merged profile is written to a new folder; the old store is never
-    touched, so readers of it are unaffected.
+    The history profile is stored as snapshot 0 and the merged profile is
+    written next to it as snapshot 1; snapshot 0 is never rewritten, so its
+    readers are unaffected.
     """
-    merged = P.update(history_profile(spark, folder), event_totals(spark, folder))
     out = out or session.run_folder(spark, "profile_update")
-    merged.write.mode("overwrite").parquet(f"{out}/snapshot")
-    return spark.read.parquet(f"{out}/snapshot")
+    history_profile(spark, folder).write.mode("overwrite").parquet(f"{out}/snapshot=0")
+    old = spark.read.parquet(f"{out}/snapshot=0")
+    merged = P.update(old, event_totals(spark, folder))
+    merged.write.mode("overwrite").parquet(f"{out}/snapshot=1")
+    return spark.read.parquet(f"{out}/snapshot=1")
 
 
 def profile_replay(spark: SparkSession, folder: str,

@@ -72,3 +72,30 @@ def rejects_from_parsed(parsed: DataFrame) -> DataFrame:
     return (parsed.where(F.col("status") != N.OK)
             .select("event_id", "ts", F.lit(None).cast("int").alias("entity_pos"),
                     F.lit(None).cast("int").alias("attr_pos"), F.col("status").alias("reason")))
+
+
+def ingest_payload_files(spark: SparkSession, path: str, out: str) -> DataFrame:
+    """Read JSON-lines payload files (batch) into a readings table, with every
+    fault in a quarantine table beside it; returns the readings.
+
+    Lines are parsed once: one write, partitioned by ``outcome``, produces
+    ``out/outcome=reading`` and ``out/outcome=reject``.
+    """
+    (N.classify_parsed(read_payload_lines(spark, path))
+     .write.mode("overwrite").partitionBy("outcome").parquet(out))
+    return spark.read.parquet(f"{out}/outcome=reading").select(*N.READING_COLUMNS)
+
+
+def run_payload_stream(spark: SparkSession, path: str, out: str, checkpoint: str,
+                       trigger: dict | None = None):
+    """Stream JSON-lines payload files arriving in ``path`` into readings and
+    quarantine rows (``outcome`` 'reading' or 'reject') in the file sink
+    ``out``, exactly once per line."""
+    trigger = trigger or {"availableNow": True}
+    query = (N.classify_parsed(stream_payload_lines(spark, path))
+             .writeStream.format("parquet").outputMode("append").partitionBy("outcome")
+             .option("path", out).option("checkpointLocation", checkpoint)
+             .trigger(**trigger).start())
+    if trigger.get("availableNow") or trigger.get("once"):
+        query.awaitTermination()
+    return query

@@ -78,3 +78,23 @@ def test_payload_files_law(spark, small, tmp_path):
     assert got == bag(ingest.numeric_readings(spark, small))
     rejects = payload_files.rejects_from_parsed(parsed).collect()
     assert [r.reason for r in rejects] == ["malformed_json"]
+
+
+def test_payload_files_as_a_stream(spark, small, tmp_path):
+    exported = ingest.notification_export(spark, small, out=str(tmp_path / "export"))
+    times = tables.read_notify_events(spark, small).select("event_id", "ts").dropDuplicates(["event_id"])
+    path = str(tmp_path / "lines")
+    payload_files.write_payload_lines(exported.join(times, "event_id"), path)
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    payload_files.run_payload_stream(spark, path, out, ckpt)
+    # a made-up truncated line arrives later, in a file of its own
+    (tmp_path / "lines" / "late.txt").write_text('{"event_id": 9, "notification": {\n')
+    payload_files.run_payload_stream(spark, path, out, ckpt)
+    table = spark.read.parquet(out)
+    got = bag(table.where("outcome = 'reading'").select(*N.READING_COLUMNS))
+    assert got == bag(ingest.numeric_readings(spark, small))
+    rejects = table.where("outcome = 'reject'")
+    assert rejects.where("reason = 'malformed_json'").count() == 1
+    cols = ["event_id", "entity_pos", "attr_pos", "reason"]
+    want = ingest.reading_rejects(spark, small).where("reason != 'malformed_json'")
+    assert bag(rejects.where("reason != 'malformed_json'").select(*cols)) == bag(want.select(*cols))
