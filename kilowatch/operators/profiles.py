@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from kilowatch import settings
 from kilowatch.functions import keys
+from kilowatch.operators.totals import utc_date
 
 PROFILE_COLUMNS = ["scope", "entity_id", "entity_type", "model_key", "slot", "baseline", "updated_at"]
 DENSE_COLUMNS = PROFILE_COLUMNS + ["observed"]
@@ -92,7 +93,7 @@ def replay_daily(start: DataFrame, totals: DataFrame, first_day: dt.date, last_d
     a bounded array scan.  Columns: as_of, series, slot, baseline, updated_at.
     """
     series = series or keys.SERIES
-    day = F.to_date(F.col("window_start"))
+    day = utc_date(F.col("window_start"))
     daily = (totals.where((day >= F.lit(first_day)) & (day <= F.lit(last_day)))
              .groupBy(*series, "slot", day.alias("day"))
              .agg(F.max_by("total", "window_start").cast(settings.TOTAL_TYPE).alias("baseline"),

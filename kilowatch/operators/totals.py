@@ -35,6 +35,11 @@ def slot_of(window_start: Column, slot_unit: str = "minute",
     return (unit % num_slots).cast("int")
 
 
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
+
+
 def with_window(readings: DataFrame, window: str = settings.WINDOW) -> DataFrame:
     """Readings with a non-null ``ts`` and their tumbling window."""
     return (readings.where(F.col("ts").isNotNull())

@@ -15,6 +15,7 @@ from kilowatch import session
 from kilowatch.functions import json_text, keys
 from kilowatch.operators import export
 from kilowatch.operators import notifications as N
+from kilowatch.operators import totals as T
 from kilowatch.plans import totals as totals_plan
 from kilowatch.sources import tables
 
@@ -109,11 +110,44 @@ def notification_ingest(spark: SparkSession, folder: str, out: str | None = None
 def reject_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Ingestion faults per UTC day and reason."""
     rej = N.rejects_from_events(_events(spark, folder))
-    return (rej.groupBy(F.to_date("ts").alias("day"), "reason")
+    return (rej.groupBy(T.utc_date(F.col("ts")).alias("day"), "reason")
             .agg(F.count(F.lit(1)).alias("n_rejects"),
                  F.countDistinct("event_id").alias("n_events")))
 
 
+def duplicate_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Redelivered transport events per UTC day, as a broker health report.
+
+    A redelivery repeats an event's row exactly, id included.  Rows are first
+    counted per event id (a partial aggregation keyed by id), then per day:
+    events, deliveries, events delivered more than once and extra copies.
+    Events without a time form the group with a null day.
+    """
+    per_event = (_events(spark, folder)
+                 .groupBy("event_id", T.utc_date(F.col("ts")).alias("day"))
+                 .agg(F.count(F.lit(1)).alias("copies")))
+    return (per_event.groupBy("day")
+            .agg(F.count(F.lit(1)).alias("n_events"),
+                 F.sum("copies").alias("n_deliveries"),
+                 F.count(F.when(F.col("copies") > 1, True)).alias("n_redelivered"),
+                 (F.sum("copies") - F.count(F.lit(1))).alias("n_extra_copies")))
+
+
+def home_fault_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Entity and attribute faults per UTC day, home and reason.
+
+    Tells which homes send values that cannot be read (text, NaN, absurd
+    magnitudes) or elements without attributes; malformed payloads carry no
+    home and are counted by reject_counts instead.  n_attributes counts the
+    distinct attribute names involved.
+    """
+    rejects = (N.classify_events(_events(spark, folder))
+               .where((F.col("outcome") == "reject") & F.col("entity_pos").isNotNull()))
+    return (rejects.groupBy(T.utc_date(F.col("ts")).alias("day"), "entity_id", "entity_type", "reason")
+            .agg(F.count(F.lit(1)).alias("n_faults"),
+                 F.countDistinct("attr_name").alias("n_attributes")))
+
+
 def stage_preview(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     """The first ``n`` readings by time, event and position (a top-k)."""
     r = N.readings_from_events(_events(spark, folder))
@@ -164,6 +198,17 @@ SELECT entity_id, entity_type, attr_name, attr_type,
 FROM ({totals_plan.EVENT_READINGS_SQL}) GROUP BY entity_id, entity_type, attr_name, attr_type
 """
 
+DUPLICATE_DELIVERIES_SQL = """
+WITH e AS (
+  SELECT event_id, CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS copies
+  FROM notify_events GROUP BY event_id, CAST(ts AT TIME ZONE 'UTC' AS DATE)
+)
+SELECT day, count(*) AS n_events, CAST(sum(copies) AS BIGINT) AS n_deliveries,
+       count(*) FILTER (WHERE copies > 1) AS n_redelivered,
+       CAST(sum(copies) - count(*) AS BIGINT) AS n_extra_copies
+FROM e GROUP BY day
+"""
+
 STAGE_PREVIEW_SQL = f"""
 SELECT event_id, ts, entity_pos, attr_pos, entity_id, entity_type, attr_name, value
 FROM ({totals_plan.EVENT_READINGS_SQL})

@@ -123,3 +123,22 @@ def test_reject_counts(spark, case):
         ids.add(event_id)
         groups[key] = (n + 1, ids)
     assert got == Counter((d, r, n, len(ids)) for (d, r), (n, ids) in groups.items())
+
+
+def test_home_fault_counts(spark, case):
+    folder, expected = case
+    got = bag(ingest.home_fault_counts(spark, folder),
+              ["day", "entity_id", "entity_type", "reason", "n_faults", "n_attributes"])
+    entity = {(e[0], e[1]): (e[2], e[3]) for e in expected["entities"]}
+    names = {(a[0], a[1], a[2]): a[5] for a in expected["attributes"]}
+    groups = {}
+    for event_id, ts, epos, apos, reason in expected["rejects"]:
+        if epos is None:
+            continue
+        eid, etype = entity[(event_id, epos)]
+        key = (ts.date() if ts is not None else None, eid, etype, reason)
+        n, attrs = groups.get(key, (0, set()))
+        if apos is not None and names[(event_id, epos, apos)] is not None:
+            attrs.add(names[(event_id, epos, apos)])
+        groups[key] = (n + 1, attrs)
+    assert got == Counter(k + (n, len(attrs)) for k, (n, attrs) in groups.items())
