@@ -42,12 +42,18 @@ def to_notifications(history: DataFrame) -> DataFrame:
     """One notification payload per received entity.
 
     Rows sharing (recv_ts, service_path, entity_id, entity_type) came from
-    one notification; each becomes an attribute (repeated rows included)
+    one notification; each row becomes an attribute (repeated rows included)
     whose value is the text as a JSON string.  Metadata is parsed from
     ``attr_md`` and written back as a JSON array (empty when it is not one).
-    Columns: recv_ts, service_path, entity_id, entity_type, n_attributes,
-    payload.
+
+    Identical rows are counted first (an aggregation with a map-side step),
+    so a row delivered very many times travels once with its count and is
+    repeated only when the payload text is assembled.  Columns: recv_ts,
+    service_path, entity_id, entity_type, n_attributes, payload.
     """
+    group = ["recv_ts", "service_path", "entity_id", "entity_type"]
+    copies = (history.groupBy(*group, "attr_name", "attr_type", "attr_value", "attr_md")
+              .agg(F.count(F.lit(1)).alias("copies")))
     md = F.from_json(json_text.mark_scalars(F.col("attr_md")), json_text.METADATA_DDL)
 
     def js(c):
@@ -57,12 +63,15 @@ def to_notifications(history: DataFrame) -> DataFrame:
         F.lit('{"name":'), js("attr_name"), F.lit(',"type":'), js("attr_type"),
         F.lit(',"value":'), js("attr_value"),
         F.lit(',"metadatas":'), notifications.metadata_json(md), F.lit("}"))
-    grouped = (history.groupBy("recv_ts", "service_path", "entity_id", "entity_type")
-               .agg(F.collect_list(attribute).alias("attrs")))
+    grouped = (copies.groupBy(*group)
+               .agg(F.collect_list(F.struct(attribute.alias("text"), "copies")).alias("attrs"),
+                    F.sum("copies").alias("n")))
+    texts = F.transform("attrs", lambda a: F.array_join(
+        F.array_repeat(a["text"], a["copies"].cast("int")), ","))
     payload = F.concat(
         F.lit('{"contextResponses":[{"contextElement":{"id":'), js("entity_id"),
         F.lit(',"type":'), js("entity_type"),
-        F.lit(',"isPattern":"false","attributes":['), F.array_join("attrs", ","),
+        F.lit(',"isPattern":"false","attributes":['), F.array_join(texts, ","),
         F.lit(']},"statusCode":{"code":"200","reasonPhrase":"OK"}}]}'))
-    return grouped.select("recv_ts", "service_path", "entity_id", "entity_type",
-                          F.size("attrs").alias("n_attributes"), payload.alias("payload"))
+    return grouped.select(*group, F.col("n").cast("int").alias("n_attributes"),
+                          payload.alias("payload"))

@@ -30,11 +30,11 @@ LOADED_COLUMNS = ["scope", "entity_id", "entity_type", "model_key", "slot", "bas
 
 
 def _checked_lines(lines: DataFrame, num_slots: int, parse_value=None) -> DataFrame:
-    """Counting lines with their parsed slot and value and the first fault.
+    """Counting lines with their parsed slot and value and their first fault.
 
     A line counts when, trimmed, it is not empty and starts with neither
-    ``#`` nor ``!``.  ``reason`` is null for a good line; a slot given by more
-    than one otherwise good line of a file is refused on all of them.
+    ``#`` nor ``!``.  ``fault`` is null for a line that is well formed with a
+    slot in range and a numeric value.
     """
     text = F.regexp_replace(F.col("line"), r"^\s+|\s+$", "")
     counting = (text != "") & ~text.startswith("#") & ~text.startswith("!")
@@ -46,13 +46,20 @@ def _checked_lines(lines: DataFrame, num_slots: int, parse_value=None) -> DataFr
     first_fault = (F.when(~text.rlike(LINE_PATTERN), F.lit(BAD_FORMAT))
                    .when(slot.isNull() | (slot < 0) | (slot >= num_slots), F.lit(BAD_SLOT))
                    .when(value.isNull(), F.lit(BAD_VALUE)))
-    checked = (lines.where(counting)
-               .select("file_path", "line_no", "line", slot.alias("slot"),
-                       value.alias("baseline"), first_fault.alias("_fault")))
-    per_slot = Window.partitionBy("file_path", "slot")
-    good_here = F.count(F.when(F.col("_fault").isNull(), F.lit(1))).over(per_slot)
-    reason = F.when(F.col("_fault").isNotNull(), F.col("_fault")).when(good_here > 1, F.lit(REPEATED_SLOT))
-    return checked.withColumn("reason", reason).drop("_fault")
+    return (lines.where(counting)
+            .select("file_path", "line_no", "line", slot.alias("slot"),
+                    value.alias("baseline"), first_fault.alias("fault")))
+
+
+def _good_per_slot(checked: DataFrame) -> DataFrame:
+    """Good lines per file and slot: their count and (for a single one) value.
+
+    A plain aggregation with a map-side step, so a file with very many lines
+    for one slot is combined before the shuffle.
+    """
+    return (checked.where(F.col("fault").isNull())
+            .groupBy("file_path", "slot")
+            .agg(F.count(F.lit(1)).alias("n_good"), F.first("baseline").alias("baseline")))
 
 
 def file_series(file_path_col: str = "file_path"):
@@ -74,17 +81,27 @@ def file_series(file_path_col: str = "file_path"):
 def load(lines: DataFrame, num_slots: int = settings.NUM_SLOTS, parse_value=None) -> DataFrame:
     """Profile rows of model files: one per file and accepted slot.
 
+    A slot given by more than one good line of a file is refused.
     ``parse_value`` maps value text to a number or null; by default an exact
     ``decimal(28,6)`` by the number rule of readings.
     """
-    good = _checked_lines(lines, num_slots, parse_value).where(F.col("reason").isNull())
-    return good.select(*file_series(), "slot", "baseline")
+    per_slot = _good_per_slot(_checked_lines(lines, num_slots, parse_value))
+    return per_slot.where(F.col("n_good") == 1).select(*file_series(), "slot", "baseline")
 
 
 def line_rejects(lines: DataFrame, num_slots: int = settings.NUM_SLOTS) -> DataFrame:
-    """Counting lines that give no baseline, with the reason."""
-    return (_checked_lines(lines, num_slots).where(F.col("reason").isNotNull())
-            .select("file_path", "line_no", "line", "reason"))
+    """Counting lines that give no baseline, with the reason.
+
+    Good lines are matched with their slot's count by an equi-join on (file,
+    slot), which AQE can split when one file holds very many lines.
+    """
+    checked = _checked_lines(lines, num_slots)
+    counts = _good_per_slot(checked).select("file_path", "slot", "n_good")
+    joined = checked.join(counts, ["file_path", "slot"], "left")
+    reason = F.when(F.col("fault").isNotNull(), F.col("fault")).when(
+        F.col("n_good") > 1, F.lit(REPEATED_SLOT))
+    return (joined.select("file_path", "line_no", "line", reason.alias("reason"))
+            .where(F.col("reason").isNotNull()))
 
 
 def to_lines(dense: DataFrame) -> DataFrame:

@@ -258,3 +258,22 @@ SELECT coalesce(s.scope, l.scope) AS scope, coalesce(s.entity_id, l.entity_id) A
 FROM s FULL OUTER JOIN l ON s.scope = l.scope AND s.entity_id IS NOT DISTINCT FROM l.entity_id
   AND s.entity_type IS NOT DISTINCT FROM l.entity_type AND s.slot = l.slot
 """
+
+PROFILE_REPLAY_SQL = f"""
+WITH days AS (
+  SELECT CAST(d AS DATE) AS as_of
+  FROM range(DATE '{REPLAY_FIRST_DAY}', DATE '{REPLAY_LAST_DAY}' + INTERVAL 1 DAY, INTERVAL 1 DAY) t(d)
+), c AS (
+  SELECT scope, entity_id, entity_type, slot, baseline AS total, updated_at AS ws, 0 AS is_new,
+         DATE '{REPLAY_FIRST_DAY}' AS day
+  FROM ({HISTORY_PROFILE_SQL})
+  UNION ALL
+  SELECT scope, entity_id, entity_type, slot, total, window_start, 1, CAST(window_start AS DATE)
+  FROM ({totals_plan.TOTAL_TWO_LEVEL_SQL})
+  WHERE CAST(window_start AS DATE) BETWEEN DATE '{REPLAY_FIRST_DAY}' AND DATE '{REPLAY_LAST_DAY}'
+)
+SELECT d.as_of, c.scope, c.entity_id, c.entity_type, c.slot,
+       CAST(arg_max(c.total, (c.ws, c.is_new)) AS DECIMAL(28,6)) AS baseline, max(c.ws) AS updated_at
+FROM days d JOIN c ON c.day <= d.as_of
+GROUP BY d.as_of, c.scope, c.entity_id, c.entity_type, c.slot
+"""
