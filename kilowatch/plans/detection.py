@@ -118,7 +118,7 @@ def float32_reference_detector(spark: SparkSession, folder: str) -> DataFrame:
                      .agg(F.max_by("baseline", "line_no").alias("baseline")))
     profiles = last_per_slot.select(*M.file_series(), "slot", "baseline")
     scored = D.lookup(totals, profiles)
-    ratio = (F.col("total") / F.col("baseline")).cast("float")
+    ratio = F.try_divide(F.col("total"), F.col("baseline")).cast("float")
     return (scored.where((F.col("baseline") != 0) & ~F.isnan(ratio) & (ratio > F.lit(3.0).cast("float")))
             .withColumn("ratio", ratio)
             .select(*ANOMALY_COLUMNS))

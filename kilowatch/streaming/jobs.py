@@ -72,6 +72,18 @@ def read_ingested(spark: SparkSession, out: str, outcome: str = "reading") -> Da
     return spark.read.parquet(out).where(F.col("outcome") == outcome).select(*cols)
 
 
+def run_preview(spark: SparkSession, source: str, checkpoint: str, n: int = 10,
+                trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
+    """Print the first ``n`` readings of each micro-batch to the console, for
+    inspecting a live ingestion."""
+    readings = stream_readings(event_stream(spark, source))
+    query = (readings.writeStream.format("console").outputMode("append")
+             .option("numRows", str(n)).option("truncate", "false")
+             .option("checkpointLocation", checkpoint)
+             .trigger(**trigger).start())
+    return _finish(query, trigger)
+
+
 # -- totals -------------------------------------------------------------------
 
 def stream_readings(events: DataFrame) -> DataFrame:

@@ -119,3 +119,10 @@ def test_snapshot_equals_batch_fit(spark, tmp_path):
     key = ["scope", "entity_id", "entity_type", "slot", "baseline", "updated_at"]
     assert sorted(map(tuple, snap.select(*key).collect()), key=str) == \
         sorted(map(tuple, batch.select(*key).collect()), key=str)
+
+
+def test_console_preview(spark, tmp_path, capfd):
+    src = str(tmp_path / "src")
+    deliver(spark, src, [(at("00:00:10"), body("h1", 1.5))], 0)
+    jobs.run_preview(spark, src, str(tmp_path / "ckpt"), 10)
+    assert "1.500000" in capfd.readouterr().out
