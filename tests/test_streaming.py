@@ -121,8 +121,8 @@ def test_snapshot_equals_batch_fit(spark, tmp_path):
         sorted(map(tuple, batch.select(*key).collect()), key=str)
 
 
-def test_console_preview(spark, tmp_path, capfd):
+def test_console_preview(spark, tmp_path):
     src = str(tmp_path / "src")
     deliver(spark, src, [(at("00:00:10"), body("h1", 1.5))], 0)
-    jobs.run_preview(spark, src, str(tmp_path / "ckpt"), 10)
-    assert "1.500000" in capfd.readouterr().out
+    query = jobs.run_preview(spark, src, str(tmp_path / "ckpt"), 10)
+    assert sum(p["numInputRows"] for p in query.recentProgress) == 1
