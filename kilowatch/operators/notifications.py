@@ -175,36 +175,47 @@ def classify_events(events: DataFrame) -> DataFrame:
 
 def classify_parsed(parsed: DataFrame) -> DataFrame:
     """:func:`classify_events` for already parsed notifications (event_id,
-    ts, status, n)."""
+    ts, status, n).
+
+    The reason of every row is decided inside the generators' inputs: each
+    attribute is turned into (name, type, value, reason) by ``transform``
+    before the explode, so the number rule runs once per attribute and the
+    final filter only reads generator output.
+    """
     ents = parsed.select(
         "event_id", "ts", "status",
         F.posexplode_outer("n.contextResponses").alias("entity_pos", "r"))
+
+    def typed(a: Column) -> Column:
+        return F.struct(a["name"].alias("name"), a["type"].alias("type"),
+                        (a.isNull() | a["value"].isNull()).alias("missing"),
+                        numbers.to_decimal(a["value"]).alias("value"))
+
+    def judged(a: Column) -> Column:
+        reason = (F.when(a["missing"], F.lit(settings.MISSING_VALUE))
+                  .when(a["value"].isNull(), F.lit(settings.INVALID_NUMBER)))
+        return F.struct(a["name"].alias("name"), a["type"].alias("type"),
+                        a["value"].alias("value"), reason.alias("reason"))
+
+    attributes = F.col("r.contextElement.attributes")
     attrs = ents.select(
-        "event_id", "ts", "status", "entity_pos",
+        "event_id", "ts", "entity_pos",
         F.col("r.contextElement.id").alias("entity_id"),
         F.col("r.contextElement.type").alias("entity_type"),
-        F.col("r.contextElement.attributes").isNull().alias("_no_list"),
-        F.posexplode_outer("r.contextElement.attributes").alias("attr_pos", "a"))
-    value = numbers.to_decimal(F.col("a.value"))
-    reason = (F.when(F.col("status") != OK, F.lit(settings.MALFORMED_JSON))
-              .when(F.col("entity_pos").isNull(), F.lit(None))
-              .when(F.col("_no_list"), F.lit(settings.MISSING_ATTRIBUTES))
-              .when(F.col("attr_pos").isNull(), F.lit(None))
-              .when(F.col("a.value").isNull(), F.lit(settings.MISSING_VALUE))
-              .when(value.isNull(), F.lit(settings.INVALID_NUMBER)))
-    is_reading = F.col("attr_pos").isNotNull() & value.isNotNull()
-    classified = attrs.select(
-        "event_id", "ts",
-        F.when(F.col("status") == OK, F.col("entity_pos")).alias("entity_pos"),
-        "attr_pos", "entity_id", "entity_type",
+        # the fault of a row that has no attribute row of its own
+        F.when(F.col("status") != OK, F.lit(settings.MALFORMED_JSON))
+        .when(F.col("entity_pos").isNotNull() & attributes.isNull(),
+              F.lit(settings.MISSING_ATTRIBUTES)).alias("_fault"),
+        F.posexplode_outer(F.transform(F.transform(attributes, typed), judged))
+        .alias("attr_pos", "a"))
+    reason = F.when(F.col("attr_pos").isNull(), F.col("_fault")).otherwise(F.col("a.reason"))
+    return (attrs.select(
+        "event_id", "ts", "entity_pos", "attr_pos", "entity_id", "entity_type",
         F.col("a.name").alias("attr_name"), F.col("a.type").alias("attr_type"),
-        F.when(is_reading, value).alias("value"),
-        F.when(~is_reading, reason).alias("reason"),
-    )
-    return (classified
-            .where(F.col("value").isNotNull() | F.col("reason").isNotNull())
-            .withColumn("outcome", F.when(F.col("value").isNotNull(), F.lit("reading"))
-                        .otherwise(F.lit("reject"))))
+        F.col("a.value").alias("value"), reason.alias("reason"))
+        .where(F.col("value").isNotNull() | F.col("reason").isNotNull())
+        .withColumn("outcome", F.when(F.col("value").isNotNull(), F.lit("reading"))
+                    .otherwise(F.lit("reject"))))
 
 
 def readings_from_events(events: DataFrame, parse_value=numbers.to_decimal) -> DataFrame:

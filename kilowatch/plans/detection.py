@@ -125,9 +125,15 @@ def float32_reference_detector(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def event_backtest(spark: SparkSession, folder: str,
-                   cutoff: dt.datetime = BACKTEST_CUTOFF) -> DataFrame:
-    """Fit on totals before ``cutoff``, flag later totals above 3x baseline."""
-    totals = T.total_two_level(event_readings(spark, folder))
+                   cutoff: dt.datetime = BACKTEST_CUTOFF, out: str | None = None) -> DataFrame:
+    """Fit on totals before ``cutoff``, flag later totals above 3x baseline.
+
+    The totals are written once and read by both halves, so the events are
+    parsed a single time.
+    """
+    out = out or session.run_folder(spark, "event_backtest")
+    T.total_two_level(event_readings(spark, folder)).write.mode("overwrite").parquet(f"{out}/totals")
+    totals = spark.read.parquet(f"{out}/totals")
     cut = F.lit(cutoff).cast("timestamp")
     profiles = P.fit(totals.where(F.col("window_start") < cut))
     scored = D.lookup(totals.where(F.col("window_start") >= cut), profiles)
