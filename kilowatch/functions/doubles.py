@@ -1,6 +1,6 @@
 """Java-style text of doubles, for alert messages.
 
-Alert lines print numbers the way the original application did (Java's
+Alert lines print numbers as the established alert format does (Java's
 ``Double.toString``): the shortest digits that read back as the same double,
 plainly for magnitudes from 1e-3 to below 1e7 (``40.0``), otherwise as
 ``d.dddE±n`` (``1.5E7``).  Spark has no such format, so this is a small

@@ -91,14 +91,16 @@ def double_value_detector(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def float32_reference_detector(spark: SparkSession, folder: str) -> DataFrame:
-    """The original detection arithmetic: 32-bit float values and baselines.
-
-    Readings and model values are parsed as 32-bit floats (Java's float
-    syntax, so ``NaN`` and ``Infinity`` are accepted); a repeated slot in a
-    model file takes its last line, as a properties file does.  Totals are
-    summed and rounded to float, and the alert test is the float ratio
-    ``total / baseline > 3`` for a non-zero baseline; a NaN ratio never
-    alerts.  Window totals stand in for the original's arrival batches.
+    """The legacy detector's arithmetic: 32-bit float values and baselines.
+
+    Kept to compare today's exact alerts with those of the float-based
+    detector that wrote the legacy model files.  Readings and model values
+    are parsed as 32-bit floats (Java's float syntax, so ``NaN`` and
+    ``Infinity`` are accepted); a repeated slot in a model file takes its
+    last line, as a properties file does.  Totals are summed and rounded to
+    float, and the alert test is the float ratio ``total / baseline > 3`` for
+    a non-zero baseline; a NaN ratio never alerts.  Windows are event-time
+    minutes, as in the other detectors.
     """
     def java_float(text):
         return F.trim(text).try_cast("float")

@@ -1,8 +1,8 @@
 """Defaults shared by the jobs.
 
-The window length, slot count, alert factor and the fleet label are the
-operating constants of the original metering application; the rest are this
-library's own choices.
+The window length, slot count, alert factor and the fleet label match the
+legacy model files and alert lines, so profiles stay interchangeable with
+them; the rest are this library's own choices.
 """
 
 # One-minute tumbling windows; the slot is the window's minute of the hour
