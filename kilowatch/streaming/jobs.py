@@ -231,10 +231,10 @@ def late_rows(events: DataFrame, window: str = settings.WINDOW,
     missing) of ``batch_seconds`` each.  The watermark in force for a batch
     is the greatest event time of all earlier batches minus the delay; an
     event is dropped when its window has already closed, i.e. the window end
-    is not after that watermark.  The per-batch maxima form a table with one
-    row per batch interval, so the running maximum runs over time, not over
-    the data volume.  Columns: event_id, ts, arrival_batch, watermark,
-    window_end.
+    is not after that watermark.  The maxima are taken per batch interval (a
+    partial aggregation), so the running maximum works on one row per
+    interval, split by day.  Columns: event_id, ts, arrival_batch,
+    watermark, window_end.
     """
     arrival_ms = F.col("headers").getItem("timestamp").try_cast("bigint")
     ts_ms = F.unix_micros("ts") / 1000
@@ -244,12 +244,22 @@ def late_rows(events: DataFrame, window: str = settings.WINDOW,
                     F.timestamp_seconds(F.floor(arrival / 1000 / batch_seconds) * batch_seconds)
                     .alias("arrival_batch"),
                     F.window("ts", window)["end"].alias("window_end")))
-    per_batch = rows.groupBy("arrival_batch").agg(F.max("ts").alias("max_ts"))
-    earlier = Window.orderBy("arrival_batch").rowsBetween(Window.unboundedPreceding, -1)
-    marks = per_batch.select(
-        "arrival_batch",
-        (F.max("max_ts").over(earlier) - F.expr(f"INTERVAL {int(watermark_delay_seconds)} SECONDS"))
-        .alias("watermark"))
+    per_batch = (rows.groupBy("arrival_batch").agg(F.max("ts").alias("max_ts"))
+                 .withColumn("day", T.utc_date(F.col("arrival_batch"))))
+    # Running maximum over earlier batches in two levels, so no window sees
+    # more than one day of batches: the maxima of earlier days (one row per
+    # day), then the earlier batches of the same day.
+    per_day = per_batch.groupBy("day").agg(F.max("max_ts").alias("day_max"))
+    before_day = per_day.select(
+        "day", F.max("day_max").over(Window.orderBy("day").rowsBetween(
+            Window.unboundedPreceding, -1)).alias("before_day"))
+    within_day = Window.partitionBy("day").orderBy("arrival_batch").rowsBetween(
+        Window.unboundedPreceding, -1)
+    delay = F.expr(f"INTERVAL {int(watermark_delay_seconds)} SECONDS")
+    marks = (per_batch.withColumn("before_batch", F.max("max_ts").over(within_day))
+             .join(before_day, "day")
+             .select("arrival_batch",
+                     (F.greatest("before_day", "before_batch") - delay).alias("watermark")))
     return (rows.join(marks, "arrival_batch")
             .where(F.col("watermark").isNotNull() & (F.col("window_end") <= F.col("watermark")))
             .select("event_id", "ts", "arrival_batch", "watermark", "window_end"))

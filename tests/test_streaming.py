@@ -7,6 +7,7 @@ import datetime as dt
 import json
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from kilowatch.operators import profiles as P
@@ -126,3 +127,31 @@ def test_console_preview(spark, tmp_path):
     deliver(spark, src, [(at("00:00:10"), body("h1", 1.5))], 0)
     query = jobs.run_preview(spark, src, str(tmp_path / "ckpt"), 10)
     assert sum(p["numInputRows"] for p in query.recentProgress) == 1
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_late_rows_match_a_replay_in_arrival_order(spark, request, which):
+    folder = request.getfixturevalue(which)
+    events = tables.read_notify_events(spark, folder)
+    got = sorted((r.event_id, r.ts) for r in jobs.late_rows(events).collect())
+
+    def arrival_minute(r):
+        try:
+            return int((r.headers or {}).get("timestamp")) // 60000
+        except (TypeError, ValueError):
+            return int(r.ts.timestamp() * 1000) // 60000
+
+    batches = {}
+    for r in events.collect():
+        if r.ts is not None:
+            batches.setdefault(arrival_minute(r), []).append(r)
+    latest, late = None, []
+    for b in sorted(batches):
+        mark = None if latest is None else latest - dt.timedelta(minutes=1)
+        for r in batches[b]:
+            window_end = r.ts.replace(second=0, microsecond=0) + dt.timedelta(minutes=1)
+            if mark is not None and window_end <= mark:
+                late.append((r.event_id, r.ts))
+        top = max(r.ts for r in batches[b])
+        latest = top if latest is None else max(latest, top)
+    assert got == sorted(late)
