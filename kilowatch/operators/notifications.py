@@ -42,6 +42,12 @@ def decode_envelope(events: DataFrame) -> DataFrame:
                     F.col("payload").isNotNull().alias("valid_utf8"), "n_bytes"))
 
 
+def _size(arr: Column) -> Column:
+    """Number of elements, null for a null list whatever the session's
+    legacy ``size(null)`` setting."""
+    return F.when(arr.isNotNull(), F.size(arr))
+
+
 # -- parsing ------------------------------------------------------------------
 
 def parse_payloads(payloads: DataFrame, exact_values: bool = False) -> DataFrame:
@@ -75,7 +81,7 @@ def notification_summary(parsed: DataFrame) -> DataFrame:
         F.col("n.subscriptionId").alias("subscription_id"),
         F.col("n.originator").alias("originator"),
         F.when(F.col("status") == OK,
-               F.coalesce(F.size("n.contextResponses"), F.lit(0))).alias("n_responses"),
+               F.coalesce(_size(F.col("n.contextResponses")), F.lit(0))).alias("n_responses"),
     )
 
 
@@ -110,7 +116,7 @@ def explode_entities(parsed: DataFrame, exact_values: bool = False) -> DataFrame
         _plain(e["isPattern"], exact_values).alias("is_pattern"),
         _plain(s["code"], exact_values).alias("status_code"),
         _plain(s["reasonPhrase"], exact_values).alias("reason_phrase"),
-        F.size(e["attributes"]).alias("n_attributes"),
+        _size(e["attributes"]).alias("n_attributes"),
         e["attributes"].alias("attributes"),
     )
 
@@ -304,4 +310,4 @@ def metadata_json(metadatas: Column) -> Column:
 
 def metadata_count(metadatas: Column) -> Column:
     """Number of non-null elements of a metadata list (0 for null)."""
-    return F.coalesce(F.size(F.filter(metadatas, lambda m: m.isNotNull())), F.lit(0))
+    return F.coalesce(_size(F.filter(metadatas, lambda m: m.isNotNull())), F.lit(0))
