@@ -9,6 +9,9 @@ The flow is one narrow pipeline per partition (no shuffle):
 ``from_json`` parses each payload once against a declared schema; the
 context elements and their attributes are flattened with ``posexplode`` so
 that positions are kept and repeated attribute names stay separate rows.
+Elements are exploded with the outer variant and filtered on the
+generator's own output: a filter on the parsed struct would be pushed below
+the parse by the optimizer and evaluate ``from_json`` again.
 Faults never stop a job: a malformed payload, an entity without an
 attribute list and an attribute without a numeric value each become one
 reject row with a reason, and good attributes next to them are still read.
@@ -225,14 +228,19 @@ def classify_parsed(parsed: DataFrame) -> DataFrame:
 
 
 def readings_from_events(events: DataFrame, parse_value=numbers.to_decimal) -> DataFrame:
-    """The readings of ``events`` (columns READING_COLUMNS).
+    """The readings of ``events`` (columns READING_COLUMNS)."""
+    return readings_from_parsed(parse_payloads(decode_envelope(events)), parse_value)
+
+
+def readings_from_parsed(parsed: DataFrame, parse_value=numbers.to_decimal) -> DataFrame:
+    """The readings of parsed notifications (event_id, ts, status, n).
 
     Values are converted inside ``transform`` before the attributes are
     exploded, so the number rule runs once per attribute and the filter on
     its result stays above the explode instead of being pushed below it
     (where it would be evaluated a second time).
     """
-    entities = explode_entities(parse_payloads(decode_envelope(events)))
+    entities = explode_entities(parsed)
     typed = F.transform("attributes", lambda a: F.struct(
         a["name"].alias("name"), a["type"].alias("type"), parse_value(a["value"]).alias("value")))
     rows = entities.select("event_id", "ts", "entity_pos", "entity_id", "entity_type",

@@ -64,7 +64,7 @@ def stream_payload_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def readings_from_parsed(parsed: DataFrame) -> DataFrame:
     """Readings of parsed notifications (columns of numeric readings)."""
-    return N.numeric_readings(N.explode_attributes(N.explode_entities(parsed)))
+    return N.readings_from_parsed(parsed)
 
 
 def rejects_from_parsed(parsed: DataFrame) -> DataFrame:
