@@ -92,7 +92,8 @@ def test_ingest_writes_readings_and_quarantine(spark, case, tmp_path):
     readings = ingest.notification_ingest(spark, folder, out=str(tmp_path / "ingest"))
     assert readings.count() == len(expected["readings"])
     rejects = spark.read.parquet(str(tmp_path / "ingest" / "outcome=reject"))
-    assert rejects.count() == len(expected["rejects"])
+    assert bag(rejects, ["event_id", "ts", "entity_pos", "attr_pos", "reason"]) == \
+        Counter(expected["rejects"])
 
 
 def test_attribute_filter(spark, case):
