@@ -126,7 +126,7 @@ def write_text_files(lines: DataFrame, path: str) -> None:
     (lines.repartition("file_key")
      .sortWithinPartitions("file_key", "line_no")
      .select("file_key", "line")
-     .write.mode("overwrite").partitionBy("file_key").text(path))
+     .write.partitionBy("file_key").text(path))
 
 
 def read_text_files(spark, path: str) -> DataFrame:

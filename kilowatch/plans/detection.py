@@ -134,7 +134,7 @@ def event_backtest(spark: SparkSession, folder: str,
     parsed a single time.
     """
     out = out or session.run_folder(spark, "event_backtest")
-    T.total_two_level(event_readings(spark, folder)).write.mode("overwrite").parquet(f"{out}/totals")
+    T.total_two_level(event_readings(spark, folder)).write.parquet(f"{out}/totals")
     totals = spark.read.parquet(f"{out}/totals")
     cut = F.lit(cutoff).cast("timestamp")
     profiles = P.fit(totals.where(F.col("window_start") < cut))

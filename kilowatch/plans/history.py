@@ -23,10 +23,10 @@ def history_rejects(spark: SparkSession, folder: str) -> DataFrame:
 def history_export(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """History rows rebuilt as notification payloads, written one per line."""
     out = out or session.run_folder(spark, "history_export")
-    H.to_notifications(tables.read_reading_history(spark, folder)).write.mode("overwrite").parquet(
+    H.to_notifications(tables.read_reading_history(spark, folder)).write.parquet(
         f"{out}/table")
     written = spark.read.parquet(f"{out}/table")
-    written.select("payload").write.mode("overwrite").text(f"{out}/text")
+    written.select("payload").write.text(f"{out}/text")
     return written
 
 

@@ -96,7 +96,7 @@ def write_classified(events: DataFrame, path: str) -> tuple[str, str]:
     the quarantine table.  Returns their paths.
     """
     (N.classify_events(events)
-     .write.mode("overwrite").partitionBy("outcome").parquet(path))
+     .write.partitionBy("outcome").parquet(path))
     return f"{path}/outcome=reading", f"{path}/outcome=reject"
 
 
@@ -171,9 +171,9 @@ def notification_export(spark: SparkSession, folder: str, out: str | None = None
     parsed = N.parse_payloads(N.decode_envelope(_events(spark, folder)), exact_values=True)
     payloads = export.render_notifications(parsed)
     out = out or session.run_folder(spark, "notification_export")
-    payloads.write.mode("overwrite").parquet(f"{out}/table")
+    payloads.write.parquet(f"{out}/table")
     written = spark.read.parquet(f"{out}/table")
-    written.select("payload").write.mode("overwrite").text(f"{out}/text")
+    written.select("payload").write.text(f"{out}/text")
     return written
 
 

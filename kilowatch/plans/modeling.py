@@ -50,10 +50,10 @@ def profile_update(spark: SparkSession, folder: str, out: str | None = None) ->
     readers are unaffected.
     """
     out = out or session.run_folder(spark, "profile_update")
-    history_profile(spark, folder).write.mode("overwrite").parquet(f"{out}/snapshot=0")
+    history_profile(spark, folder).write.parquet(f"{out}/snapshot=0")
     old = spark.read.parquet(f"{out}/snapshot=0")
     merged = P.update(old, event_totals(spark, folder))
-    merged.write.mode("overwrite").parquet(f"{out}/snapshot=1")
+    merged.write.parquet(f"{out}/snapshot=1")
     return spark.read.parquet(f"{out}/snapshot=1")
 
 
@@ -79,7 +79,7 @@ def attribute_profile_fit(spark: SparkSession, folder: str) -> DataFrame:
 
 def _save_profiles(spark: SparkSession, dense: DataFrame, out: str) -> DataFrame:
     """Write the dense profile table, then export model files from it."""
-    dense.write.mode("overwrite").parquet(f"{out}/profiles")
+    dense.write.parquet(f"{out}/profiles")
     stored = spark.read.parquet(f"{out}/profiles")
     M.write_text_files(M.to_lines(stored), f"{out}/models")
     return stored
@@ -104,7 +104,7 @@ def history_modeler(spark: SparkSession, folder: str, out: str | None = None) ->
     """Batch training from the exported reading history."""
     out = out or session.run_folder(spark, "history_modeler")
     history = tables.read_reading_history(spark, folder)
-    H.rejects(history).write.mode("overwrite").parquet(f"{out}/rejects")
+    H.rejects(history).write.parquet(f"{out}/rejects")
     dense = P.densify(P.fit(T.total_two_level(H.readings(history))))
     return _save_profiles(spark, dense, out).select(*P.DENSE_COLUMNS)
 

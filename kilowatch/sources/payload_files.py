@@ -41,7 +41,7 @@ def payload_lines(payloads: DataFrame) -> DataFrame:
 
 def write_payload_lines(payloads: DataFrame, path: str) -> None:
     """Write (event_id, ts, payload) rows as JSON-lines text files."""
-    payload_lines(payloads).write.mode("overwrite").text(path)
+    payload_lines(payloads).write.text(path)
 
 
 def _as_parsed(records: DataFrame) -> DataFrame:
@@ -82,7 +82,7 @@ def ingest_payload_files(spark: SparkSession, path: str, out: str) -> DataFrame:
     ``out/outcome=reading`` and ``out/outcome=reject``.
     """
     (N.classify_parsed(read_payload_lines(spark, path))
-     .write.mode("overwrite").partitionBy("outcome").parquet(out))
+     .write.partitionBy("outcome").parquet(out))
     return spark.read.parquet(f"{out}/outcome=reading").select(*N.READING_COLUMNS)
 
 

@@ -5,10 +5,12 @@ schema and uses the same DataFrame functions as the batch jobs.  Windows are
 closed by an event-time watermark on ``ts``, set on the raw events so that
 every delivered event advances it (also one that carries no reading).  Sinks
 are exactly-once: Spark's file sink commits each micro-batch through its
-metadata log, and ``foreachBatch`` writers overwrite a folder named after the
-batch id, so a batch replayed after a failure replaces its own output.  A
-restart with the same checkpoint resumes where the last committed batch
-ended.
+metadata log, and ``foreachBatch`` writers put each batch in a folder named
+after the batch id (one new attempt folder per try, committed by Spark's
+``_SUCCESS`` marker), so a batch replayed after a failure is skipped when an
+attempt was committed and never mixes with a half-written one.  Nothing is
+deleted.  A restart with the same checkpoint resumes where the last
+committed batch ended.
 
 Each ``run_*`` function starts the query with the given trigger and, for
 ``availableNow`` (the default), waits until the available input is consumed.
@@ -18,6 +20,8 @@ the returned query.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -121,22 +125,26 @@ def run_modeler(spark: SparkSession, source: str, store: str, checkpoint: str,
     """Learn profiles continuously and keep a readable snapshot.
 
     For each micro-batch of closed windows: the changed slots (latest total
-    per series and slot in the batch) are written to ``changes/batch_id=N``,
-    and a new snapshot ``snapshot/batch_id=N`` merges them into the previous
-    one; earlier snapshots stay readable while the next one is written.
-    Both writes overwrite their batch folder, so a replayed batch is
-    idempotent, and a restart continues from the last snapshot.
+    per series and slot in the batch) are written under
+    ``changes/batch_id=N``, and a new snapshot under ``snapshot/batch_id=N``
+    merges them into the previous one; earlier snapshots stay readable while
+    the next one is written.  A replayed batch whose snapshot was committed
+    is skipped, and a restart continues from the last committed snapshot.
     """
     def save(batch: DataFrame, batch_id: int) -> None:
-        changes = P.fit(batch)
-        changes.write.mode("overwrite").parquet(f"{store}/changes/batch_id={batch_id}")
-        changed = batch.sparkSession.read.parquet(f"{store}/changes/batch_id={batch_id}")
-        previous = _latest_snapshot(batch.sparkSession, store, before=batch_id)
+        session = batch.sparkSession
+        if _committed(session, f"{store}/snapshot/batch_id={batch_id}") is not None:
+            return
+        attempt = uuid.uuid4().hex
+        changes_path = f"{store}/changes/batch_id={batch_id}/attempt={attempt}"
+        P.fit(batch).write.parquet(changes_path)
+        changed = session.read.parquet(changes_path)
+        previous = _latest_snapshot(session, store, before=batch_id)
         merged = changed if previous is None else P.update(
             previous, changed.withColumnRenamed("baseline", "total")
             .withColumnRenamed("updated_at", "window_start"))
-        merged.select(*P.PROFILE_COLUMNS).write.mode("overwrite").parquet(
-            f"{store}/snapshot/batch_id={batch_id}")
+        merged.select(*P.PROFILE_COLUMNS).write.parquet(
+            f"{store}/snapshot/batch_id={batch_id}/attempt={attempt}")
 
     query = (stream_totals(spark, source).writeStream.outputMode("append")
              .foreachBatch(save).option("checkpointLocation", checkpoint)
@@ -144,22 +152,41 @@ def run_modeler(spark: SparkSession, source: str, store: str, checkpoint: str,
     return _finish(query, trigger)
 
 
-def _latest_snapshot(spark: SparkSession, store: str, before: int) -> DataFrame | None:
-    """Snapshot of the highest batch id below ``before``, if any."""
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(f"{store}/snapshot")
+def _listing(spark: SparkSession, path: str):
+    """(file system, path) of ``path``, or None when it does not exist."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(jvm_path):
+    return (fs, jvm_path) if fs.exists(jvm_path) else None
+
+
+def _committed(spark: SparkSession, batch_path: str) -> str | None:
+    """The first committed attempt folder of a batch, if any."""
+    found = _listing(spark, batch_path)
+    if found is None:
         return None
-    ids = []
-    for status in fs.listStatus(jvm_path):
-        name = status.getPath().getName()
-        if name.startswith("batch_id="):
-            bid = int(name.split("=", 1)[1])
-            if bid < before and fs.exists(status.getPath().suffix("/_SUCCESS")):
-                ids.append(bid)
-    if not ids:
+    fs, path = found
+    names = sorted(s.getPath().getName() for s in fs.listStatus(path)
+                   if s.getPath().getName().startswith("attempt="))
+    for name in names:
+        if fs.exists(spark._jvm.org.apache.hadoop.fs.Path(f"{batch_path}/{name}/_SUCCESS")):
+            return f"{batch_path}/{name}"
+    return None
+
+
+def _latest_snapshot(spark: SparkSession, store: str, before: int) -> DataFrame | None:
+    """The committed snapshot of the highest batch id below ``before``."""
+    found = _listing(spark, f"{store}/snapshot")
+    if found is None:
         return None
-    return spark.read.parquet(f"{store}/snapshot/batch_id={max(ids)}")
+    fs, path = found
+    ids = sorted((int(s.getPath().getName().split("=", 1)[1]) for s in fs.listStatus(path)
+                  if s.getPath().getName().startswith("batch_id=")), reverse=True)
+    for bid in ids:
+        if bid < before:
+            committed = _committed(spark, f"{store}/snapshot/batch_id={bid}")
+            if committed is not None:
+                return spark.read.parquet(committed)
+    return None
 
 
 def latest_snapshot(spark: SparkSession, store: str) -> DataFrame | None:
@@ -175,7 +202,7 @@ def export_store(spark: SparkSession, store: str, out: str,
     if snap is None:
         snap = spark.createDataFrame([], _profile_schema())
     dense = P.densify(snap, num_slots)
-    dense.write.mode("overwrite").parquet(f"{out}/profiles")
+    dense.write.parquet(f"{out}/profiles")
     stored = spark.read.parquet(f"{out}/profiles")
     M.write_text_files(M.to_lines(stored), f"{out}/models")
     return stored.select(*P.DENSE_COLUMNS)
@@ -191,7 +218,7 @@ def _profile_schema() -> str:
 def pin_profiles(profiles: DataFrame, path: str) -> DataFrame:
     """Write the profiles a detector will use and read them back, so that the
     running query tests against one fixed snapshot."""
-    profiles.select(*keys.SERIES, "slot", "baseline").write.mode("overwrite").parquet(path)
+    profiles.select(*keys.SERIES, "slot", "baseline").write.parquet(path)
     return profiles.sparkSession.read.parquet(path)
 
 
