@@ -7,6 +7,7 @@ import re
 from collections import defaultdict
 from fractions import Fraction
 
+import numpy as np
 import pytest
 
 from kilowatch.plans import detection
@@ -96,6 +97,62 @@ def test_double_value_detector(spark, request, which):
     assert all(not math.isnan(r.ratio) and not math.isnan(r.total) for r in got_rows)
 
 
-def test_float32_detector_runs_on_every_row(spark, small):
-    rows = detection.float32_reference_detector(spark, small).collect()
-    assert rows and all(r.ratio > 3 and r.baseline != 0 for r in rows)
+JAVA_FLOAT = re.compile(r"^[+-]?(?:NaN|Infinity|(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?[fFdD]?)$")
+
+
+def java_float(text):
+    """A 32-bit float by Java's float syntax (trimmed), or None."""
+    if text is None:
+        return None
+    t = text.strip(" ")
+    if not JAVA_FLOAT.match(t):
+        return None
+    t = t.rstrip("fFdD") if t[-1:] in "fFdD" and "Infinity" not in t else t
+    return float(np.float32(float(t.replace("Infinity", "inf"))))
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_float32_detector(spark, request, which):
+    folder = request.getfixturevalue(which)
+    rows = tables.read_notify_events(spark, folder).select("event_id", "ts", "body").collect()
+    ts_of = {r.event_id: r.ts for r in rows}
+    out = brute.flatten([(r.event_id, r.ts, r.body) for r in rows])
+    sums = defaultdict(list)
+    for a in out["attributes"]:
+        v, ts = java_float(a[7]), ts_of[a[0]]
+        if v is None or ts is None:
+            continue
+        w = minute(ts)
+        sums[("entity", a[3], a[4], w)].append(v)
+        sums[("global", None, None, w)].append(v)
+    last = {}
+    for r in sorted(tables.read_model_lines(spark, folder).collect(), key=lambda r: r.line_no):
+        t = r.line.strip(brute.WS)
+        if not t or t[0] in "#!":
+            continue
+        m = LINE.match(t)
+        if m and java_float(m.group(2)) is not None:
+            last[(r.file_path, int(m.group(1)))] = java_float(m.group(2))
+    profiles = {}
+    for (path, slot), b in last.items():
+        key = path.rsplit("/", 1)[1]
+        series = (("global", None, None) if key == "aggregated.model"
+                  else ("entity",) + tuple(key.rsplit(".", 1)) if "." in key else ("entity", key, None))
+        profiles[series + (slot,)] = b
+    want, near = set(), set()
+    for (scope, i, t, w), vs in sums.items():
+        b = profiles.get((scope, i, t, w.minute % 24))
+        if b is None or b == 0 or math.isnan(b):
+            continue
+        total = float(np.float32(sum(vs)))
+        ratio = float(np.float32(total / b)) if math.isfinite(total) or math.isfinite(b) else math.nan
+        key = (scope, i, t, w.replace(tzinfo=None))
+        if math.isnan(ratio):
+            continue
+        if abs(ratio - 3) < 1e-5:
+            near.add(key)
+        elif ratio > 3:
+            want.add(key)
+    got = {(r.scope, r.entity_id, r.entity_type, r.window_start.replace(tzinfo=None))
+           for r in detection.float32_reference_detector(spark, folder).collect()}
+    assert got - near == want - near
