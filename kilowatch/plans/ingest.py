@@ -214,3 +214,72 @@ SELECT event_id, ts, entity_pos, attr_pos, entity_id, entity_type, attr_name, va
 FROM ({totals_plan.EVENT_READINGS_SQL})
 ORDER BY ts ASC NULLS LAST, event_id, entity_pos, attr_pos LIMIT 10
 """
+
+_PAYLOADS_SQL = """
+WITH p AS (SELECT event_id, ts, try(decode(body)) AS payload FROM notify_events)
+SELECT *, CASE WHEN payload IS NOT NULL AND json_valid(payload)
+               THEN json_type(payload) = 'OBJECT' ELSE false END AS ok
+FROM p
+"""
+
+NOTIFICATION_PARSE_SQL = f"""
+SELECT event_id, ts AT TIME ZONE 'UTC' AS ts,
+       CASE WHEN ok THEN 'ok' ELSE 'malformed_json' END AS status,
+       CASE WHEN ok THEN json_extract_string(payload, '$.subscriptionId') END AS subscription_id,
+       CASE WHEN ok THEN json_extract_string(payload, '$.originator') END AS originator,
+       CASE WHEN ok THEN CAST(coalesce(json_array_length(payload, '$.contextResponses'), 0) AS INTEGER)
+       END AS n_responses
+FROM ({_PAYLOADS_SQL})
+"""
+
+_ELEMENTS_SQL = f"""
+WITH good AS (SELECT event_id, ts, payload::JSON AS j FROM ({_PAYLOADS_SQL}) WHERE ok)
+SELECT event_id, ts, j,
+       unnest(json_extract(j, '$.contextResponses[*]')) AS r,
+       generate_subscripts(json_extract(j, '$.contextResponses[*]'), 1) - 1 AS entity_pos
+FROM good
+"""
+
+ENTITY_FLATTEN_SQL = f"""
+SELECT event_id, ts AT TIME ZONE 'UTC' AS ts,
+       json_extract_string(j, '$.subscriptionId') AS subscription_id,
+       json_extract_string(j, '$.originator') AS originator,
+       CAST(entity_pos AS INTEGER) AS entity_pos,
+       json_extract_string(r, '$.contextElement.id') AS entity_id,
+       json_extract_string(r, '$.contextElement.type') AS entity_type,
+       json_extract_string(r, '$.contextElement.isPattern') AS is_pattern,
+       json_extract_string(r, '$.statusCode.code') AS status_code,
+       json_extract_string(r, '$.statusCode.reasonPhrase') AS reason_phrase,
+       CASE WHEN json_type(r, '$.contextElement.attributes') = 'ARRAY'
+            THEN CAST(json_array_length(r, '$.contextElement.attributes') AS INTEGER) END AS n_attributes
+FROM ({_ELEMENTS_SQL})
+"""
+
+READING_REJECTS_SQL = f"""
+WITH e AS ({_ELEMENTS_SQL}),
+a AS (
+  SELECT event_id, ts, entity_pos,
+         unnest(json_extract(r, '$.contextElement.attributes[*]')) AS attr,
+         generate_subscripts(json_extract(r, '$.contextElement.attributes[*]'), 1) - 1 AS attr_pos
+  FROM e
+)
+SELECT event_id, ts AT TIME ZONE 'UTC' AS ts, CAST(NULL AS INTEGER) AS entity_pos,
+       CAST(NULL AS INTEGER) AS attr_pos, 'malformed_json' AS reason
+FROM ({_PAYLOADS_SQL}) WHERE NOT ok
+UNION ALL
+SELECT event_id, ts AT TIME ZONE 'UTC', CAST(entity_pos AS INTEGER), CAST(NULL AS INTEGER),
+       'missing_attributes'
+FROM e WHERE coalesce(json_type(r, '$.contextElement.attributes'), 'NULL') = 'NULL'
+UNION ALL
+SELECT event_id, ts AT TIME ZONE 'UTC', CAST(entity_pos AS INTEGER), CAST(attr_pos AS INTEGER),
+       CASE WHEN coalesce(json_type(attr, '$.value'), 'NULL') = 'NULL' THEN 'missing_value'
+            ELSE 'invalid_number' END
+FROM a
+WHERE TRY_CAST(regexp_extract(json_extract_string(attr, '$.value'), '{totals_plan.NUMBER_RE}', 1)
+               AS DECIMAL(18,6)) IS NULL
+"""
+
+REJECT_COUNTS_SQL = f"""
+SELECT CAST(ts AS DATE) AS day, reason, count(*) AS n_rejects, count(DISTINCT event_id) AS n_events
+FROM ({READING_REJECTS_SQL}) GROUP BY CAST(ts AS DATE), reason
+"""

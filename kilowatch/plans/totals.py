@@ -66,7 +66,8 @@ WITH payloads AS (
   SELECT event_id, ts, try(decode(body)) AS payload FROM notify_events
 ), good AS (
   SELECT event_id, ts, payload::JSON AS j FROM payloads
-  WHERE payload IS NOT NULL AND json_valid(payload) AND json_type(payload::JSON) = 'OBJECT'
+  WHERE CASE WHEN payload IS NOT NULL AND json_valid(payload)
+             THEN json_type(payload) = 'OBJECT' ELSE false END
 ), ents AS (
   SELECT event_id, ts,
          unnest(json_extract(j, '$.contextResponses[*]')) AS r,
