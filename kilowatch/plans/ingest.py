@@ -283,3 +283,27 @@ REJECT_COUNTS_SQL = f"""
 SELECT CAST(ts AS DATE) AS day, reason, count(*) AS n_rejects, count(DISTINCT event_id) AS n_events
 FROM ({READING_REJECTS_SQL}) GROUP BY CAST(ts AS DATE), reason
 """
+
+HOME_FAULT_COUNTS_SQL = f"""
+WITH e AS ({_ELEMENTS_SQL}),
+a AS (
+  SELECT ts, r, unnest(json_extract(r, '$.contextElement.attributes[*]')) AS attr FROM e
+),
+faults AS (
+  SELECT ts, r, 'missing_attributes' AS reason, CAST(NULL AS VARCHAR) AS attr_name
+  FROM e WHERE coalesce(json_type(r, '$.contextElement.attributes'), 'NULL') = 'NULL'
+  UNION ALL
+  SELECT ts, r,
+         CASE WHEN coalesce(json_type(attr, '$.value'), 'NULL') = 'NULL' THEN 'missing_value'
+              ELSE 'invalid_number' END,
+         json_extract_string(attr, '$.name')
+  FROM a
+  WHERE TRY_CAST(regexp_extract(json_extract_string(attr, '$.value'), '{totals_plan.NUMBER_RE}', 1)
+                 AS DECIMAL(18,6)) IS NULL
+)
+SELECT CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day,
+       json_extract_string(r, '$.contextElement.id') AS entity_id,
+       json_extract_string(r, '$.contextElement.type') AS entity_type,
+       reason, count(*) AS n_faults, count(DISTINCT attr_name) AS n_attributes
+FROM faults GROUP BY ALL
+"""
