@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kilowatch import settings
@@ -119,3 +119,32 @@ def replay_daily(start: DataFrame, totals: DataFrame, first_day: dt.date, last_d
     return (days.select("as_of", *series, "slot", state.alias("s"))
             .select("as_of", *series, "slot", F.col("s.baseline").alias("baseline"),
                     F.col("s.updated_at").alias("updated_at")))
+
+
+def drift(totals: DataFrame, series: list[str] | None = None) -> DataFrame:
+    """How far each slot's baseline moved at its last update.
+
+    Per series and slot: the latest total (the baseline), the total it
+    replaced (the previous window in that slot) and the change.  The two
+    latest windows are picked with ``row_number() <= 2``, which Spark turns
+    into a per-task top-2 before the shuffle, so a busy series never ships
+    all its windows.  Slots seen once have a null previous value.
+    Columns: series, model_key, slot, baseline, updated_at, previous,
+    previous_at, change.
+    """
+    series = series or keys.SERIES
+    latest_first = Window.partitionBy(*series, "slot").orderBy(F.col("window_start").desc())
+    top2 = (totals.withColumn("_rn", F.row_number().over(latest_first))
+            .where(F.col("_rn") <= 2))
+    pairs = (top2.groupBy(*series, "model_key", "slot")
+             .agg(F.max_by(F.struct("total", "window_start"), F.col("_rn") == 1).alias("last"),
+                  F.max_by(F.struct("total", "window_start"), F.col("_rn") == 2).alias("prev"),
+                  F.max("_rn").alias("_n")))
+    prev = F.when(F.col("_n") == 2, F.col("prev"))
+    return pairs.select(
+        *series, "model_key", "slot",
+        F.col("last.total").cast(settings.TOTAL_TYPE).alias("baseline"),
+        F.col("last.window_start").alias("updated_at"),
+        prev["total"].cast(settings.TOTAL_TYPE).alias("previous"),
+        prev["window_start"].alias("previous_at"),
+        (F.col("last.total") - prev["total"]).cast("decimal(29,6)").alias("change"))

@@ -65,6 +65,12 @@ def profile_replay(spark: SparkSession, folder: str,
                           first_day, last_day)
 
 
+def profile_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Per series and slot of the event totals, the latest baseline, the
+    total it replaced and the change, to spot unstable profiles."""
+    return P.drift(event_totals(spark, folder))
+
+
 def hourly_profile_fit(spark: SparkSession, folder: str) -> DataFrame:
     """A daily profile from the history: one slot per hour of day."""
     hourly = T.total_two_level(history_readings(spark, folder), "1 hour", slot_unit="hour")
@@ -277,3 +283,20 @@ SELECT d.as_of, c.scope, c.entity_id, c.entity_type, c.slot,
 FROM days d JOIN c ON c.day <= d.as_of
 GROUP BY d.as_of, c.scope, c.entity_id, c.entity_type, c.slot
 """
+
+PROFILE_DRIFT_SQL = f"""
+WITH t AS ({totals_plan.TOTAL_TWO_LEVEL_SQL}),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY scope, entity_id, entity_type, slot
+                               ORDER BY window_start DESC) AS rn
+  FROM t
+)
+SELECT a.scope, a.entity_id, a.entity_type, a.model_key, a.slot,
+       CAST(a.total AS DECIMAL(28,6)) AS baseline, a.window_start AS updated_at,
+       CAST(b.total AS DECIMAL(28,6)) AS previous, b.window_start AS previous_at,
+       CAST(a.total - b.total AS DECIMAL(29,6)) AS change
+FROM r a LEFT JOIN r b ON b.rn = 2 AND a.scope = b.scope
+  AND a.entity_id IS NOT DISTINCT FROM b.entity_id
+  AND a.entity_type IS NOT DISTINCT FROM b.entity_type AND a.slot = b.slot
+WHERE a.rn = 1
+"""
