@@ -25,12 +25,27 @@ class Bad(Exception):
     pass
 
 
+class Obj(list):
+    """A JSON object as its (key, value) pairs in written order; repeated
+    keys are kept for rendering, and lookups see the last one."""
+
+    def get(self, key, default=None):
+        for k, v in reversed(self):
+            if k == key:
+                return v
+        return default
+
+    def items(self):
+        return list(self)
+
+
 def _constant(name):
     raise Bad(name)
 
 
 def loads(text: str):
-    return json.loads(text, parse_float=Num, parse_int=Num, parse_constant=_constant)
+    return json.loads(text, parse_float=Num, parse_int=Num, parse_constant=_constant,
+                      object_pairs_hook=Obj)
 
 
 def to_decimal(text):
@@ -60,9 +75,9 @@ def compact(v) -> str:
         return str(v)
     if isinstance(v, str):
         return json.dumps(v, ensure_ascii=False)
-    if isinstance(v, list):
-        return "[" + ",".join(compact(x) for x in v) + "]"
-    return "{" + ",".join(json.dumps(k, ensure_ascii=False) + ":" + compact(x) for k, x in v.items()) + "}"
+    if isinstance(v, Obj):
+        return "{" + ",".join(json.dumps(k, ensure_ascii=False) + ":" + compact(x) for k, x in v) + "}"
+    return "[" + ",".join(compact(x) for x in v) + "]"
 
 
 def value_text(v):
@@ -89,12 +104,12 @@ def as_string(v):
 
 def _check_kinds(n) -> bool:
     def lst(x):
-        return x is None or isinstance(x, list)
+        return x is None or (isinstance(x, list) and not isinstance(x, Obj))
 
     def obj(x):
-        return x is None or isinstance(x, dict)
+        return x is None or isinstance(x, Obj)
 
-    if not isinstance(n, dict) or not lst(n.get("contextResponses")):
+    if not isinstance(n, Obj) or not lst(n.get("contextResponses")):
         return False
     for r in n.get("contextResponses") or []:
         if not obj(r):
