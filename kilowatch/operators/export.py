@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kilowatch.functions import json_text
-from kilowatch.operators.notifications import OK, metadata_json
+from kilowatch.operators.notifications import OK
 
 
 def _js(c: Column) -> Column:
@@ -33,11 +33,23 @@ def _list(arr: Column, render) -> Column:
     return F.when(arr.isNull(), F.lit("null")).otherwise(F.concat(F.lit("["), body, F.lit("]")))
 
 
+def _metadata(m: Column) -> Column:
+    return F.when(m.isNull(), F.lit("null")).otherwise(F.concat(
+        F.lit('{"name":'), _js(m["name"]), F.lit(',"type":'), _js(m["type"]),
+        F.lit(',"value":'), _value(m["value"]), F.lit("}")))
+
+
+def metadata_list(metadatas: Column) -> Column:
+    """A metadata list (parsed with exact values) as JSON text, each value
+    keeping its JSON kind and spelling; a null list gives ``null``."""
+    return _list(metadatas, _metadata)
+
+
 def _attribute(a: Column) -> Column:
     return F.when(a.isNull(), F.lit("null")).otherwise(F.concat(
         F.lit('{"name":'), _js(a["name"]), F.lit(',"type":'), _js(a["type"]),
         F.lit(',"value":'), _value(a["value"]),
-        F.lit(',"metadatas":'), metadata_json(a["metadatas"]), F.lit("}")))
+        F.lit(',"metadatas":'), metadata_list(a["metadatas"]), F.lit("}")))
 
 
 def _response(r: Column) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from kilowatch import settings
 from kilowatch.functions import json_text, numbers
-from kilowatch.operators import notifications
+from kilowatch.operators import export
 
 HISTORY_READING_COLUMNS = ["ts", "service_path", "entity_id", "entity_type", "attr_name",
                            "attr_type", "value"]
@@ -44,7 +44,9 @@ def to_notifications(history: DataFrame) -> DataFrame:
     Rows sharing (recv_ts, service_path, entity_id, entity_type) came from
     one notification; each row becomes an attribute (repeated rows included)
     whose value is the text as a JSON string.  Metadata is parsed from
-    ``attr_md`` and written back as a JSON array (empty when it is not one).
+    ``attr_md`` and written back as a JSON array, values keeping their JSON
+    kind and spelling (an empty array when ``attr_md`` is not an array of
+    objects).
 
     Identical rows are counted first (an aggregation with a map-side step),
     so a row delivered very many times travels once with its count and is
@@ -54,7 +56,9 @@ def to_notifications(history: DataFrame) -> DataFrame:
     group = ["recv_ts", "service_path", "entity_id", "entity_type"]
     copies = (history.groupBy(*group, "attr_name", "attr_type", "attr_value", "attr_md")
               .agg(F.count(F.lit(1)).alias("copies")))
-    md = F.from_json(json_text.mark_scalars(F.col("attr_md")), json_text.METADATA_DDL)
+    parsed_md = F.from_json(json_text.mark_scalars(F.col("attr_md")), json_text.METADATA_DDL)
+    is_array = F.json_array_length("attr_md").isNotNull() & parsed_md.isNotNull()
+    metadatas = F.when(is_array, export.metadata_list(parsed_md)).otherwise(F.lit("[]"))
 
     def js(c):
         return F.coalesce(json_text.json_string(F.col(c)), F.lit("null"))
@@ -62,7 +66,7 @@ def to_notifications(history: DataFrame) -> DataFrame:
     attribute = F.concat(
         F.lit('{"name":'), js("attr_name"), F.lit(',"type":'), js("attr_type"),
         F.lit(',"value":'), js("attr_value"),
-        F.lit(',"metadatas":'), notifications.metadata_json(md), F.lit("}"))
+        F.lit(',"metadatas":'), metadatas, F.lit("}"))
     grouped = (copies.groupBy(*group)
                .agg(F.collect_list(F.struct(attribute.alias("text"), "copies")).alias("attrs"),
                     F.sum("copies").alias("n")))
