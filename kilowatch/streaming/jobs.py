@@ -295,3 +295,29 @@ def late_rows(events: DataFrame, window: str = settings.WINDOW,
 def late_rows_job(spark: SparkSession, folder: str) -> DataFrame:
     """Stored events that a one-minute-lateness stream in arrival order drops."""
     return late_rows(tables.read_notify_events(spark, folder))
+
+
+# -- reference SQL (DuckDB) ----------------------------------------------------
+
+LATE_ROWS_SQL = """
+WITH r AS (
+  SELECT event_id, ts AT TIME ZONE 'UTC' AS ts,
+         coalesce(TRY_CAST(element_at(headers, 'timestamp')[1] AS BIGINT), epoch_ms(ts)) AS arrival_ms
+  FROM notify_events WHERE ts IS NOT NULL
+), b AS (
+  SELECT event_id, ts,
+         to_timestamp(floor(arrival_ms / 1000 / 60) * 60) AT TIME ZONE 'UTC' AS arrival_batch,
+         date_trunc('minute', ts) + INTERVAL 1 MINUTE AS window_end
+  FROM r
+), m AS (
+  SELECT arrival_batch, max(ts) AS max_ts FROM b GROUP BY arrival_batch
+), w AS (
+  SELECT arrival_batch,
+         max(max_ts) OVER (ORDER BY arrival_batch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+           - INTERVAL 60 SECOND AS watermark
+  FROM m
+)
+SELECT b.event_id, b.ts, b.arrival_batch, w.watermark, b.window_end
+FROM b JOIN w USING (arrival_batch)
+WHERE w.watermark IS NOT NULL AND b.window_end <= w.watermark
+"""
