@@ -30,12 +30,15 @@ READ_OPTIONS = dict(json_text.JSON_OPTIONS, timestampFormat=TS_FORMAT)
 def payload_lines(payloads: DataFrame) -> DataFrame:
     """(event_id, ts, payload) -> one JSON-lines record per row (``value``).
 
-    ``payload`` must be JSON object text; it is embedded as is.
+    ``payload`` must be JSON object text; it is embedded as is, except that
+    line breaks become spaces (valid JSON has them only as white space
+    between tokens), so every record stays on one line.
     """
     ts_text = json_text.json_string(F.date_format("ts", TS_FORMAT))
     line = F.concat(F.lit('{"event_id":'), F.coalesce(F.col("event_id").cast("string"), F.lit("null")),
                     F.lit(',"ts":'), F.coalesce(ts_text, F.lit("null")),
-                    F.lit(',"notification":'), F.col("payload"), F.lit("}"))
+                    F.lit(',"notification":'), F.regexp_replace("payload", "[\r\n]", " "),
+                    F.lit("}"))
     return payloads.select(line.alias("value"))
 
 
