@@ -58,10 +58,10 @@ def checkpoint_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    root = tempfile.mkdtemp(prefix="kilowatch-")
-    sc.setCheckpointDir(root)
-    spark.conf.set("spark.checkpoint.dir", root)
-    return root
+    # spark.checkpoint.dir itself cannot change at runtime; the context's
+    # checkpoint folder can, and is read back above on later calls.
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="kilowatch-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
