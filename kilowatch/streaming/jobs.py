@@ -46,16 +46,28 @@ def _finish(query: StreamingQuery, trigger: dict) -> StreamingQuery:
     return query
 
 
-def event_stream(spark: SparkSession, source: str, watermark: str | None = None,
+def event_stream(spark: SparkSession, source, watermark: str | None = None,
                  glob: str = "*.parquet") -> DataFrame:
-    """Transport events arriving as Parquet files in ``source``."""
-    events = tables.stream_table(spark, source, "notify_events", glob)
+    """Transport events arriving as Parquet files.
+
+    ``source`` is a folder, or a list of folders or ``(folder, glob)`` pairs
+    whose streams are merged (for example a landing folder and a folder of
+    heartbeat events).  The watermark is set on the merged stream, so every
+    event of every folder advances the same event-time clock.
+    """
+    parts = [source] if isinstance(source, str) else list(source)
+    pairs = [p if isinstance(p, tuple) else (p, glob) for p in parts]
+    streams = [tables.stream_table(spark, folder, "notify_events", pattern)
+               for folder, pattern in pairs]
+    events = streams[0]
+    for other in streams[1:]:
+        events = events.unionByName(other)
     return events.withWatermark("ts", watermark) if watermark else events
 
 
 # -- ingest -------------------------------------------------------------------
 
-def run_ingest(spark: SparkSession, source: str, out: str, checkpoint: str,
+def run_ingest(spark: SparkSession, source, out: str, checkpoint: str,
                trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
     """Append readings and rejects of every delivered event to ``out``.
 
@@ -76,7 +88,7 @@ def read_ingested(spark: SparkSession, out: str, outcome: str = "reading") -> Da
     return spark.read.parquet(out).where(F.col("outcome") == outcome).select(*cols)
 
 
-def run_preview(spark: SparkSession, source: str, checkpoint: str, n: int = 10,
+def run_preview(spark: SparkSession, source, checkpoint: str, n: int = 10,
                 trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
     """Print the first ``n`` readings of each micro-batch to the console, for
     inspecting a live ingestion."""
@@ -102,14 +114,14 @@ def stream_readings(events: DataFrame) -> DataFrame:
             .select(*N.READING_COLUMNS))
 
 
-def stream_totals(spark: SparkSession, source: str, window: str = settings.WINDOW,
+def stream_totals(spark: SparkSession, source, window: str = settings.WINDOW,
                   watermark: str = settings.WATERMARK, slot_unit: str = "minute") -> DataFrame:
     """Entity and fleet totals of the event stream, one row per closed window."""
     readings = stream_readings(event_stream(spark, source, watermark))
     return T.total_two_level(readings, window, slot_unit=slot_unit)
 
 
-def run_tumbling_totals(spark: SparkSession, source: str, out: str, checkpoint: str,
+def run_tumbling_totals(spark: SparkSession, source, out: str, checkpoint: str,
                         trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
     """Append each window's totals to ``out`` once the window has closed."""
     query = (stream_totals(spark, source).writeStream.format("parquet").outputMode("append")
@@ -120,7 +132,7 @@ def run_tumbling_totals(spark: SparkSession, source: str, out: str, checkpoint:
 
 # -- modeler ------------------------------------------------------------------
 
-def run_modeler(spark: SparkSession, source: str, store: str, checkpoint: str,
+def run_modeler(spark: SparkSession, source, store: str, checkpoint: str,
                 trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
     """Learn profiles continuously and keep a readable snapshot.
 
@@ -222,7 +234,7 @@ def pin_profiles(profiles: DataFrame, path: str) -> DataFrame:
     return profiles.sparkSession.read.parquet(path)
 
 
-def run_detector(spark: SparkSession, source: str, profiles: DataFrame, out: str,
+def run_detector(spark: SparkSession, source, profiles: DataFrame, out: str,
                  checkpoint: str, window: str = settings.WINDOW,
                  watermark: str = settings.WATERMARK, slot_unit: str = "minute",
                  with_message: bool = True, trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
