@@ -20,10 +20,15 @@ HISTORY_READING_COLUMNS = ["ts", "service_path", "entity_id", "entity_type", "at
 
 
 def readings(history: DataFrame) -> DataFrame:
-    """Rows whose ``attr_value`` is a number, as exact decimal readings."""
-    value = numbers.to_decimal(F.col("attr_value"))
+    """Rows whose ``attr_value`` is a number, as exact decimal readings.
+
+    The value is produced by a one-row ``inline`` generator, so the filter on
+    it stays above the generator: filtering a projected value directly would
+    be pushed below the projection and run the number rule twice per row.
+    """
+    value = F.struct(numbers.to_decimal(F.col("attr_value")).alias("value"))
     return (history.select(F.col("recv_ts").alias("ts"), "service_path", "entity_id", "entity_type",
-                           "attr_name", "attr_type", value.alias("value"))
+                           "attr_name", "attr_type", F.inline(F.array(value)))
             .where(F.col("value").isNotNull()))
 
 
