@@ -137,3 +137,11 @@ def test_lookup_keeps_every_total_once(spark, training):
     scored = D.lookup(totals, profiles)
     assert scored.count() == totals.count()
     assert scored.where("baseline IS NULL").count() == 0
+
+
+def test_drift_reports_the_replaced_total(training):
+    rows = {(r.model_key, r.slot): (r.baseline, r.previous, r.change)
+            for r in P.drift(T.total_two_level(training)).collect()}
+    assert rows[("h1.home", 0)] == (Decimal("7"), Decimal("3"), Decimal("4"))
+    assert rows[("h3.home", 0)] == (Decimal("1"), None, None)
+    assert rows[("aggregated.model", 0)] == (Decimal("8"), Decimal("7"), Decimal("1"))
