@@ -26,8 +26,9 @@ class Texts(NamedTuple):
     offsets: np.ndarray
 
 
-def text_slices(column: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[Texts]:
-    """Cut a string column into slices of whole texts; null counts as empty."""
+def text_slices(column: pa.Array, slice_bytes: int = SLICE_BYTES, rows: int = 1 << 20) -> Iterator[Texts]:
+    """Cut a string column into slices of whole texts, at most ``rows`` each;
+    null counts as empty."""
     if column.null_count:
         column = column.fill_null("")
     column = column.cast(pa.large_string())
@@ -39,7 +40,7 @@ def text_slices(column: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[Te
     first = 0
     while first < len(column):
         last = int(np.searchsorted(offsets, offsets[first] + slice_bytes, "right")) - 1
-        last = min(max(last, first + 1), len(column))
+        last = min(max(last, first + 1), first + rows, len(column))
         yield Texts(first, data[offsets[first]:offsets[last]],
                     offsets[first:last + 1] - offsets[first])
         first = last

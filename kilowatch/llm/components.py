@@ -16,17 +16,20 @@ def components(links: DataFrame) -> DataFrame:
     then the smaller ones (alternating large and small stars), until each
     component is one star. The number of rounds grows with the logarithm of
     the longest path. A node with many links is summed up within each task
-    before the shuffle, and its links are joined, never collected.
+    before the shuffle, and the sums are written before they are joined, so
+    that Spark can split the links of one node over many tasks.
     """
     edges = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     edges = saved(edges.distinct(), "components")
     total = None
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        smallest = both.groupBy("a").agg(F.min("b").alias("root")).withColumn("root", F.least("a", "root"))
+        smallest = saved(both.groupBy("a").agg(F.min("b").alias("root"))
+                         .withColumn("root", F.least("a", "root")), "components")
         edges = (both.where("b > a").join(smallest, "a")
                  .select(F.col("b").alias("a"), F.col("root").alias("b")).distinct())
-        smallest = edges.groupBy("a").agg(F.min("b").alias("root"))
+        edges = saved(edges, "components")
+        smallest = saved(edges.groupBy("a").agg(F.min("b").alias("root")), "components")
         edges = (edges.join(smallest, "a").where("b <> root")
                  .select(F.col("b").alias("a"), F.col("root").alias("b"))
                  .unionByName(smallest.select("a", F.col("root").alias("b")))
