@@ -159,7 +159,7 @@ def train_languages(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Language
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch.column(0), rows=SLICE_ROWS):
-                rows = [r.tobytes() for r in letter_runs(part)]
+                rows = [r.tobytes() for r in letter_runs(part).astype(np.float16)]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(1).slice(part.first, len(rows)), pa.array(rows, pa.binary())],
                     ["label", "runs"])
@@ -167,8 +167,8 @@ def train_languages(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Language
     found = (docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", "label")
              .mapInArrow(measure, "label string, runs binary").toArrow())
     rows = sorted(zip(found["label"].to_pylist(), found["runs"].to_pylist()))
-    values = np.frombuffer(b"".join(r[1] for r in rows), np.float32).reshape(len(rows), COLUMNS)
-    return fit_languages(values, [r[0] for r in rows])
+    values = np.frombuffer(b"".join(r[1] for r in rows), np.float16).reshape(len(rows), COLUMNS)
+    return fit_languages(values.astype(np.float32), [r[0] for r in rows])
 
 
 def identify_languages(docs: DataFrame, model: Languages) -> DataFrame:

@@ -24,7 +24,11 @@ from pyspark.sql import functions as F
 from kilowatch.llm.saved import saved
 from kilowatch.llm.url_filter import host_of
 
-MIN_TOKENS, MIN_PAGES, SUPPORT, MAIN_SHARE = 3, 3, 0.8, 0.6
+#: A class belongs to the template with so many tokens, on so many pages (for
+#: texts: more, as a few pages may just show the same article) and on such a
+#: share of the host's pages.
+MIN_TOKENS, MIN_PAGES, MIN_TEXT_PAGES, SUPPORT = 3, 3, 10, 0.8
+MAIN_SHARE = 0.6  # of the changing text, held by the element with the main text
 SLICE_PAGES = 256
 
 #: Comments; elements whose content is never text of the page; tags.
@@ -132,13 +136,16 @@ def fill(html: str, containers: list[str], fixed: set[int]) -> str:
     if inside is None:
         inside = min((p for p in places if re.fullmatch(r"(article|main)(\..*)?", p.rpartition("/")[2])),
                      key=lambda p: (p.count("/"), p), default="")
-    text = []
+    text, changing = [], False
     for place, other, _, gap, piece in parts:
         if gap:
             text.append(gap)
         if piece and not other and (place == inside or place.startswith(inside + "/") or not inside):
             if not fixed or _text_token(piece) not in fixed:
                 text.append(unescape(piece) if "&" in piece else piece)
+                changing = changing or not piece.isspace()
+    if fixed and not changing:  # a page of nothing but repeated text
+        return fill(html, containers, set())
     return " ".join("".join(text).split())
 
 
@@ -176,7 +183,7 @@ def learn_templates(pages: DataFrame) -> DataFrame:
                   & (F.col("chars") >= MAIN_SHARE * F.col("all_chars")) & (F.col("chars") > 0))
     return template.groupBy("host").agg(
         F.max_by(F.when(holds_most, F.col("place")), F.when(holds_most, F.length("place"))).alias("container"),
-        F.collect_list(F.when(F.col("text") != 0, F.col("text"))).alias("fixed"))
+        F.collect_list(F.when((F.col("text") != 0) & (F.col("pages") >= MIN_TEXT_PAGES), F.col("text"))).alias("fixed"))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
