@@ -70,43 +70,45 @@ def _element(name: str, attributes: str) -> tuple[str, bool]:
     return name + label, other
 
 
-def read_page(html: str) -> Iterator[tuple[str, bool, bool, str, str]]:
-    """The tokens of a page in order: its place, whether it belongs to another
-    part than the article, whether it is a link, and its text with what
-    separates it from the text before. Elements have no text."""
-    places, others, names, end, links = [""], [False], [""], 0, 0
-    gap = " "
-    for tag in _MARKUP.finditer(html):
-        if tag.start() > end:
-            yield places[-1], others[-1], links > 0, gap, html[end:tag.start()]
-            gap = ""
-        end = tag.end()
-        name = (tag[3] or "").lower()
-        if name in INLINE:
-            if name == "a":
-                links = 0 if tag[2] else 1
+def read_page(html: str) -> Iterator[tuple[str, bool, str, int]]:
+    """The tokens of a page in order: place, whether it belongs to another part
+    than the article, text, and how much of the text is not in links. Text is
+    given block by block, with white space as it is; elements have none."""
+    places, others, names, end = [""], [False], [""], 0
+    block: list[str] = []
+    in_link, plain = False, 0
+    for tag in [*_MARKUP.finditer(html), None]:
+        piece = html[end:tag.start() if tag else len(html)]
+        if piece:
+            block.append(piece)
+            plain += 0 if in_link else len(piece)
+        name = (tag[3] or "").lower() if tag else ""
+        end = tag.end() if tag else end
+        if name == "a":
+            in_link = not tag[2]
+        if tag and (name in INLINE or not (name or tag[1])):  # inline elements and comments
             continue
-        if tag[1] or name:
-            gap = " "
+        if block:
+            text = "".join(block)
+            if not text.isspace():
+                yield places[-1], others[-1], unescape(text) if "&" in text else text, plain
+            block, plain = [], 0
         if name not in CONTAINERS:
             continue
-        if tag[2]:
-            if name in names:
-                last = len(names) - names[::-1].index(name) - 1
-                del places[last:], others[last:], names[last:]
-            continue
-        element, other = _element(name, tag[4])
-        names.append(name)
-        places.append(f"{places[-1]}/{element}")
-        others.append(other or others[-1])
-        links = 0
-        yield places[-1], others[-1], False, "", ""
-    if end < len(html):
-        yield places[-1], others[-1], links > 0, gap, html[end:]
+        in_link = False
+        if not tag[2]:
+            element, other = _element(name, tag[4])
+            names.append(name)
+            places.append(f"{places[-1]}/{element}")
+            others.append(other or others[-1])
+            yield places[-1], others[-1], "", 0
+        elif name in names:
+            last = len(names) - names[::-1].index(name) - 1
+            del places[last:], others[last:], names[last:]
 
 
 def _text_token(text: str) -> int:
-    return crc32(" ".join(text.split()).encode())
+    return crc32(" ".join(text.split()).encode()) or 1
 
 
 def page_tokens(html: str) -> dict[tuple[str, int], list[int]]:
@@ -114,16 +116,13 @@ def page_tokens(html: str) -> dict[tuple[str, int], list[int]]:
     Tokens are (place, 0) for elements and (place, checksum) for texts."""
     tokens: dict[tuple[str, int], list[int]] = defaultdict(lambda: [0, 0])
     tokens["", 0][0] = 1
-    for place, other, link, _, text in read_page(html):
-        if not text:
-            tokens[place, 0][0] += 1
-        elif not text.isspace():
-            tokens[place, _text_token(text) or 1][0] += 1
-            while not other and not link:
-                tokens[place, 0][1] += len(text)
-                if not place:
-                    break
-                place = place.rpartition("/")[0]
+    for place, other, text, plain in read_page(html):
+        tokens[place, _text_token(text) if text else 0][0] += 1
+        while plain and not other:
+            tokens[place, 0][1] += plain
+            if not place:
+                break
+            place = place.rpartition("/")[0]
     return tokens
 
 
@@ -136,17 +135,11 @@ def fill(html: str, containers: list[str], fixed: set[int]) -> str:
     if inside is None:
         inside = min((p for p in places if re.fullmatch(r"(article|main)(\..*)?", p.rpartition("/")[2])),
                      key=lambda p: (p.count("/"), p), default="")
-    text, changing = [], False
-    for place, other, _, gap, piece in parts:
-        if gap:
-            text.append(gap)
-        if piece and not other and (place == inside or place.startswith(inside + "/") or not inside):
-            if not fixed or _text_token(piece) not in fixed:
-                text.append(unescape(piece) if "&" in piece else piece)
-                changing = changing or not piece.isspace()
-    if fixed and not changing:  # a page of nothing but repeated text
-        return fill(html, containers, set())
-    return " ".join("".join(text).split())
+    found = [text for place, other, text, _ in parts
+             if text and not other and (place + "/").startswith(inside + "/")]
+    changing = [text for text in found if _text_token(text) not in fixed] if fixed else found
+    # A page of nothing but repeated texts is a copy, not a template.
+    return " ".join(word for text in changing or found for word in text.split())
 
 
 def learn_templates(pages: DataFrame) -> DataFrame:
