@@ -43,13 +43,61 @@ ENTITY_DDL = (
 )
 
 # The notification shape; attribute and metadata values are read as text.
-NOTIFICATION_DDL = (
-    "subscriptionId string, originator string, "
-    "contextResponses array<struct<contextElement: "
-    f"{ENTITY_DDL}, statusCode: struct<code: string, reasonPhrase: string>>>, "
-    "_corrupt_record string"
+NOTIFICATION_FIELDS = (
+    "subscriptionId: string, originator: string, "
+    "contextResponses: array<struct<contextElement: "
+    f"{ENTITY_DDL}, statusCode: struct<code: string, reasonPhrase: string>>>"
 )
 
+# Keys of a notification that hold text (beside attribute and metadata values).
+_TEXT_KEY = r'"(?:subscriptionId|originator|id|type|isPattern|name|code|reasonPhrase)"\s*+:\s*+[\[{]'
+
+
+def parse_object(text: Column, fields: str, options: dict[str, str] = JSON_OPTIONS) -> Column:
+    """Parse JSON text that must be exactly one object with the given fields.
+
+    The JSON reader stops after the first complete value.  The text is
+    therefore read as the first of two list elements, where the second repeats
+    the text's hash: whatever follows the object moves or hides the second.
+    The result is for :func:`parsed_object`.
+    """
+    wrapped = F.concat(F.lit('{"_p":['), text, F.lit(',{"_end":'), F.xxhash64(text).cast("string"), F.lit("}]}"))
+    return F.from_json(wrapped, f"_p array<struct<{fields}, _end: bigint>>, _corrupt_record string", options)
+
+
+def parsed_object(parsed: Column, text: Column) -> tuple[Column, Column]:
+    """Whether a text was one well-formed object, and that object."""
+    items = parsed["_p"]
+    first, last = F.get(items, F.lit(0)), F.get(items, F.lit(1))
+    ok = (parsed["_corrupt_record"].isNull() & first.isNotNull() & (F.size(items) == 2)
+          & (last["_end"] == F.xxhash64(text)))
+    return F.coalesce(ok, F.lit(False)), first
+
+
+def has_compound_text(text: Column, path: str = "$") -> Column:
+    """Whether a text field of the notification at ``path`` holds an object or a
+    list.  Only texts that look like it are examined closely."""
+    def compound(v: Column, *names: str) -> Column:
+        kinds = [F.schema_of_variant(F.try_variant_get(v, f"$.{n}", "variant")) for n in names]
+        found = [F.coalesce(k.startswith("OBJECT") | k.startswith("ARRAY"), F.lit(False)) for k in kinds]
+        return F.array_contains(F.array(*found), True)
+
+    def among(v: Column, name: str, test) -> Column:
+        return F.coalesce(F.exists(F.try_variant_get(v, f"$.{name}", "array<variant>"), test), F.lit(False))
+
+    def in_attribute(a: Column) -> Column:
+        return compound(a, "name", "type") | among(a, "metadatas", lambda m: compound(m, "name", "type"))
+
+    def in_response(r: Column) -> Column:
+        return (compound(r, "contextElement.id", "contextElement.type", "contextElement.isPattern",
+                         "statusCode.code", "statusCode.reasonPhrase")
+                | among(r, "contextElement.attributes", in_attribute))
+
+    whole = F.try_variant_get(F.try_parse_json(text), path, "variant")
+    found = compound(whole, "subscriptionId", "originator") | among(whole, "contextResponses", in_response)
+    return F.when(text.rlike(_TEXT_KEY), F.coalesce(found, F.lit(False))).otherwise(F.lit(False))
+
+
 # Marker characters.  Raw control characters cannot occur in valid JSON text,
 # so payloads holding any are left unchanged (and are refused by the parser).
 _A, _B, _C = "\x01", "\x02", "\x04"
@@ -71,6 +119,15 @@ _SCAN = (
 )
 
 
+def quote_long_numbers(payload: Column) -> Column:
+    """Write bare numbers of 16 or more digits as strings: the JSON reader
+    passes bare numbers through a double, which would round them."""
+    scan = r'("(?:[^"\\]++|\\.)*+")|(-?[0-9][0-9.]{15,}+(?:[eE][+-]?[0-9]++)?)'
+    quoted = F.regexp_replace(F.regexp_replace(payload, scan, '$1\u0001$2\u0002'), "\u0001\u0002", "")
+    quoted = F.translate(quoted, "\u0001\u0002", '""')
+    return F.when(payload.rlike("[0-9][0-9.]{15}") & ~payload.rlike("[\\x00-\\x08]"), quoted).otherwise(payload)
+
+
 def mark_scalars(payload: Column) -> Column:
     """Rewrite JSON text so that value kinds and number spellings survive
     ``from_json`` with string-typed values (see the module notes).
@@ -97,8 +154,9 @@ def mark_scalars(payload: Column) -> Column:
 def _unmark_compound(text: Column) -> Column:
     """Compact JSON of an object or array read from marked text, with the
     markers removed so that literals read as spelled."""
-    text = F.regexp_replace(text, r'"\\u0003([^"]*+)"', "$1")
-    return F.regexp_replace(text, r"\\u0005", "")
+    # An escaped backslash before "u0003" or "u0005" is text, not a marker.
+    text = F.regexp_replace(text, r'((?:\\\\)++)|"\\u0003([^"]*+)"', "$1$2")
+    return F.regexp_replace(text, r"((?:\\\\)++)|\\u0005", "$1")
 
 
 def value_kind(marked: Column) -> Column:
@@ -121,7 +179,7 @@ def unmark_value(marked: Column) -> Column:
 
 def json_string(text: Column) -> Column:
     """``text`` as a JSON string literal (quoted and escaped), null for null."""
-    quoted = F.regexp_extract(F.to_json(F.struct(text.alias("s"))), r'^\{"s":(.*)\}$', 1)
+    quoted = F.regexp_extract(F.to_json(F.struct(text.alias("s"))), r'(?s)^\{"s":(.*)\}\z', 1)
     return F.when(text.isNotNull(), quoted)
 
 

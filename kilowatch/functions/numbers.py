@@ -44,12 +44,6 @@ def to_double(text: Column) -> Column:
     return F.when(~F.isnan(d) & (F.abs(d) != F.lit(float("inf"))), d)
 
 
-def to_float32(text: Column) -> Column:
-    """32-bit float value of ``text`` by the number rule (finite only)."""
-    f = number_text(text).try_cast("float")
-    return F.when(~F.isnan(f) & (F.abs(f) != F.lit(float("inf")).cast("float")), f)
-
-
 def plain_decimal_text(col: Column) -> Column:
     """Plain decimal text without trailing zeros but with at least one digit
     after the point: 7 gives ``7.0``, 1.520000 gives ``1.52``."""

@@ -39,9 +39,10 @@ def lookup(totals: DataFrame, profiles: DataFrame, series: list[str] | None = No
 
 
 def alert_condition(total: Column, baseline: Column, threshold: int | float = settings.THRESHOLD) -> Column:
-    """total / baseline > threshold, strict and signed, never for 0 or null."""
+    """total / baseline > threshold, strict and signed, never for 0 or null.
+    A total that is not a number (overflowing sums of doubles) never alerts."""
     k = F.lit(threshold)
-    return (baseline.isNotNull()
+    return (baseline.isNotNull() & ~F.isnan(total.cast("double"))
             & (((baseline > 0) & (total > k * baseline)) | ((baseline < 0) & (total < k * baseline))))
 
 

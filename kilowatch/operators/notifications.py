@@ -19,7 +19,7 @@ reject row with a reason, and good attributes next to them are still read.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kilowatch import settings
@@ -58,20 +58,28 @@ def parse_payloads(payloads: DataFrame, exact_values: bool = False) -> DataFrame
 
     Adds ``status`` ('ok' or 'malformed_json') and ``n``, the notification
     struct (null when malformed).  A payload is malformed when it is null,
-    empty, not JSON, not a JSON object, or holds a field of the wrong JSON
-    kind; unknown fields are ignored.  With ``exact_values`` the attribute
+    empty, not exactly one JSON object, or holds a field of the wrong JSON
+    kind (such as an object as an id); unknown fields are ignored.  With ``exact_values`` the attribute
     and metadata values keep their JSON kind and spelling (see
     :mod:`kilowatch.functions.json_text`); the readings path does not need it.
     """
-    text = json_text.mark_scalars(F.col("payload")) if exact_values else F.col("payload")
-    parsed = F.from_json(text, json_text.NOTIFICATION_DDL, json_text.JSON_OPTIONS)
-    ok = (F.col("payload").isNotNull() & F.col("_j").isNotNull()
-          & F.col("_j._corrupt_record").isNull())
-    return (payloads
-            .withColumn("_j", parsed)
-            .withColumn("status", F.when(ok, F.lit(OK)).otherwise(F.lit(settings.MALFORMED_JSON)))
-            .withColumn("n", F.when(ok, F.col("_j")))
-            .drop("_j"))
+    rewrite = json_text.mark_scalars if exact_values else json_text.quote_long_numbers
+    return (parse_text(payloads.withColumn("_text", rewrite(F.col("payload"))), "_text", json_text.NOTIFICATION_FIELDS)
+            .withColumnRenamed("_object", "n").drop("_text"))
+
+
+def parse_text(rows: DataFrame, column: str, fields: str, path: str = "$",
+               options: dict[str, str] = json_text.JSON_OPTIONS) -> DataFrame:
+    """Parse a column that must hold one JSON object with a notification at
+    ``path``: adds ``status`` and ``_object`` (null when malformed)."""
+    text = F.col(column)
+    ok, found = json_text.parsed_object(F.col("_j"), text)
+    return (rows
+            .withColumn("_j", json_text.parse_object(text, fields, options))
+            .withColumn("_ok", ok & ~json_text.has_compound_text(text, path))
+            .withColumn("status", F.when(F.col("_ok"), F.lit(OK)).otherwise(F.lit(settings.MALFORMED_JSON)))
+            .withColumn("_object", F.when(F.col("_ok"), found))
+            .drop("_j", "_ok"))
 
 
 def notification_summary(parsed: DataFrame) -> DataFrame:
@@ -151,23 +159,10 @@ READING_COLUMNS = ["event_id", "ts", "entity_pos", "attr_pos", "entity_id", "ent
 REJECT_COLUMNS = ["event_id", "ts", "entity_pos", "attr_pos", "reason"]
 
 
-def _value_text(attributes_exact: bool) -> Column:
-    raw = F.col("raw_value")
-    return json_text.unmark_value(raw) if attributes_exact else raw
-
-
-def numeric_readings(attributes: DataFrame, exact_values: bool = False,
-                     parse_value=numbers.to_decimal) -> DataFrame:
-    """Attributes whose value is a number, as exact decimal readings.
-
-    Declared attribute types and status codes are ignored; repeated events
-    and repeated names all count.  ``parse_value`` maps value text to a
-    number or null (exact decimals by default).  Columns: READING_COLUMNS.
-    """
-    value = parse_value(_value_text(exact_values))
-    return (attributes.withColumn("value", value)
-            .where(F.col("value").isNotNull())
-            .select(*READING_COLUMNS))
+CLASSIFIED_DDL = (
+    "event_id bigint, ts timestamp, entity_pos int, attr_pos int, entity_id string, entity_type string, "
+    "attr_name string, attr_type string, value decimal(18,6), reason string, outcome string"
+)
 
 
 def classify_events(events: DataFrame) -> DataFrame:
@@ -227,6 +222,13 @@ def classify_parsed(parsed: DataFrame) -> DataFrame:
                     .otherwise(F.lit("reject"))))
 
 
+def read_classified(spark: SparkSession, path: str, outcome: str = "reading") -> DataFrame:
+    """Readings or rejects of a folder of classified rows partitioned by
+    ``outcome``; none of a kind is an empty table."""
+    columns = READING_COLUMNS if outcome == "reading" else REJECT_COLUMNS
+    return spark.read.schema(CLASSIFIED_DDL).parquet(path).where(F.col("outcome") == outcome).select(*columns)
+
+
 def readings_from_events(events: DataFrame, parse_value=numbers.to_decimal) -> DataFrame:
     """The readings of ``events`` (columns READING_COLUMNS)."""
     return readings_from_parsed(parse_payloads(decode_envelope(events)), parse_value)

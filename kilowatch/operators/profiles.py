@@ -74,11 +74,12 @@ def update(old: DataFrame, new_totals: DataFrame, series: list[str] | None = Non
     new_rows = new_totals.select(*series, "model_key", "slot",
                                  F.col("total").cast(settings.TOTAL_TYPE).alias("total"),
                                  "window_start", F.lit(1).alias("_new"))
-    order = F.struct("window_start", "_new")
+    # One number instead of a struct keeps this a hash aggregate.
+    order = F.unix_micros("window_start") * 2 + F.col("_new")
     return (old_rows.unionByName(new_rows)
             .groupBy(*series, "model_key", "slot")
             .agg(F.max_by("total", order).alias("baseline"),
-                 F.max_by("window_start", order).alias("updated_at"))
+                 F.max("window_start").alias("updated_at"))
             .select(*series, "model_key", "slot", "baseline", "updated_at"))
 
 

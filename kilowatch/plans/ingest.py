@@ -88,23 +88,21 @@ def reading_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return N.rejects_from_events(_events(spark, folder))
 
 
-def write_classified(events: DataFrame, path: str) -> tuple[str, str]:
-    """Parse once and write readings and rejects side by side.
+def write_classified(events: DataFrame, path: str) -> DataFrame:
+    """Parse once and write readings and rejects side by side; returns the
+    readings.
 
-    One job writes ``path`` partitioned by ``outcome``; the folders
-    ``outcome=reading`` and ``outcome=reject`` are the readings table and
-    the quarantine table.  Returns their paths.
+    One job writes ``path`` partitioned by ``outcome``: ``outcome=reading`` is
+    the readings table and ``outcome=reject`` the quarantine table.
     """
-    (N.classify_events(events)
-     .write.partitionBy("outcome").parquet(path))
-    return f"{path}/outcome=reading", f"{path}/outcome=reject"
+    N.classify_events(events).write.partitionBy("outcome").parquet(path)
+    return N.read_classified(events.sparkSession, path)
 
 
 def notification_ingest(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Transport events -> readings table, every fault quarantined beside it."""
     out = out or session.run_folder(spark, "notification_ingest")
-    readings_path, _ = write_classified(_events(spark, folder), out)
-    return spark.read.parquet(readings_path).select(*N.READING_COLUMNS)
+    return write_classified(_events(spark, folder), out)
 
 
 def reject_counts(spark: SparkSession, folder: str) -> DataFrame:

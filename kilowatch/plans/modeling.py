@@ -99,9 +99,7 @@ def event_modeler(spark: SparkSession, folder: str, out: str | None = None) -> D
     the written readings and exported as model files.
     """
     out = out or session.run_folder(spark, "event_modeler")
-    readings_path, _ = ingest.write_classified(tables.read_notify_events(spark, folder),
-                                               f"{out}/ingest")
-    readings = spark.read.parquet(readings_path)
+    readings = ingest.write_classified(tables.read_notify_events(spark, folder), f"{out}/ingest")
     dense = P.densify(P.fit(T.total_two_level(readings)))
     return _save_profiles(spark, dense, out).select(*P.DENSE_COLUMNS)
 

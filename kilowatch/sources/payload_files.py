@@ -1,9 +1,9 @@
 """Notification payloads as JSON-lines text files, as a batch or stream source.
 
 Each line is one record ``{"event_id": .., "ts": .., "notification": {..}}``.
-Files are read with a declared schema (never inferred), so the same reader
-serves ``spark.read`` and ``spark.readStream``; a line that is not a
-well-formed record lands in ``_corrupt_record`` and becomes a
+Lines are read as text and parsed with a declared schema (never inferred), so
+the same reader serves ``spark.read`` and ``spark.readStream``; a line that is
+not exactly one well-formed record, also a blank one, becomes a
 'malformed_json' reject instead of failing the read.
 """
 
@@ -12,17 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kilowatch import settings
 from kilowatch.functions import json_text
 from kilowatch.operators import notifications as N
 
 TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
-RECORD_DDL = (
-    "event_id bigint, ts timestamp, notification struct<subscriptionId: string, "
-    "originator: string, contextResponses: array<struct<contextElement: "
-    f"{json_text.ENTITY_DDL}, statusCode: struct<code: string, reasonPhrase: string>>>>, "
-    "_corrupt_record string"
-)
+RECORD_FIELDS = f"event_id: bigint, ts: timestamp, notification: struct<{json_text.NOTIFICATION_FIELDS}>"
 
 READ_OPTIONS = dict(json_text.JSON_OPTIONS, timestampFormat=TS_FORMAT)
 
@@ -47,22 +43,25 @@ def write_payload_lines(payloads: DataFrame, path: str) -> None:
     payload_lines(payloads).write.text(path)
 
 
-def _as_parsed(records: DataFrame) -> DataFrame:
-    ok = F.col("_corrupt_record").isNull() & F.col("notification").isNotNull()
-    return records.select(
-        "event_id", "ts",
-        F.when(ok, F.lit(N.OK)).otherwise(F.lit("malformed_json")).alias("status"),
-        F.when(ok, F.col("notification")).alias("n"))
+def _as_parsed(lines: DataFrame) -> DataFrame:
+    """Lines (``value``) -> event_id, ts, status, n; all but the status are null
+    for a line that is not one well-formed record."""
+    text = lines.select(json_text.quote_long_numbers(F.col("value")).alias("value"))
+    parsed = N.parse_text(text, "value", RECORD_FIELDS, "$.notification", READ_OPTIONS)
+    record = F.col("_object")
+    status = F.when(record["notification"].isNotNull(), F.col("status")).otherwise(F.lit(settings.MALFORMED_JSON))
+    return parsed.select(record["event_id"].alias("event_id"), record["ts"].alias("ts"),
+                         status.alias("status"), record["notification"].alias("n"))
 
 
 def read_payload_lines(spark: SparkSession, path: str) -> DataFrame:
     """Parsed notifications of JSON-lines files (batch): event_id, ts, status, n."""
-    return _as_parsed(spark.read.schema(RECORD_DDL).options(**READ_OPTIONS).json(path))
+    return _as_parsed(spark.read.text(path))
 
 
 def stream_payload_lines(spark: SparkSession, path: str) -> DataFrame:
     """Parsed notifications of JSON-lines files arriving in ``path`` (stream)."""
-    return _as_parsed(spark.readStream.schema(RECORD_DDL).options(**READ_OPTIONS).json(path))
+    return _as_parsed(spark.readStream.text(path))
 
 
 def readings_from_parsed(parsed: DataFrame) -> DataFrame:
@@ -84,9 +83,8 @@ def ingest_payload_files(spark: SparkSession, path: str, out: str) -> DataFrame:
     Lines are parsed once: one write, partitioned by ``outcome``, produces
     ``out/outcome=reading`` and ``out/outcome=reject``.
     """
-    (N.classify_parsed(read_payload_lines(spark, path))
-     .write.partitionBy("outcome").parquet(out))
-    return spark.read.parquet(f"{out}/outcome=reading").select(*N.READING_COLUMNS)
+    N.classify_parsed(read_payload_lines(spark, path)).write.partitionBy("outcome").parquet(out)
+    return N.read_classified(spark, out)
 
 
 def run_payload_stream(spark: SparkSession, path: str, out: str, checkpoint: str,

@@ -261,26 +261,54 @@ def run_detector(spark: SparkSession, source, profiles: DataFrame, out: str,
 
 # -- lateness -------------------------------------------------------------------
 
+def arrivals(events: DataFrame, block: int = 10_000) -> DataFrame:
+    """event_id, ts and arrival time in epoch milliseconds (``arrival_ms``).
+
+    A missing arrival is that of the nearest earlier ``event_id``, looked up
+    within blocks of ids and, at the start of a block, from the last arrival of
+    the blocks before it (one row per block, itself looked up in two steps); the
+    event time if there is none.
+    """
+    known = F.col("headers").getItem("timestamp").try_cast("bigint")
+    rows = events.select("event_id", "ts", known.alias("known"),
+                         F.floor(F.col("event_id") / block).alias("block"),
+                         F.floor(F.col("event_id") / block / block).alias("span"))
+
+    def last_before(*part: str, order: str):
+        earlier = Window.partitionBy(*part).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.last("known", ignorenulls=True).over(earlier)
+
+    by_block = rows.groupBy("span", "block").agg(
+        F.max_by("known", F.when(F.col("known").isNotNull(), F.col("event_id"))).alias("known"))
+    by_span = by_block.groupBy("span").agg(
+        F.max_by("known", F.when(F.col("known").isNotNull(), F.col("block"))).alias("known"))
+    spans = by_span.select("span", last_before(order="span").alias("before_span"))
+    blocks = (by_block.withColumn("before_block", last_before("span", order="block")).join(spans, "span")
+              .select("block", F.coalesce("before_block", "before_span").alias("before")))
+    within = Window.partitionBy("block").orderBy("event_id")
+    nearest = F.last("known", ignorenulls=True).over(within)
+    own = F.floor(F.unix_micros("ts") / 1000)
+    return (rows.withColumn("nearest", nearest).join(blocks, "block")
+            .select("event_id", "ts", F.coalesce("known", "nearest", "before", own).alias("arrival_ms")))
+
+
 def late_rows(events: DataFrame, window: str = settings.WINDOW,
               watermark_delay_seconds: int = 60, batch_seconds: int = 60) -> DataFrame:
     """Events a streaming run in arrival order would drop as too late.
 
     Events are cut into micro-batches by arrival time (the transport
-    ``timestamp`` header, epoch milliseconds; the event time when it is
-    missing) of ``batch_seconds`` each.  The watermark in force for a batch
-    is the greatest event time of all earlier batches minus the delay; an
-    event is dropped when its window has already closed, i.e. the window end
-    is not after that watermark.  The maxima are taken per batch interval (a
-    partial aggregation), so the running maximum works on one row per
-    interval, split by day.  Columns: event_id, ts, arrival_batch,
-    watermark, window_end.
+    ``timestamp`` header, epoch milliseconds) of ``batch_seconds`` each.  An
+    event without that header arrived right after the event that the receiver
+    numbered before it.  The watermark in force for a batch is the greatest
+    event time of all earlier batches minus the delay; an event is dropped
+    when its window has already closed, i.e. the window end is not after that
+    watermark.  The maxima are taken per batch interval (a partial
+    aggregation), so the running maximum works on one row per interval, split
+    by day.  Columns: event_id, ts, arrival_batch, watermark, window_end.
     """
-    arrival_ms = F.col("headers").getItem("timestamp").try_cast("bigint")
-    ts_ms = F.unix_micros("ts") / 1000
-    arrival = F.coalesce(arrival_ms, ts_ms.cast("bigint"))
-    rows = (events.where(F.col("ts").isNotNull())
+    rows = (arrivals(events).where(F.col("ts").isNotNull())
             .select("event_id", "ts",
-                    F.timestamp_seconds(F.floor(arrival / 1000 / batch_seconds) * batch_seconds)
+                    F.timestamp_seconds(F.floor(F.col("arrival_ms") / 1000 / batch_seconds) * batch_seconds)
                     .alias("arrival_batch"),
                     F.window("ts", window)["end"].alias("window_end")))
     per_batch = (rows.groupBy("arrival_batch").agg(F.max("ts").alias("max_ts"))
@@ -314,13 +342,14 @@ def late_rows_job(spark: SparkSession, folder: str) -> DataFrame:
 LATE_ROWS_SQL = """
 WITH r AS (
   SELECT event_id, ts AT TIME ZONE 'UTC' AS ts,
-         coalesce(TRY_CAST(element_at(headers, 'timestamp')[1] AS BIGINT), epoch_ms(ts)) AS arrival_ms
-  FROM notify_events WHERE ts IS NOT NULL
+         coalesce(last_value(TRY_CAST(element_at(headers, 'timestamp')[1] AS BIGINT) IGNORE NULLS)
+                    OVER (ORDER BY event_id), epoch_ms(ts)) AS arrival_ms
+  FROM notify_events
 ), b AS (
   SELECT event_id, ts,
          to_timestamp(floor(arrival_ms / 1000 / 60) * 60) AT TIME ZONE 'UTC' AS arrival_batch,
          date_trunc('minute', ts) + INTERVAL 1 MINUTE AS window_end
-  FROM r
+  FROM r WHERE ts IS NOT NULL
 ), m AS (
   SELECT arrival_batch, max(ts) AS max_ts FROM b GROUP BY arrival_batch
 ), w AS (

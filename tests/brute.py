@@ -109,7 +109,10 @@ def _check_kinds(n) -> bool:
     def obj(x):
         return x is None or isinstance(x, Obj)
 
-    if not isinstance(n, Obj) or not lst(n.get("contextResponses")):
+    def texts(x, *names):
+        return not any(isinstance(x.get(k), (Obj, list)) for k in names)
+
+    if not isinstance(n, Obj) or not lst(n.get("contextResponses")) or not texts(n, "subscriptionId", "originator"):
         return False
     for r in n.get("contextResponses") or []:
         if not obj(r):
@@ -119,6 +122,8 @@ def _check_kinds(n) -> bool:
         if not obj(r.get("contextElement")) or not obj(r.get("statusCode")):
             return False
         ce = r.get("contextElement") or {}
+        if not texts(ce, "id", "type", "isPattern") or not texts(r.get("statusCode") or {}, "code", "reasonPhrase"):
+            return False
         if not lst(ce.get("attributes")):
             return False
         for a in ce.get("attributes") or []:
@@ -126,10 +131,10 @@ def _check_kinds(n) -> bool:
                 return False
             if a is None:
                 continue
-            if not lst(a.get("metadatas")):
+            if not lst(a.get("metadatas")) or not texts(a, "name", "type"):
                 return False
             for m in a.get("metadatas") or []:
-                if not obj(m):
+                if not obj(m) or (m is not None and not texts(m, "name", "type")):
                     return False
     return True
 

@@ -105,6 +105,16 @@ def test_late_rows_follow_arrival_batches(spark):
     assert [r.event_id for r in late] == [3]
 
 
+@pytest.mark.parametrize("block", [10_000, 3])
+def test_arrival_of_events_without_the_header(spark, block):
+    known = {2: 100, 3: 110, 11: 200, 40: 300}
+    rows = [(i, at("00:00:01"), {"timestamp": str(known[i])} if i in known else None, None) for i in range(45)]
+    got = {r.event_id: r.arrival_ms for r in
+           jobs.arrivals(spark.createDataFrame(rows, tables.NOTIFY_EVENTS_SCHEMA), block).collect()}
+    own = int(at("00:00:01").timestamp() * 1000)
+    assert got == {i: max((v for k, v in known.items() if k <= i), default=own) for i in range(45)}
+
+
 def test_snapshot_equals_batch_fit(spark, tmp_path):
     src, store, ckpt = str(tmp_path / "src"), str(tmp_path / "store"), str(tmp_path / "ckpt")
     rows = [(at(f"00:{m:02d}:05"), body(f"h{m % 3}", m)) for m in range(0, 50, 7)]
@@ -135,16 +145,13 @@ def test_late_rows_match_a_replay_in_arrival_order(spark, request, which):
     events = tables.read_notify_events(spark, folder)
     got = sorted((r.event_id, r.ts) for r in jobs.late_rows(events).collect())
 
-    def arrival_minute(r):
-        try:
-            return int((r.headers or {}).get("timestamp")) // 60000
-        except (TypeError, ValueError):
-            return int(r.ts.timestamp() * 1000) // 60000
-
-    batches = {}
-    for r in events.collect():
+    batches, arrival = {}, None
+    for r in sorted(events.collect(), key=lambda r: r.event_id):
+        header = (r.headers or {}).get("timestamp") or ""
+        arrival = int(header) if header.isdigit() else arrival
         if r.ts is not None:
-            batches.setdefault(arrival_minute(r), []).append(r)
+            own = int(r.ts.timestamp() * 1000)
+            batches.setdefault((own if arrival is None else arrival) // 60000, []).append(r)
     latest, late = None, []
     for b in sorted(batches):
         mark = None if latest is None else latest - dt.timedelta(minutes=1)
