@@ -3,19 +3,19 @@
 A model file holds one profile as ``slot=value`` lines and is named after
 its series key (``<entity id>.<entity type>``, or ``aggregated.model`` for
 the fleet).  Import works on a table of lines (``file_path``, ``line_no``,
-``line``), e.g. ``spark.read.text`` with ``_metadata.file_path``, and export
-writes one file per series through Spark's partitioned writer, whose escaped
-folder names keep any key inside the target folder.  Parquet stays the store
+``line``), read from a folder of such files or from an export.  Export writes
+one file per series through Spark's partitioned writer, whose escaped folder
+names keep any key inside the target folder.  Parquet stays the store
 of record; the text form is lossy (6 decimals, null parts written ``null``).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kilowatch import settings
-from kilowatch.functions import numbers
+from kilowatch.functions import keys, numbers
 
 # slot, then '=' or ':' with optional blanks around, or blanks alone, then value
 LINE_PATTERN = r"^([+-]?[0-9]+)(?:\s*[=:]\s*|\s+)(.+)$"
@@ -29,6 +29,11 @@ REPEATED_SLOT = "repeated_slot"
 LOADED_COLUMNS = ["scope", "entity_id", "entity_type", "model_key", "slot", "baseline"]
 
 
+def _known_series(lines: DataFrame) -> list[str]:
+    """The series columns, if the lines say which series they belong to."""
+    return keys.SERIES if set(keys.SERIES) <= set(lines.columns) else []
+
+
 def _checked_lines(lines: DataFrame, num_slots: int, parse_value=None) -> DataFrame:
     """Counting lines with their parsed slot and value and their first fault.
 
@@ -47,7 +52,7 @@ def _checked_lines(lines: DataFrame, num_slots: int, parse_value=None) -> DataFr
                    .when(slot.isNull() | (slot < 0) | (slot >= num_slots), F.lit(BAD_SLOT))
                    .when(value.isNull(), F.lit(BAD_VALUE)))
     return (lines.where(counting)
-            .select("file_path", "line_no", "line", slot.alias("slot"),
+            .select("file_path", *_known_series(lines), "line_no", "line", slot.alias("slot"),
                     value.alias("baseline"), first_fault.alias("fault")))
 
 
@@ -58,35 +63,38 @@ def _good_per_slot(checked: DataFrame) -> DataFrame:
     for one slot is combined before the shuffle.
     """
     return (checked.where(F.col("fault").isNull())
-            .groupBy("file_path", "slot")
+            .groupBy("file_path", *_known_series(checked), "slot")
             .agg(F.count(F.lit(1)).alias("n_good"), F.first("baseline").alias("baseline")))
 
 
-def file_series(file_path_col: str = "file_path"):
-    """(scope, entity_id, entity_type, model_key) of a model file path.
-
-    The key is the path after its last '/'; ``aggregated.model`` is the fleet,
-    any other key splits at its last dot into entity id and type.
-    """
-    key = F.regexp_extract(F.col(file_path_col), r"([^/]*)$", 1)
+def key_series(key: Column) -> list[Column]:
+    """scope, entity_id, entity_type and model_key of a file's key:
+    ``aggregated.model`` is the fleet, any other key splits at its last dot."""
     is_global = key == settings.GLOBAL_KEY
     has_dot = key.contains(".")
     entity_id = F.when(is_global, F.lit(None)).when(has_dot, F.regexp_extract(key, KEY_PATTERN, 1)).otherwise(key)
     entity_type = F.when(is_global, F.lit(None)).when(has_dot, F.regexp_extract(key, KEY_PATTERN, 2))
     scope = F.when(is_global, F.lit(settings.SCOPE_GLOBAL)).otherwise(F.lit(settings.SCOPE_ENTITY))
-    return (scope.alias("scope"), entity_id.cast("string").alias("entity_id"),
-            entity_type.cast("string").alias("entity_type"), key.alias("model_key"))
+    return [scope.alias("scope"), entity_id.cast("string").alias("entity_id"),
+            entity_type.cast("string").alias("entity_type"), key.alias("model_key")]
+
+
+def file_series(file_path_col: str = "file_path") -> list[Column]:
+    """:func:`key_series` of a model file path, whose key follows its last '/'."""
+    return key_series(F.regexp_extract(F.col(file_path_col), r"([^/]*)$", 1))
 
 
 def load(lines: DataFrame, num_slots: int = settings.NUM_SLOTS, parse_value=None) -> DataFrame:
     """Profile rows of model files: one per file and accepted slot.
 
-    A slot given by more than one good line of a file is refused.
+    A slot given by more than one good line of a file is refused.  The series
+    follows from the file's name, unless the lines carry its columns.
     ``parse_value`` maps value text to a number or null; by default an exact
     ``decimal(28,6)`` by the number rule of readings.
     """
     per_slot = _good_per_slot(_checked_lines(lines, num_slots, parse_value))
-    return per_slot.where(F.col("n_good") == 1).select(*file_series(), "slot", "baseline")
+    series = [*keys.SERIES, keys.model_key().alias("model_key")] if _known_series(lines) else file_series()
+    return per_slot.where(F.col("n_good") == 1).select(*series, "slot", "baseline")
 
 
 def line_rejects(lines: DataFrame, num_slots: int = settings.NUM_SLOTS) -> DataFrame:
@@ -118,28 +126,46 @@ def to_lines(dense: DataFrame) -> DataFrame:
 
 
 def write_text_files(lines: DataFrame, path: str) -> None:
-    """Write one text file per ``file_key`` under ``path``, lines in order.
-
-    Rows of a key are brought to one task and sorted there, so the
-    partitioned writer finds them already ordered and writes one file per key.
-    """
-    (lines.repartition("file_key")
-     .sortWithinPartitions("file_key", "line_no")
-     .select("file_key", "line")
-     .write.partitionBy("file_key").text(path))
-
-
-def read_text_files(spark, path: str) -> DataFrame:
-    """Read exported model files back as a lines table.
+    """Write one text file per series under ``path``, lines in order.
 
-    ``file_path`` is rebuilt as ``<path>/<key>`` from the partition value;
-    ``line_no`` follows each file's order.
+    Folders are named by the series' hash and its parts, as different series
+    can share a key (``a.b`` + ``c`` and ``a`` + ``b.c``, or the fleet and an
+    entity ``aggregated`` of type ``model``).  Rows of a series are brought to
+    one task and sorted there, so the partitioned writer finds them ordered.
     """
-    raw = (spark.read.schema("value string, file_key string").text(path)
-           .select(F.col("file_key").cast("string").alias("file_key"), F.col("value").alias("line"),
-                   F.col("_metadata.file_path").alias("_f"),
-                   F.monotonically_increasing_id().alias("_i")))
-    numbered = raw.withColumn(
-        "line_no", F.row_number().over(Window.partitionBy("_f").orderBy("_i")).cast("int"))
-    return numbered.select(F.concat(F.lit(path.rstrip("/") + "/"), F.col("file_key")).alias("file_path"),
-                           "line_no", "line")
+    named = lines.select(
+        F.hex(F.xxhash64("scope", F.isnull("entity_id"), "entity_id", F.isnull("entity_type"), "entity_type"))
+        .alias("series"),
+        "scope", F.coalesce("entity_id", F.lit("null")).alias("entity_id"),
+        F.coalesce("entity_type", F.lit("null")).alias("entity_type"), "line_no", "line")
+    (named.repartition("series")
+     .sortWithinPartitions("series", *keys.SERIES, "line_no")
+     .drop("line_no")
+     .write.partitionBy("series", *keys.SERIES).text(path))
+
+
+def _numbered(raw: DataFrame, *columns) -> DataFrame:
+    """Text lines (``value``) with their file and their number in it."""
+    lines = raw.select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("line"), *columns,
+                       F.monotonically_increasing_id().alias("_i"))
+    in_file = Window.partitionBy("file_path").orderBy("_i")
+    return lines.withColumn("line_no", F.row_number().over(in_file).cast("int")).drop("_i")
+
+
+def read_text_files(spark: SparkSession, path: str) -> DataFrame:
+    """Read exported model files back as a lines table that names the series of
+    each file (a null id or type comes back as the text ``null``)."""
+    raw = spark.read.schema("value string, series string, scope string, entity_id string, entity_type string").text(path)
+    fleet = F.col("scope") == settings.SCOPE_GLOBAL
+    part = [F.when(~fleet, F.coalesce(c, F.lit(""))).alias(c) for c in ("entity_id", "entity_type")]
+    return _numbered(raw, "scope", *part)
+
+
+def read_flat_files(spark: SparkSession, path: str) -> DataFrame:
+    """Read a folder with one flat model file per series, named by its key, as
+    a lines table.  Names may hold escaped characters (``%2F``)."""
+    lines = _numbered(spark.read.text(path))
+    # The file system's own escapes first, then those of the name.
+    name = F.replace(F.element_at(F.split("file_path", "/"), -1), F.lit("%25"), F.lit("%"))
+    key = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+    return lines.select("*", *key_series(key)).drop("model_key")

@@ -46,9 +46,11 @@ def with_window(readings: DataFrame, window: str = settings.WINDOW) -> DataFrame
             .withColumn("w", F.window("ts", window)))
 
 
-def _finish(df: DataFrame, slot_unit: str, num_slots: int) -> DataFrame:
+def _finish(df: DataFrame, slot_unit: str, num_slots: int, slot_from: str = "start") -> DataFrame:
+    if slot_from not in ("start", "end"):
+        raise ValueError(f"slots are taken from the start or end of a window, not {slot_from!r}")
     return (df.withColumn("window_start", F.col("w.start"))
-            .withColumn("slot", slot_of(F.col("window_start"), slot_unit, num_slots)))
+            .withColumn("slot", slot_of(F.col(f"w.{slot_from}"), slot_unit, num_slots)))
 
 
 def window_slots(readings: DataFrame, window: str = settings.WINDOW,
@@ -104,12 +106,15 @@ TWO_LEVEL_COLUMNS = ["scope", "entity_id", "entity_type", "model_key", "window_s
 
 
 def total_two_level(readings: DataFrame, window: str = settings.WINDOW,
-                    slot_unit: str = "minute", num_slots: int = settings.NUM_SLOTS) -> DataFrame:
+                    slot_unit: str = "minute", num_slots: int = settings.NUM_SLOTS,
+                    slot_from: str = "start") -> DataFrame:
     """Entity and fleet totals per window in one aggregation.
 
     ``GROUPING SETS ((w, entity_id, entity_type), (w))`` reads and shuffles
     the readings once for both levels; ``grouping()`` tells the fleet row
     (``scope`` 'global', null entity) from an entity whose parts are null.
+    ``slot_from="end"`` takes the slot from the window's end, for profiles of
+    programs that read the clock after a window had closed.
     Columns: TWO_LEVEL_COLUMNS.
     """
     agg = (with_window(readings, window)
@@ -117,7 +122,7 @@ def total_two_level(readings: DataFrame, window: str = settings.WINDOW,
            .agg(F.sum("value").alias("total"), F.count(F.lit(1)).alias("n_readings"),
                 F.grouping("entity_id").alias("_g")))
     scope = F.when(F.col("_g") == 1, F.lit(settings.SCOPE_GLOBAL)).otherwise(F.lit(settings.SCOPE_ENTITY))
-    return (_finish(agg, slot_unit, num_slots)
+    return (_finish(agg, slot_unit, num_slots, slot_from)
             .withColumn("scope", scope)
             .withColumn("model_key", keys.model_key())
             .select(*TWO_LEVEL_COLUMNS))

@@ -186,6 +186,7 @@ FROM g LEFT JOIN p ON g.scope = p.scope AND g.entity_id IS NOT DISTINCT FROM p.e
 PROFILE_FIT_SQL = profile_fit_sql(totals_plan.TOTAL_TWO_LEVEL_SQL)
 PROFILE_DENSIFY_SQL = densify_sql(PROFILE_FIT_SQL)
 EVENT_MODELER_SQL = PROFILE_DENSIFY_SQL
+HOURLY_EVENT_MODELER_SQL = densify_sql(profile_fit_sql(totals_plan.HOURLY_TOTALS_SQL))
 HISTORY_PROFILE_SQL = profile_fit_sql(totals_plan.HISTORY_TOTALS_SQL)
 HISTORY_MODELER_SQL = densify_sql(HISTORY_PROFILE_SQL)
 HOURLY_PROFILE_FIT_SQL = profile_fit_sql(

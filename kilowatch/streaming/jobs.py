@@ -5,11 +5,9 @@ schema and uses the same DataFrame functions as the batch jobs.  Windows are
 closed by an event-time watermark on ``ts``, set on the raw events so that
 every delivered event advances it (also one that carries no reading).  Sinks
 are exactly-once: Spark's file sink commits each micro-batch through its
-metadata log, and ``foreachBatch`` writers put each batch in a folder named
-after the batch id (one new attempt folder per try, committed by Spark's
-``_SUCCESS`` marker), so a batch replayed after a failure is skipped when an
-attempt was committed and never mixes with a half-written one.  Nothing is
-deleted.  A restart with the same checkpoint resumes where the last
+metadata log, and the modeler records each batch after writing its slots to a new
+folder, so a batch replayed after a failure is skipped when it has a record and
+never mixes with a half-written one.  Nothing is deleted.  A restart with the same checkpoint resumes where the last
 committed batch ended.
 
 Each ``run_*`` function starts the query with the given trigger and, for
@@ -22,6 +20,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -133,83 +132,115 @@ def run_tumbling_totals(spark: SparkSession, source, out: str, checkpoint: str,
 # -- modeler ------------------------------------------------------------------
 
 def run_modeler(spark: SparkSession, source, store: str, checkpoint: str,
-                trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
-    """Learn profiles continuously and keep a readable snapshot.
-
-    For each micro-batch of closed windows: the changed slots (latest total
-    per series and slot in the batch) are written under
-    ``changes/batch_id=N``, and a new snapshot under ``snapshot/batch_id=N``
-    merges them into the previous one; earlier snapshots stay readable while
-    the next one is written.  A replayed batch whose snapshot was committed
-    is skipped, and a restart continues from the last committed snapshot.
+                window: str = settings.WINDOW, watermark: str = settings.WATERMARK,
+                slot_unit: str = "minute", trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
+    """Learn profiles continuously and keep them readable.
+
+    Each micro-batch with closed windows writes the slots that it changed and
+    a record that names them; one without writes nothing.  After every
+    ``MERGE_EVERY`` such batches the changes are merged into a new snapshot of
+    all slots.  Readers take the latest record, so they always see a complete
+    profile.  A replayed batch that has a record is skipped, and a restart
+    goes on from the latest record.
     """
+    profile = ProfileStore(spark, store, {"window": window, "slot_unit": slot_unit,
+                                          "num_slots": str(settings.NUM_SLOTS), "time_zone": "UTC"})
+
     def save(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        if _committed(session, f"{store}/snapshot/batch_id={batch_id}") is not None:
-            return
-        attempt = uuid.uuid4().hex
-        changes_path = f"{store}/changes/batch_id={batch_id}/attempt={attempt}"
-        P.fit(batch).write.parquet(changes_path)
-        changed = session.read.parquet(changes_path)
-        previous = _latest_snapshot(session, store, before=batch_id)
-        merged = changed if previous is None else P.update(
-            previous, changed.withColumnRenamed("baseline", "total")
-            .withColumnRenamed("updated_at", "window_start"))
-        merged.select(*P.PROFILE_COLUMNS).write.parquet(
-            f"{store}/snapshot/batch_id={batch_id}/attempt={attempt}")
-
-    query = (stream_totals(spark, source).writeStream.outputMode("append")
+        profile.add(batch, batch_id)
+
+    query = (stream_totals(spark, source, window, watermark, slot_unit).writeStream.outputMode("append")
              .foreachBatch(save).option("checkpointLocation", checkpoint)
              .trigger(**trigger).start())
     return _finish(query, trigger)
 
 
-def _listing(spark: SparkSession, path: str):
-    """(file system, path) of ``path``, or None when it does not exist."""
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    return (fs, jvm_path) if fs.exists(jvm_path) else None
-
-
-def _committed(spark: SparkSession, batch_path: str) -> str | None:
-    """The first committed attempt folder of a batch, if any."""
-    found = _listing(spark, batch_path)
-    if found is None:
-        return None
-    fs, path = found
-    names = sorted(s.getPath().getName() for s in fs.listStatus(path)
-                   if s.getPath().getName().startswith("attempt="))
-    for name in names:
-        if fs.exists(spark._jvm.org.apache.hadoop.fs.Path(f"{batch_path}/{name}/_SUCCESS")):
-            return f"{batch_path}/{name}"
-    return None
-
-
-def _latest_snapshot(spark: SparkSession, store: str, before: int) -> DataFrame | None:
-    """The committed snapshot of the highest batch id below ``before``."""
-    found = _listing(spark, f"{store}/snapshot")
-    if found is None:
-        return None
-    fs, path = found
-    ids = sorted((int(s.getPath().getName().split("=", 1)[1]) for s in fs.listStatus(path)
-                  if s.getPath().getName().startswith("batch_id=")), reverse=True)
-    for bid in ids:
-        if bid < before:
-            committed = _committed(spark, f"{store}/snapshot/batch_id={bid}")
-            if committed is not None:
-                return spark.read.parquet(committed)
-    return None
-
-
-def latest_snapshot(spark: SparkSession, store: str) -> DataFrame | None:
-    """The most recent complete snapshot of a modeler store."""
-    return _latest_snapshot(spark, store, before=1 << 62)
+MERGE_EVERY = 20
+RECORDS_PER_FOLDER = 1000
+
+
+class ProfileStore:
+    """Learned slots in a folder: ``changes`` and ``snapshots`` written once
+    each, and ``records`` that say which of them make up the profile.
+
+    ``folders`` names the record folders, of which only the last is read, so
+    opening a store does not list all past batches.  ``learned`` are the window
+    and slot settings; a store made under other settings is refused.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, learned: dict[str, str] | None = None):
+        self.path, self.learned = path, learned
+        self.batch_id, self.snapshot, self.changes, self.folder = -1, None, [], None
+        folders = self._read(spark, "folders", "folder bigint")
+        if folders is None:
+            return
+        self.folder = folders.agg(F.max("folder")).first()[0]
+        last = self._read(spark, f"records/{self.folder}", self._RECORD)
+        last = last and last.orderBy(F.col("batch_id").desc()).first()
+        if not last:
+            return
+        self.batch_id, self.snapshot, self.changes = last.batch_id, last.snapshot, list(last.changes)
+        if learned is not None and learned != last.learned:
+            raise ValueError(f"the profiles in {path} were learned with {last.learned}, not {learned}")
+        self.learned = last.learned
+
+    _RECORD = "batch_id bigint, snapshot string, changes array<string>, learned map<string,string>"
+
+    def _read(self, spark: SparkSession, name: str, schema: str) -> DataFrame | None:
+        try:
+            return spark.read.schema(schema).parquet(f"{self.path}/{name}")
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
+
+    def add(self, totals: DataFrame, batch_id: int) -> None:
+        """Take in the totals of windows that closed in one micro-batch."""
+        if batch_id <= self.batch_id:
+            return
+        spark = totals.sparkSession
+        totals.persist()
+        try:
+            if totals.isEmpty():
+                return
+            name = f"{batch_id}-{uuid.uuid4().hex}"
+            P.fit(totals).write.parquet(f"{self.path}/changes/{name}")
+        finally:
+            totals.unpersist()
+        snapshot, changes = self.snapshot, [*self.changes, name]
+        if len(changes) >= MERGE_EVERY:
+            self._merged(spark, snapshot, changes).write.parquet(f"{self.path}/snapshots/{name}")
+            snapshot, changes = name, []
+        folder = batch_id // RECORDS_PER_FOLDER
+        record = spark.createDataFrame([(batch_id, snapshot, changes, self.learned)], self._RECORD)
+        record.coalesce(1).write.mode("append").parquet(f"{self.path}/records/{folder}")
+        if folder != self.folder:
+            spark.createDataFrame([(folder,)], "folder bigint").coalesce(1).write.mode("append").parquet(
+                f"{self.path}/folders")
+        self.batch_id, self.snapshot, self.changes, self.folder = batch_id, snapshot, changes, folder
+
+    def _merged(self, spark: SparkSession, snapshot: str | None, changes: list[str]) -> DataFrame:
+        old = spark.read.parquet(f"{self.path}/snapshots/{snapshot}") if snapshot else None
+        if not changes:
+            return old
+        new = spark.read.parquet(*(f"{self.path}/changes/{c}" for c in changes)).withColumnsRenamed(
+            {"baseline": "total", "updated_at": "window_start"})
+        return (P.fit(new) if old is None else P.update(old, new)).select(*P.PROFILE_COLUMNS)
+
+    def profile(self, spark: SparkSession) -> DataFrame | None:
+        """The learned slots as of the latest record, if there is any."""
+        return self._merged(spark, self.snapshot, self.changes) if self.batch_id >= 0 else None
+
+
+def latest_snapshot(spark: SparkSession, store: str, learned: dict[str, str] | None = None) -> DataFrame | None:
+    """The most recent complete profile of a modeler store."""
+    return ProfileStore(spark, store, learned).profile(spark)
 
 
 def export_store(spark: SparkSession, store: str, out: str,
                  num_slots: int = settings.NUM_SLOTS) -> DataFrame:
-    """Dense profiles of the latest snapshot, written as a table and as
-    model text files under ``out``."""
+    """Dense profiles of a modeler store, written as a table and as model text
+    files under ``out``."""
     snap = latest_snapshot(spark, store)
     if snap is None:
         snap = spark.createDataFrame([], _profile_schema())

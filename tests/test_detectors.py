@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import re
 from collections import defaultdict
+from decimal import Decimal
 from fractions import Fraction
 
 import numpy as np
 import pytest
 
+from kilowatch.operators import detect as D
+from kilowatch.operators import totals as T
 from kilowatch.plans import detection
 from kilowatch.sources import tables
 from tests import brute
@@ -156,3 +160,18 @@ def test_float32_detector(spark, request, which):
     got = {(r.scope, r.entity_id, r.entity_type, r.window_start.replace(tzinfo=None))
            for r in detection.float32_reference_detector(spark, folder).collect()}
     assert got - near == want - near
+
+
+def test_slots_from_the_end_of_a_window(spark):
+    ts = dt.datetime(2024, 1, 1, 10, 59, 30, tzinfo=dt.timezone.utc)
+    readings = spark.createDataFrame([(ts, "h", "home", Decimal(1))],
+                                     "ts timestamp, entity_id string, entity_type string, value decimal(18,6)")
+    slots = {k: {r.slot for r in T.total_two_level(readings, slot_from=k).collect()} for k in ("start", "end")}
+    assert slots == {"start": {11}, "end": {0}}
+    with pytest.raises(ValueError):
+        T.total_two_level(readings, slot_from="middle")
+
+
+def test_overflowing_sums_of_doubles_do_not_alert(spark):
+    nan = spark.sql("select double('NaN') as total, 1.0d as baseline union all select 9.0d, 1.0d")
+    assert [r.total for r in D.anomalies(nan).collect()] == [9.0]

@@ -73,9 +73,36 @@ def test_save_then_load_round_trip(spark, small, tmp_path):
             for (s, i, t, slot), b in dense.items()}
     assert got == want
     assert saved.count() == len(dense)
-    # one folder per key, all inside the target folder
-    keys = os.listdir(f"{out}/models")
-    assert all(k.startswith("file_key=") or k.startswith("_") or k.startswith(".") for k in keys)
+
+
+def profile(spark, series):
+    return spark.createDataFrame(
+        [(scope, i, t, "x", 0, Decimal(n + 1), None) for n, (scope, i, t) in enumerate(series)],
+        "scope string, entity_id string, entity_type string, model_key string, slot int, "
+        "baseline decimal(28,6), updated_at timestamp")
+
+
+def test_series_that_share_a_key_have_files_of_their_own(spark, tmp_path):
+    series = [("global", None, None), ("entity", "aggregated", "model"), ("entity", "a.b", "c"), ("entity", "a", "b.c"),
+              ("entity", "", "home"), ("entity", "é/ +%2F", " ")]
+    M.write_text_files(M.to_lines(P.densify(profile(spark, series))), f"{tmp_path}/models")
+    back = M.load(M.read_text_files(spark, f"{tmp_path}/models"))
+    assert back.count() == 24 * len(series)
+    assert {(r.scope, r.entity_id, r.entity_type): r.baseline for r in back.where("slot = 0").collect()} == {
+        s: Decimal(n + 1) for n, s in enumerate(series)}
+
+
+def test_flat_files_named_by_their_key(spark, tmp_path):
+    names = {"h1.home": ("entity", "h1", "home"), "aggregated.model": ("global", None, None),
+             "urn%3Ax é+1.Home ": ("entity", "urn:x é+1", "Home "), "a%2Fb.home": ("entity", "a/b", "home")}
+    for n, name in enumerate(names):
+        (tmp_path / name).write_text("# made up\n" + "".join(f"{slot}={n}.5\n" for slot in range(24)) + "x=1\n")
+    lines = M.read_flat_files(spark, str(tmp_path))
+    found = M.load(lines)
+    assert found.count() == 24 * len(names)
+    assert {(r.scope, r.entity_id, r.entity_type): r.baseline for r in found.where("slot = 23").collect()} == {
+        s: Decimal(f"{n}.5") for n, s in enumerate(names.values())}
+    assert {(r.line_no, r.reason) for r in M.line_rejects(lines).collect()} == {(26, "bad_format")}
 
 
 def test_key_with_slash_stays_inside(spark, tmp_path):
@@ -87,5 +114,4 @@ def test_key_with_slash_stays_inside(spark, tmp_path):
     M.write_text_files(M.to_lines(P.densify(prof)), str(out))
     written = [os.path.join(d, f) for d, _, fs in os.walk(tmp_path) for f in fs]
     assert all(p.startswith(str(out)) for p in written)
-    keys = spark.read.schema("value string, file_key string").text(str(out)).select("file_key")
-    assert {r.file_key for r in keys.collect()} == {"../../etc/x.home"}
+    assert {r.entity_id for r in M.read_text_files(spark, str(out)).collect()} == {"../../etc/x"}

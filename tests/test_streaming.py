@@ -60,6 +60,27 @@ def test_modeler_restarts_and_drops_late_rows(spark, tmp_path):
     assert dense.where("model_key = 'h1.home'").count() == 24
 
 
+def test_modeler_writes_only_changes_and_merges_them(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "MERGE_EVERY", 3)
+    monkeypatch.setattr(jobs, "RECORDS_PER_FOLDER", 4)
+    src, store, ckpt = str(tmp_path / "src"), str(tmp_path / "store"), str(tmp_path / "ckpt")
+
+    def written(kind):
+        return len(list((tmp_path / "store" / kind).glob("*"))) if (tmp_path / "store").exists() else 0
+
+    deliver(spark, src, [(at("00:00:10"), body("h0", 1))], 0)
+    jobs.run_modeler(spark, src, store, ckpt)
+    assert not (tmp_path / "store").exists()  # no window has closed
+    for i in range(1, 8):
+        deliver(spark, src, [(at(f"00:{3 * i:02d}:10"), body(f"h{i}", i))], 10 * i)
+        jobs.run_modeler(spark, src, store, ckpt)
+        assert (written("changes"), written("snapshots")) == (i, i // 3)
+        slots = jobs.latest_snapshot(spark, store).where("scope = 'entity'").collect()
+        assert {(r.entity_id, r.slot) for r in slots} == {(f"h{k}", 3 * k) for k in range(i)}
+    with pytest.raises(ValueError, match="learned with"):
+        jobs.run_modeler(spark, src, store, ckpt, window="1 hour", slot_unit="hour")
+
+
 def test_ingest_restart_has_no_loss_or_duplicates(spark, tmp_path):
     src, out, ckpt = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ckpt")
     deliver(spark, src, [(at("00:00:10"), body("h1", 1)), (at("00:00:20"), bytearray(b"{bad"))], 0)
