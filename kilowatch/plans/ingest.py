@@ -8,10 +8,10 @@ return what they wrote.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kilowatch import session
+from kilowatch import session, settings
 from kilowatch.functions import json_text, keys
 from kilowatch.operators import export
 from kilowatch.operators import notifications as N
@@ -155,6 +155,38 @@ def stage_preview(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
                     "attr_name", "value"))
 
 
+def stage_trace(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+    """The first ``n`` rows of each processing stage for every one-minute batch.
+
+    Each stage keeps its top rows per batch within each task before the
+    shuffle, so a long table sends no more than a trace of itself.
+    """
+    readings = N.readings_from_events(_events(spark, folder))
+    minute = F.window("ts", settings.WINDOW)["start"].alias("window_start")
+
+    def first_rows(stage: str, rows: DataFrame, order: list[str]) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy("window_start").orderBy(*order))
+        return (rows.withColumn("place", place).where(F.col("place") <= n)
+                .select("window_start", F.lit(stage).alias("stage"), (F.col("place") - 1).alias("pos"),
+                        "item", F.col("value").cast(settings.TOTAL_TYPE).alias("value")))
+
+    payloads = (N.decode_envelope(_events(spark, folder)).where("ts is not null")
+                .select(minute, "event_id", F.col("payload").alias("item"), F.lit(None).alias("value")))
+    in_order = ["event_id", "entity_pos", "attr_pos"]
+    timed = readings.where("ts is not null")
+    labels = timed.select(minute, *in_order, keys.series_label(*keys.ATTRIBUTE_SERIES).alias("item"), "value")
+    pairs = timed.select(minute, *in_order, keys.entity_key().alias("item"), "value")
+    fleet = T.total_global(readings).select("window_start", F.lit("aggregated,model,,").alias("item"),
+                                            F.col("total").alias("value"))
+    entities = T.total_by_entity(readings).select("window_start", F.col("model_key").alias("item"),
+                                                  F.col("total").alias("value"))
+    return (first_rows("payloads", payloads, ["event_id"])
+            .unionByName(first_rows("readings", labels, in_order))
+            .unionByName(first_rows("global_total", fleet, ["item"]))
+            .unionByName(first_rows("pairs", pairs, in_order))
+            .unionByName(first_rows("entity_totals", entities, ["item", "value"])))
+
+
 def series_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Each reading series with its entity key, attribute key and label."""
     r = N.readings_from_events(_events(spark, folder))
@@ -213,6 +245,31 @@ FROM ({totals_plan.EVENT_READINGS_SQL})
 ORDER BY ts ASC NULLS LAST, event_id, entity_pos, attr_pos LIMIT 10
 """
 
+STAGE_TRACE_SQL = f"""
+WITH p AS (
+  SELECT date_trunc('minute', ts AT TIME ZONE 'UTC') AS w, event_id, try(decode(body)) AS item
+  FROM notify_events WHERE ts IS NOT NULL
+), r AS (
+  SELECT date_trunc('minute', ts) AS w, event_id, entity_pos, attr_pos, value,
+         coalesce(entity_id, 'null') || '.' || coalesce(entity_type, 'null') AS pair,
+         coalesce(entity_id, 'null') || ',' || coalesce(entity_type, 'null') || ','
+           || coalesce(attr_name, 'null') || ',' || coalesce(attr_type, 'null') AS label
+  FROM ({totals_plan.EVENT_READINGS_SQL}) WHERE ts IS NOT NULL
+), s AS (
+  SELECT w, 'payloads' AS stage, row_number() OVER (PARTITION BY w ORDER BY event_id) AS n, item, NULL AS value FROM p
+  UNION ALL SELECT w, 'readings', row_number() OVER (PARTITION BY w ORDER BY event_id, entity_pos, attr_pos), label, value
+  FROM r
+  UNION ALL SELECT w, 'pairs', row_number() OVER (PARTITION BY w ORDER BY event_id, entity_pos, attr_pos), pair, value
+  FROM r
+  UNION ALL SELECT window_start, 'global_total', 1, 'aggregated,model,,', total FROM ({totals_plan.TOTAL_GLOBAL_SQL})
+  UNION ALL SELECT window_start, 'entity_totals',
+                   row_number() OVER (PARTITION BY window_start ORDER BY model_key, total), model_key, total
+  FROM ({totals_plan.TOTAL_BY_ENTITY_SQL})
+)
+SELECT w AS window_start, stage, CAST(n - 1 AS INTEGER) AS pos, item, CAST(value AS DECIMAL(28,6)) AS value
+FROM s WHERE n <= 10
+"""
+
 _PAYLOADS_SQL = """
 WITH p AS (SELECT event_id, ts, try(decode(body)) AS payload FROM notify_events)
 SELECT *, CASE WHEN payload IS NOT NULL AND json_valid(payload)
