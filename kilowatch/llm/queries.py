@@ -57,6 +57,13 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     return exact_dedup.exact_duplicates(_table(spark, folder, "documents"))
 
 
+EXACT_COPIES_SQL = """
+SELECT doc_id, max(doc_id) OVER same AS keep_id, count(*) OVER same AS group_size,
+       doc_id = max(doc_id) OVER same AS kept, sha256(coalesce(text, '')) AS text_sha256
+FROM documents WINDOW same AS (PARTITION BY coalesce(text, ''))
+"""
+
+
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Classes of documents that share four fifths of their five-word runs."""
     return near_duplicates.near_duplicates(_table(spark, folder, "documents"))

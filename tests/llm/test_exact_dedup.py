@@ -1,12 +1,15 @@
 """Exact copies against a plain grouping of the texts."""
 
 import hashlib
+import os
 from collections import defaultdict
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from kilowatch.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
+from kilowatch.llm.queries import EXACT_COPIES_SQL, exact_copies
 
 TEXTS = ["a", "a ", "A", "", None, "b\n", "b", "a", "é", "é", *["copy"] * 200, "x" * 100_000, "x" * 100_000]
 
@@ -28,6 +31,16 @@ def test_groups(documents, digest):
     assert {r.doc_id: tuple(r)[1:] for r in rows} == expected(TEXTS)
 
 
+def test_query_equals_its_sql(spark, data_dir):
+    for name in ("sf0.001", "odd"):
+        folder = os.path.join(data_dir, name)
+        if os.path.isdir(folder):
+            documents = duckdb.read_parquet(f"{folder}/documents.parquet")  # read by the SQL
+            got = exact_copies(spark, folder)
+            want = duckdb.sql(f"SELECT {', '.join(got.columns)} FROM ({EXACT_COPIES_SQL})").fetchall()
+            assert documents and sorted(map(tuple, got.collect())) == sorted(want)
+
+
 def test_empty_table_and_missing_ids(documents):
     assert exact_duplicates(documents(["a"]).limit(0)).count() == 0
     rows = exact_duplicates(documents([(None, "a"), (1, "a"), (None, "b")])).collect()
