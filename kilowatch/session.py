@@ -14,13 +14,15 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Session settings the jobs rely on: UTC windows, AQE for runtime re-planning
-# (partition coalescing, skew-join splitting) and Arrow for the few pandas UDFs.
+# (partition coalescing, skew-join splitting), and Arrow for Python tasks, in
+# batches that also fit in memory when the rows hold long texts.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
