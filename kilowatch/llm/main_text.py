@@ -47,11 +47,13 @@ CONTAINERS = {"html", "head", "body", "main", "article", "section", "div", "nav"
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i",
           "img", "ins", "kbd", "label", "mark", "meter", "nobr", "q", "s", "samp", "small", "span", "strike", "strong",
           "sub", "sup", "time", "tt", "u", "var", "wbr"}
+#: Elements that hold the article, whatever their class says.
+WHOLE_PAGE = {"html", "body", "main", "article"}
 #: Elements and words in class, id or role that mark parts other than the article.
 OTHER_PARTS = {"head", "nav", "header", "footer", "aside", "form", "dialog", "menu"}
 OTHER_WORDS = {"ad", "ads", "advert", "adverts", "advertisement", "advertising", "banner", "breadcrumb", "breadcrumbs",
-               "comment", "comments", "complementary", "consent", "contentinfo", "cookie", "cookies", "disqus", "footer",
-               "header", "login", "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice",
+               "comment", "commentlist", "comments", "complementary", "consent", "contentinfo", "cookie", "cookies",
+               "disqus", "footer", "gdpr", "header", "login", "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice",
                "notices", "overlay", "pagination", "popup", "promo", "promotion", "related", "replies", "search",
                "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar",
                "widget"}
@@ -63,8 +65,10 @@ def _element(name: str, attributes: str) -> tuple[str, bool]:
     other, label = name in OTHER_PARTS, ""
     if attributes:
         found = [(m[1].lower(), m[2] or m[3] or m[4] or "") for m in _NAMES.finditer(attributes)]
-        words = re.findall(r"[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", " ".join(v for _, v in found)).lower())
-        other = other or not OTHER_WORDS.isdisjoint(words)
+        if name not in WHOLE_PAGE:
+            words = re.sub(r"(?<=[a-z])(?=[A-Z])", "-", " ".join(v for _, v in found)).lower()
+            words = re.sub(r"\b(?:with|has|no)[-_]\w+", "", words)  # such as "with-sidebar", on what stands beside it
+            other = other or not OTHER_WORDS.isdisjoint(re.findall(r"[a-z]+", words))
         labels = [v.split()[0] for _, v in sorted(found) if v.split()]
         label = "." + re.sub(r"\d+", "", labels[0]) if labels else ""
     return name + label, other

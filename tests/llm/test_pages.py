@@ -62,6 +62,10 @@ LAYOUTS = {
         "<body><div id=top-menu><a href=x>{n}</a></div><div class=sidebar>{n}<div>also {n}</div></div>"
         "<div class='cookie-notice'>We use cookies</div><div class=\"content\"><h2>Head&nbsp;\n {n} &#38; line</h2>{blocks}</div>"
         "<div class='reader-comments'>first! {n} {n} {n}</div>"),
+    "wrapped.org": (
+        "<html><body class='has-sidebar fixed-header'><header>Site {n}</header><div id=page class=layout-with-sidebar>"
+        "<main class=related><section><h1>Head {n} &amp; line</h1>{blocks}</section></main>"
+        "<aside>{n} more</aside><div class='siteFooter footerNav'>{n}</div></div>"),
 }
 
 
