@@ -52,8 +52,9 @@ def test_long_bare_numbers_are_exact(spark):
         3: Decimal("0.000001"), 4: Decimal("1234567890.123457"), 5: Decimal("1.5")}
 
 
-def test_payloads_are_parsed_once(spark):
-    plan = N.readings_from_events(events(spark, GOOD))._jdf.queryExecution().optimizedPlan().toString()
+def test_payloads_are_parsed_once(spark, capsys):
+    N.readings_from_events(events(spark, GOOD)).explain(True)
+    plan = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
     assert plan.count("from_json") == 1
 
 
