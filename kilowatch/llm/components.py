@@ -20,21 +20,21 @@ def components(links: DataFrame) -> DataFrame:
     that Spark can split the links of one node over many tasks.
     """
     edges = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    edges = saved(edges.distinct(), "components")
+    edges = saved(edges.distinct(), "components", narrow=True)
     total = None
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         smallest = saved(both.groupBy("a").agg(F.min("b").alias("root"))
-                         .withColumn("root", F.least("a", "root")), "components")
+                         .withColumn("root", F.least("a", "root")), "components", narrow=True)
         edges = (both.where("b > a").join(smallest, "a")
                  .select(F.col("b").alias("a"), F.col("root").alias("b")).distinct())
-        edges = saved(edges, "components")
-        smallest = saved(edges.groupBy("a").agg(F.min("b").alias("root")), "components")
+        edges = saved(edges, "components", narrow=True)
+        smallest = saved(edges.groupBy("a").agg(F.min("b").alias("root")), "components", narrow=True)
         edges = (edges.join(smallest, "a").where("b <> root")
                  .select(F.col("b").alias("a"), F.col("root").alias("b"))
                  .unionByName(smallest.select("a", F.col("root").alias("b")))
                  .distinct())
-        edges = saved(edges, "components")
+        edges = saved(edges, "components", narrow=True)
         before, total = total, edges.agg(
             F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
         if total == before:

@@ -1,6 +1,6 @@
 """Find benchmark passages in a training corpus with a positional index.
 
-The corpus is indexed once: each shard (about two megabytes of text) keeps,
+The corpus is indexed once: each shard (about a megabyte of text) keeps,
 for every term, the sorted list of the positions where it stands. A benchmark
 item is looked up by windows of consecutive words. In each shard a window
 starts from its rarest term; the lists of the other terms, shifted by their
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from kilowatch.llm.batches import Texts, text_slices, word_hashes
 from kilowatch.llm.saved import saved
 
-SHARD_BYTES = 2 << 20
+SHARD_BYTES = 1 << 20
 BLOCK_BYTES = 4 << 20
 
 _INDEX = "doc_ids array<{id}>, firsts binary, terms binary, list_firsts binary, positions binary"

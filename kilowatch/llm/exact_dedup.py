@@ -48,7 +48,7 @@ def exact_duplicates(docs: DataFrame, salts: int = SALTS,
     alone = F.count("*") == 1
     by_digest = saved(groups.groupBy("digest").agg(
         alone.alias("alone"), F.max("keep_id").alias("keep_id"),
-        F.max("group_size").alias("group_size")), "exact_duplicates")
+        F.max("group_size").alias("group_size")), "exact_duplicates", narrow=True)
     text = F.coalesce("text", F.lit(""))
     rows = docs.select("doc_id", digest(text).alias("digest"), sha256(text).alias("text_sha256"))
     found = rows.join(by_digest.where("alone"), "digest").drop("digest", "alone")

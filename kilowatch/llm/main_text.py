@@ -164,7 +164,7 @@ def learn_templates(pages: DataFrame) -> DataFrame:
              .mapInArrow(tokens, "host string, page bigint, place string, text bigint, count bigint, chars bigint"))
     by_host = saved(found.groupBy("host", "place", "text").agg(
         F.count("*").alias("pages"), F.sum("count").alias("count"), F.sum("chars").alias("chars"),
-        F.sum(F.xxhash64("page", "count").cast("decimal(20,0)")).alias("vector")), "main_text")
+        F.sum(F.xxhash64("page", "count").cast("decimal(20,0)")).alias("vector")), "main_text", narrow=True)
     every = by_host.groupBy("place", "text").agg(*(F.sum(c).alias(c) for c in ("pages", "count", "chars", "vector")))
     counts = by_host.unionByName(every.withColumn("host", F.lit(None).cast("string")))
 
@@ -193,7 +193,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     article, have an empty text. Repeated rows are extracted each; other
     columns are not read.
     """
-    templates = saved(learn_templates(pages), "main_text")
+    templates = saved(learn_templates(pages), "main_text", narrow=True)
     overall = templates.where("host is null").select("container").first()
     overall = [overall[0]] if overall and overall[0] else []
 

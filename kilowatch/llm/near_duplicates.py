@@ -228,7 +228,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8, tre
     id_type = docs.schema["doc_id"].dataType.simpleString()
     sketches = saved(sketch(docs, words, trees, length), "near_duplicates")
     texts = saved(sketches.where("k1 is not null and doc_id is not null").groupBy("k1", "k2")
-                  .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies")), "near_duplicates")
+                  .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies")), "near_duplicates", narrow=True)
 
     firsts = sketches.join(texts.select(F.col("first_id").alias("doc_id"), "copies"), "doc_id")
     members = firsts.select("doc_id", "copies", F.explode("nodes").alias("node")).distinct()

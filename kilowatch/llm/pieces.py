@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 Symbols = tuple[str, ...]
+MAX_PAIRS = 250_000  # neighbours remembered as apart or not
 Rank = Callable[[Symbols, Symbols], float | None]
 
 
@@ -69,7 +70,7 @@ class PieceAutomaton:
         """Do these neighbours stay two pieces? ``left`` is -1 at the start."""
         key = left << 24 | right
         if (known := self._apart.get(key)) is None:
-            if len(self._apart) > 1_000_000:
+            if len(self._apart) > MAX_PAIRS:
                 self._apart.clear()
             pair = [self.symbols[i] for i in (left, right) if i >= 0]
             known = merge([s for p in pair for s in p], self.rank) == pair

@@ -24,7 +24,8 @@ from kilowatch.llm.batches import text_slices
 from kilowatch.llm.pieces import PieceAutomaton
 
 SPACE = "▁"
-MAX_WORDS, MAX_STATES = 300_000, 200_000
+#: What a codec remembers at most; it lives as long as its Python worker.
+MAX_WORDS, MAX_STATES = 200_000, 200_000
 WINDOW = 64  # positions kept before paths are followed back
 _WORDS = re.compile(r" *[^ ]+| +")
 
@@ -60,15 +61,15 @@ class PieceCodec:
             self.decoded[i] = bytes([b])
         self.lengths = {i: len(names[i]) for i in plain}
         self.depths = self.automaton.depths()
+        self.known: dict[str, bytes] = {}  # ids of words met before
         self.clear()
 
     def clear(self) -> None:
-        """Forget the states met so far, and what they were kept for."""
+        """Forget the states met so far."""
         self.states = [self.automaton.start]
         self.numbers = {self.automaton.start: 0}
         self.pieces = [-1]  # the piece that ends at the position
         self.steps: list[dict[str, int]] = [{}]
-        self.known: dict[str, bytes] = {}
 
     def step(self, state: int, symbol: str) -> int:
         """The state after a symbol, or -1 if no piece covers it."""

@@ -93,7 +93,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], labels: DataFrame, level
             .withColumns({"segments": segments, "template": F.lit("")}))
     for level in range(levels):
         rows = rows.withColumn("segment", F.get("segments", F.lit(level)))
-        branches = saved(_branches(rows, min_share, z), "url_filter")
+        branches = saved(_branches(rows, min_share, z), "url_filter", narrow=True)
         step = F.when(F.isnull("segment"), "").otherwise(F.concat(F.lit("/"), F.coalesce("branch", F.lit("*"))))
         rows = (rows.join(branches, ["host", "template", "segment"], "left")
                 .withColumn("template", F.concat("template", step)).drop("branch"))
@@ -105,6 +105,6 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], labels: DataFrame, level
                     / (F.count("bad") + smoothing)).alias("purity")))
     rule, verdict = match_rules(rules, F.col("host"), F.col("path"))
     learned = F.when(F.col("purity") < least_purity, "block").otherwise("allow")
-    return rows.join(saved(purity, "url_filter"), ["host", "template"]).select(
+    return rows.join(saved(purity, "url_filter", narrow=True), ["host", "template"]).select(
         "page_id", "host", "path", rule.alias("rule"), F.coalesce(verdict, learned).alias("verdict"),
         "template", "purity")
