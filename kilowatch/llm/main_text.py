@@ -3,16 +3,15 @@
 Every page is read as tokens: its elements, named by their place in the page,
 and its pieces of text. Tokens that occur equally often on the same pages of a
 host form a class. Classes that cover nearly all pages and have several tokens
-are the host's template; as elements they nest by their places. What differs
-from page to page fills the template's slots. The main text is what fills the
-deepest element that still holds most of the changing text, without the parts
-whose element says that they are something else (menus, notices, comments).
+are the host's template. What differs from page to page fills the template's
+slots. The main text is what fills all of them, without the parts whose element
+says that they are something else (menus, notices, comments).
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 from zlib import crc32
@@ -28,7 +27,6 @@ from kilowatch.llm.url_filter import host_of
 #: texts: more, as a few pages may just show the same article) and on such a
 #: share of the host's pages.
 MIN_TOKENS, MIN_PAGES, MIN_TEXT_PAGES, SUPPORT = 3, 3, 10, 0.8
-MAIN_SHARE = 0.6  # of the changing text, held by the element with the main text
 SLICE_PAGES = 256
 
 #: Comments; elements whose content is never text of the page; tags.
@@ -74,112 +72,87 @@ def _element(name: str, attributes: str) -> tuple[str, bool]:
     return name + label, other
 
 
-def read_page(html: str) -> Iterator[tuple[str, bool, str, int]]:
+def read_page(html: str) -> Iterator[tuple[str, bool, str]]:
     """The tokens of a page in order: place, whether it belongs to another part
-    than the article, text, and how much of the text is not in links. Text is
-    given block by block, with white space as it is; elements have none."""
+    than the article, and text. Text is given block by block, with white space
+    as it is; elements have none."""
     places, others, names, end = [""], [False], [""], 0
     block: list[str] = []
-    in_link, plain = False, 0
     for tag in [*_MARKUP.finditer(html), None]:
         piece = html[end:tag.start() if tag else len(html)]
         if piece:
             block.append(piece)
-            plain += 0 if in_link else len(piece)
         name = (tag[3] or "").lower() if tag else ""
         end = tag.end() if tag else end
-        if name == "a":
-            in_link = not tag[2]
         if tag and (name in INLINE or not (name or tag[1])):  # inline elements and comments
             continue
         if block:
             text = "".join(block)
             if not text.isspace():
-                yield places[-1], others[-1], unescape(text) if "&" in text else text, plain
-            block, plain = [], 0
+                yield places[-1], others[-1], unescape(text) if "&" in text else text
+            block = []
         if name not in CONTAINERS:
             continue
-        in_link = False
         if not tag[2]:
             element, other = _element(name, tag[4])
             names.append(name)
             places.append(f"{places[-1]}/{element}")
             others.append(other or others[-1])
-            yield places[-1], others[-1], "", 0
+            yield places[-1], others[-1], ""
         elif name in names:
             last = len(names) - names[::-1].index(name) - 1
             del places[last:], others[last:], names[last:]
 
 
+_ARTICLE = re.compile(r"/(?:article|main)(?:[./]|$)")
+
+
 def _text_token(text: str) -> int:
     return crc32(" ".join(text.split()).encode()) or 1
 
 
-def page_tokens(html: str) -> dict[tuple[str, int], list[int]]:
-    """How often each token occurs, and how much article text an element holds.
-    Tokens are (place, 0) for elements and (place, checksum) for texts."""
-    tokens: dict[tuple[str, int], list[int]] = defaultdict(lambda: [0, 0])
-    tokens["", 0][0] = 1
-    for place, other, text, plain in read_page(html):
-        tokens[place, _text_token(text) if text else 0][0] += 1
-        while plain and not other:
-            tokens[place, 0][1] += plain
-            if not place:
-                break
-            place = place.rpartition("/")[0]
-    return tokens
-
-
-def fill(html: str, containers: list[str], fixed: set[int]) -> str:
-    """The text in the first of ``containers`` that the page has (else in its
-    article or main element, else anywhere), without fixed texts."""
+def page_tokens(html: str) -> Counter[tuple[str, int]]:
+    """How often each token occurs: (place, 0) for elements and (place,
+    checksum) for texts."""
+    return Counter([("", 0), *((place, _text_token(text) if text else 0) for place, _, text in read_page(html))])
+
+
+def fill(html: str, fixed: set[int] | None) -> str:
+    """The text in all slots of the template with the ``fixed`` texts. Without
+    a template: in the article or main elements if there are any, else all."""
     parts = list(read_page(html))
-    places = {p[0] for p in parts}
-    inside = next((c for c in containers if c in places), None)
-    if inside is None:
-        inside = min((p for p in places if re.fullmatch(r"(article|main)(\..*)?", p.rpartition("/")[2])),
-                     key=lambda p: (p.count("/"), p), default="")
-    found = [text for place, other, text, _ in parts
-             if text and not other and (place + "/").startswith(inside + "/")]
-    changing = [text for text in found if _text_token(text) not in fixed] if fixed else found
+    found = [(place, text) for place, other, text in parts if text and not other]
+    if fixed is None and any(_ARTICLE.search(place) for place, other, _ in parts if not other):
+        found = [(place, text) for place, text in found if _ARTICLE.search(place)]
+    texts = [text for _, text in found]
+    changing = [text for text in texts if _text_token(text) not in fixed] if fixed else texts
     # A page of nothing but repeated texts is a copy, not a template.
-    return " ".join(word for text in changing or found for word in text.split())
+    return " ".join(word for text in changing or texts for word in text.split())
 
 
 def learn_templates(pages: DataFrame) -> DataFrame:
-    """The template of each host, and of all hosts together under a null host:
-    ``container`` (the element with the main text, if one stands out) and
-    ``fixed`` (checksums of texts that belong to the template)."""
+    """The template of each host that has one: ``host`` and ``fixed``, the
+    checksums of texts that belong to it."""
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first in range(0, batch.num_rows, SLICE_PAGES):
                 part = batch.slice(first, SLICE_PAGES)
-                rows = [(host, page, place, text, count, chars)
+                rows = [(host, page, place, text, count)
                         for host, page, html in zip(*(c.to_pylist() for c in part.columns))
-                        for (place, text), (count, chars) in page_tokens(html or "").items()]
+                        for (place, text), count in page_tokens(html or "").items()]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c) for c in zip(*rows)], ["host", "page", "place", "text", "count", "chars"])
+                    [pa.array(c) for c in zip(*rows)], ["host", "page", "place", "text", "count"])
 
     found = (pages.select(host_of("url").alias("host"), F.xxhash64("page_id", "url").alias("page"), "html")
-             .mapInArrow(tokens, "host string, page bigint, place string, text bigint, count bigint, chars bigint"))
-    by_host = saved(found.groupBy("host", "place", "text").agg(
-        F.count("*").alias("pages"), F.sum("count").alias("count"), F.sum("chars").alias("chars"),
+             .mapInArrow(tokens, "host string, page bigint, place string, text bigint, count bigint"))
+    counts = saved(found.groupBy("host", "place", "text").agg(
+        F.count("*").alias("pages"),
         F.sum(F.xxhash64("page", "count").cast("decimal(20,0)")).alias("vector")), "main_text", narrow=True)
-    every = by_host.groupBy("place", "text").agg(*(F.sum(c).alias(c) for c in ("pages", "count", "chars", "vector")))
-    counts = by_host.unionByName(every.withColumn("host", F.lit(None).cast("string")))
-
-    same_host = F.col("host").eqNullSafe(F.col("of_host"))
-    root = counts.where("place = '' and text = 0").select(
-        F.col("host").alias("of_host"), F.col("pages").alias("all_pages"), F.col("chars").alias("all_chars"))
-    common = counts.join(root, same_host).drop("of_host").where(
+    root = counts.where("place = '' and text = 0").select("host", F.col("pages").alias("all_pages"))
+    common = counts.join(root, "host").where(
         (F.col("pages") >= MIN_PAGES) & (F.col("pages") >= SUPPORT * F.col("all_pages")))
-    valid = common.groupBy(F.col("host").alias("of_host"), F.col("vector").alias("of_vector")).agg(
-        F.count("*").alias("tokens")).where(F.col("tokens") >= MIN_TOKENS)
-    template = common.join(valid, same_host & (F.col("vector") == F.col("of_vector")))
-    holds_most = ((F.col("text") == 0) & (F.col("count") == F.col("pages")) & (F.col("place") != "")
-                  & (F.col("chars") >= MAIN_SHARE * F.col("all_chars")) & (F.col("chars") > 0))
-    return template.groupBy("host").agg(
-        F.max_by(F.when(holds_most, F.col("place")), F.when(holds_most, F.length("place"))).alias("container"),
+    valid = common.groupBy("host", "vector").agg(F.count("*").alias("tokens")).where(F.col("tokens") >= MIN_TOKENS)
+    return common.join(valid, ["host", "vector"]).groupBy("host").agg(
         F.collect_list(F.when((F.col("text") != 0) & (F.col("pages") >= MIN_TEXT_PAGES), F.col("text"))).alias("fixed"))
 
 
@@ -188,27 +161,27 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     Returns one row per row of ``pages``: ``page_id``, ``url``, ``text`` (blocks
     joined by one space, character references decoded, white space collapsed)
-    and ``n_chars``. Pages of hosts with fewer than three pages follow the
-    template of all hosts. Null or empty ``html``, and pages without an
-    article, have an empty text. Repeated rows are extracted each; other
-    columns are not read.
+    and ``n_chars``. The article is all text that neither repeats on the host's
+    pages nor stands in a part marked as something else. On hosts without a
+    template, such as those with fewer than three pages, it is what stands in
+    article or main elements, if a page has any. Null or empty ``html``, and
+    pages without an article, have an empty text. Repeated rows are extracted
+    each; other columns are not read.
     """
     templates = saved(learn_templates(pages), "main_text", narrow=True)
-    overall = templates.where("host is null").select("container").first()
-    overall = [overall[0]] if overall and overall[0] else []
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first in range(0, batch.num_rows, SLICE_PAGES):
                 part = batch.slice(first, SLICE_PAGES)
-                texts = [fill(html or "", [container] * bool(container) + overall, set(fixed or ()))
-                         for html, container, fixed in zip(*(c.to_pylist() for c in part.columns[2:]))]
+                texts = [fill(html or "", None if fixed is None else set(fixed))
+                         for html, fixed in zip(*(c.to_pylist() for c in part.columns[2:]))]
                 yield pa.RecordBatch.from_arrays(
                     [*part.columns[:2], pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
     id_type = pages.schema["page_id"].dataType.simpleString()
     rows = pages.select("page_id", "url", "html", host_of("url").alias("host"))
-    return (rows.join(templates.where("host is not null"), "host", "left")
-            .select("page_id", "url", "html", "container", "fixed")
+    return (rows.join(templates, "host", "left")
+            .select("page_id", "url", "html", "fixed")
             .mapInArrow(extract, f"page_id {id_type}, url string, text string")
             .withColumn("n_chars", F.char_length("text").cast("bigint")))

@@ -94,3 +94,12 @@ def test_copies_of_one_article_are_not_taken_for_the_template(spark):
     rows = [(i, f"http://a.org/{i}", html, "x", "x") for i in range(20)]
     got = {r.text for r in extract_main_text(spark.createDataFrame(rows, PAGES)).collect()}
     assert got == {f"{text} Subscribe now!"}
+
+
+def test_all_parts_of_an_article_are_kept(spark):
+    """Also those outside the element that holds most of the text."""
+    rows = [(i, f"http://a.org/{i}", f"<body><nav>menu {i}</nav><article><div class=intro>Intro {i}</div>"
+             f"<p><a href=/>Linked {i}</a><div class=body>{f'long {i} ' * 50}</div></article>", "x", "x")
+            for i in range(12)]
+    got = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, PAGES)).collect()}
+    assert got == {i: f"Intro {i} Linked {i} {f'long {i} ' * 50}".strip() for i in range(12)}
