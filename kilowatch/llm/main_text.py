@@ -11,7 +11,7 @@ says that they are something else (menus, notices, comments).
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from html import unescape
 from zlib import crc32
@@ -29,15 +29,19 @@ from kilowatch.llm.url_filter import host_of
 MIN_TOKENS, MIN_PAGES, MIN_TEXT_PAGES, SUPPORT = 3, 3, 10, 0.8
 SLICE_PAGES = 256
 
-#: Comments; elements whose content is never text of the page; tags.
+#: Comments; elements whose content has no tags and runs to the end of the page
+#: if nothing closes them; tags.
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|title|textarea|noscript|template|iframe|svg|math|select|button|object|audio|video|canvas)"
-    r"(?=[\s/>]).*?(?:</\1\s*>|\Z)"
+    r"|<(script|style|title|textarea)"
+    r"(?=[\s/>])(?![^>]*/>).*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+'|[\"'])*+)(?:>|\Z)"
     r"|<[!?/][^>]*+(?:>|\Z)", re.S | re.I)
 _NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
+#: Elements whose content is not text of the page, if they are closed.
+SKIPPED = {"noscript", "template", "iframe", "svg", "select", "button", "object", "audio", "video", "canvas",
+           "annotation", "annotation-xml"}
 #: Elements that can hold the main text or other parts of a page.
 CONTAINERS = {"html", "head", "body", "main", "article", "section", "div", "nav", "header", "footer", "aside", "form",
               "table", "tr", "td", "th", "ul", "ol", "dl", "figure", "dialog", "details", "menu", "fieldset"}
@@ -72,18 +76,38 @@ def _element(name: str, attributes: str) -> tuple[str, bool]:
     return name + label, other
 
 
+def _tags(html: str) -> Iterator[tuple[re.Match, int]]:
+    """Comments and tags in order, and where the text after each begins: for
+    skipped elements after their closing tag, which is the next one that no
+    element within them needs."""
+    tags = list(_MARKUP.finditer(html))
+    opened: dict[str, list[int]] = defaultdict(list)
+    ends: dict[int, int] = {}
+    for tag in tags:
+        name = (tag[3] or "").lower()
+        if name in SKIPPED and tag[2] and opened[name]:
+            ends[opened[name].pop()] = tag.end()
+        elif name in SKIPPED and not tag[2] and not tag[4].endswith("/"):
+            opened[name].append(tag.start())
+    end = 0
+    for tag in tags:
+        if tag.start() >= end:
+            end = ends.get(tag.start(), tag.end())
+            yield tag, end
+
+
 def read_page(html: str) -> Iterator[tuple[str, bool, str]]:
     """The tokens of a page in order: place, whether it belongs to another part
     than the article, and text. Text is given block by block, with white space
     as it is; elements have none."""
     places, others, names, end = [""], [False], [""], 0
     block: list[str] = []
-    for tag in [*_MARKUP.finditer(html), None]:
+    for tag, after in [*_tags(html), (None, len(html))]:
         piece = html[end:tag.start() if tag else len(html)]
         if piece:
             block.append(piece)
         name = (tag[3] or "").lower() if tag else ""
-        end = tag.end() if tag else end
+        end = after
         if tag and (name in INLINE or not (name or tag[1])):  # inline elements and comments
             continue
         if block:

@@ -2,7 +2,7 @@
 
 import random
 
-from kilowatch.llm.main_text import extract_main_text
+from kilowatch.llm.main_text import extract_main_text, fill
 from kilowatch.llm.queries import CRAWL_RULES
 from kilowatch.llm.url_filter import judge_urls
 
@@ -103,3 +103,14 @@ def test_all_parts_of_an_article_are_kept(spark):
             for i in range(12)]
     got = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, PAGES)).collect()}
     assert got == {i: f"Intro {i} Linked {i} {f'long {i} ' * 50}".strip() for i in range(12)}
+
+
+def test_only_closed_elements_are_skipped():
+    cases = {
+        "<article><p>a<svg class='i'/><p>rest</article>": "a rest",
+        "<p>a<button>b<p>c<svg><style/><svg>x</svg>y</svg>d": "a b c d",
+        "<p>a<select><option>x</select>b<select><p>c<select>y</select>d": "a b c d",
+        "<p>so <math><mi>x</mi><mo>=</mo><mn>1</mn><annotation>x=1</annotation></math> holds": "so x = 1 holds",
+        "<p>a<script src=b />b<script>x<p>y</script>c<style>p{}": "a b c",
+    }
+    assert {html: fill(html, None) for html in cases} == cases
