@@ -1,7 +1,8 @@
 """URL filter: rules first, then path templates learned for each host.
 
 For each host the path segments form a tree. Below a node, a segment that few
-of its pages share is variable and becomes a wildcard; sibling branches whose
+of its pages share is variable and becomes a wildcard, unless its labels set it
+apart; sibling branches whose
 shares of bad pages do not differ significantly are merged. What remains are
 templates such as ``/de|fr/*``. A template is blocked if its smoothed share of
 good pages among the labelled ones is too low.
@@ -9,7 +10,7 @@ good pages among the labelled ones is too low.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
 
@@ -18,6 +19,8 @@ from pyspark.sql import functions as F
 
 from kilowatch.llm.saved import saved
 
+NAMES = 50  # written out in a template for each group of branches
+
 _URL = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 
 
@@ -51,25 +54,44 @@ def match_rules(rules: Sequence[Rule], host: Column, path: Column) -> tuple[Colu
     return name, verdict
 
 
-def _branches(rows: DataFrame, min_share: float, z: float) -> DataFrame:
+def _branches(rows: DataFrame, min_share: float, z: float, low: Callable[[Column, Column], Column]) -> DataFrame:
     """The named branches below each template: ``host``, ``template``,
-    ``segment`` and the ``branch`` it belongs to. A node has at most
-    ``1 / min_share`` of them."""
-    node = Window.partitionBy("host", "template")
-    counts = (rows.where("segment is not null").groupBy("host", "template", "segment")
-              .agg(F.count("*").alias("pages"), F.count("bad").alias("n"), F.sum("bad").alias("n_bad")))
-    totals = counts.groupBy("host", "template").agg(F.sum("pages").alias("total"))
-    named = (counts.join(totals, ["host", "template"])
-             .where((F.col("pages") >= min_share * F.col("total")) & (F.col("pages") > 1))
-             .withColumn("share", (F.coalesce("n_bad", F.lit(0)) + 1) / (F.col("n") + 2)))
-    order = node.orderBy("share", "segment")
+    ``segment`` and the ``branch`` it belongs to.
+
+    A segment is named if it has a share of ``min_share`` of the node's pages,
+    or if its labels differ from those of its siblings by more than chance
+    explains among so many segments (a Chernoff bound). ``low`` tells from the
+    numbers of labels and of bad ones whether a segment alone would be blocked;
+    such segments are never merged with others.
+    """
+    node = ["host", "template"]
+    counts = (rows.groupBy(*node, "segment")
+              .agg(F.count("*").alias("pages"), F.count("bad").alias("n"), F.coalesce(F.sum("bad"), F.lit(0)).alias("n_bad")))
+    totals = counts.groupBy(*node).agg(
+        F.sum("pages").alias("total"), F.count("*").alias("siblings"),
+        F.sum("n").alias("all_n"), F.sum("n_bad").alias("all_bad"))
+    others = (F.col("all_bad") - F.col("n_bad") + 1) / (F.col("all_n") - F.col("n") + 2)
+    n_good = F.col("n") - F.col("n_bad")
+
+    def surprise(count: Column, expected: Column) -> Column:
+        return F.when(count > 0, count * F.log(count / F.col("n") / expected)).otherwise(0.0)
+
+    differs = (surprise(F.col("n_bad"), others) + surprise(n_good, 1 - others)
+               > z * z / 2 + F.log(F.col("siblings").cast("double")))
+    named = (counts.join(totals, node)
+             .where((F.col("pages") > 1) & ((F.col("pages") >= min_share * F.col("total")) | differs))
+             .select(*node, "segment", "n", low(F.col("n"), F.col("n_bad")).cast("int").alias("low"),
+                     ((F.col("n_bad") + 1) / (F.col("n") + 2)).alias("share")))
+    order = Window.partitionBy(*node).orderBy("low", "share", "segment")
     spread = F.col("share") * (1 - F.col("share")) / (F.col("n") + 2)
-    apart = F.col("share") - F.lag("share").over(order) > z * F.sqrt(spread + F.lag(spread).over(order))
-    merged = named.withColumn("apart", F.coalesce(apart.cast("int"), F.lit(0))).withColumn(
-        "group", F.sum("apart").over(order))
-    names = F.array_join(F.array_sort(F.collect_list("segment").over(
-        Window.partitionBy("host", "template", "group"))), "|")
-    return merged.select("host", "template", "segment", names.alias("branch"))
+    apart = ((F.col("low") != F.lag("low").over(order))
+             | (F.col("share") - F.lag("share").over(order) > z * F.sqrt(spread + F.lag(spread).over(order))))
+    merged = saved(named.withColumn("apart", F.coalesce(apart.cast("int"), F.lit(0))).select(
+        *node, "segment", F.sum("apart").over(order).alias("group")), "url_filter", narrow=True)
+    # Groups have no segment in common, so the first names tell them apart.
+    names = F.array_sort(F.collect_list("segment"))
+    name = F.concat(F.array_join(F.slice(names, 1, NAMES), "|"), F.when(F.size(names) > NAMES, "|...").otherwise(""))
+    return merged.join(merged.groupBy(*node, "group").agg(name.alias("branch")), [*node, "group"]).drop("group")
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[Rule], labels: DataFrame, levels: int = 4,
@@ -81,30 +103,39 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], labels: DataFrame, level
     one row per row of ``pages``: ``page_id``, ``host``, ``path``, ``rule``
     (the longest that fits, else null), ``verdict``, ``template`` and
     ``purity``, the share of good pages among the template's labelled ones,
-    drawn towards the share of all labelled pages by ``smoothing`` pages. Path
-    segments from number ``levels`` on count as one. A URL that is null or has
-    no ``://`` has an empty host and path; without any labels nothing but the
-    rules blocks. Repeated rows are judged each; other columns are not read.
+    drawn towards the share of all labelled pages by ``smoothing`` pages.
+    Path segments from number ``levels`` on count as one.
+    A URL that is null or has no ``://`` has an empty host and path; without
+    any labels nothing but the rules blocks. Repeated rows are judged each;
+    other columns are not read.
     """
     marks = labels.where("page_id is not null").groupBy("page_id").agg(F.max("bad").alias("bad"))
-    segments = F.filter(F.split("path", "/", levels + 1), lambda s: s != "")
-    rows = (pages.select("page_id", host_of("url").alias("host"), path_of("url").alias("path"))
-            .join(marks, "page_id", "left")
-            .withColumns({"segments": segments, "template": F.lit("")}))
-    for level in range(levels):
-        rows = rows.withColumn("segment", F.get("segments", F.lit(level)))
-        branches = saved(_branches(rows, min_share, z), "url_filter", narrow=True)
-        step = F.when(F.isnull("segment"), "").otherwise(F.concat(F.lit("/"), F.coalesce("branch", F.lit("*"))))
-        rows = (rows.join(branches, ["host", "template", "segment"], "left")
-                .withColumn("template", F.concat("template", step)).drop("branch"))
-    rows = saved(rows.select("page_id", "host", "path", "template", "bad"), "url_filter")
+    rows = saved(pages.select("page_id", host_of("url").alias("host"), path_of("url").alias("path"))
+                 .join(marks, "page_id", "left")
+                 .withColumns({"rest": F.filter(F.split("path", "/", levels + 1), lambda s: s != ""), "template": F.lit("")}),
+                 "url_filter")
     overall = rows.agg(F.avg(1 - F.col("bad"))).first()[0]
     overall = 1.0 if overall is None else overall
-    purity = (rows.groupBy("host", "template")
-              .agg(((F.coalesce(F.sum(1 - F.col("bad")), F.lit(0)) + smoothing * overall)
-                    / (F.count("bad") + smoothing)).alias("purity")))
+
+    def purity_of(n: Column, n_bad: Column) -> Column:
+        return (n - n_bad + smoothing * overall) / (n + smoothing)
+
+    def low(n: Column, n_bad: Column) -> Column:
+        return purity_of(n, n_bad) < least_purity
+
+    ended, rows = rows.where("size(rest) = 0").drop("rest"), rows.where("size(rest) > 0")
+    while not rows.isEmpty():
+        rows = rows.withColumn("segment", F.get("rest", F.lit(0)))
+        branches = _branches(rows, min_share, z, low)
+        rows = saved(rows.join(saved(branches, "url_filter", narrow=True), ["host", "template", "segment"], "left").select(
+            "page_id", "host", "path", "bad", F.slice("rest", F.lit(2), F.size("rest")).alias("rest"),
+            F.concat("template", F.lit("/"), F.coalesce("branch", F.lit("*"))).alias("template")), "url_filter")
+        ended = ended.unionByName(rows.where("size(rest) = 0").drop("rest"))
+        rows = rows.where("size(rest) > 0")
+    purity = ended.groupBy("host", "template").agg(
+        purity_of(F.count("bad"), F.coalesce(F.sum("bad"), F.lit(0))).alias("purity"))
     rule, verdict = match_rules(rules, F.col("host"), F.col("path"))
     learned = F.when(F.col("purity") < least_purity, "block").otherwise("allow")
-    return rows.join(saved(purity, "url_filter", narrow=True), ["host", "template"]).select(
+    return ended.join(saved(purity, "url_filter", narrow=True), ["host", "template"]).select(
         "page_id", "host", "path", rule.alias("rule"), F.coalesce(verdict, learned).alias("verdict"),
         "template", "purity")

@@ -45,6 +45,14 @@ def test_templates_are_merged_and_rejected_by_purity(spark):
     assert {r.verdict for i, r in got.items() if i < 120 or i >= 180} == {"allow"}
 
 
+def test_a_bad_section_among_many_is_blocked(spark):
+    urls = [f"http://a.org/s{n % 60}/{n}" for n in range(60 * 20)]
+    got = judged(spark, urls, [(i, int(i % 60 == 7)) for i in range(len(urls))])
+    assert {i % 60 for i, r in got.items() if r.verdict == "block"} == {7}
+    assert {r.template for i, r in got.items() if i % 60 == 7} == {"/s7/*"}
+    assert {r.template for i, r in got.items() if i % 60 != 7} == {"/*/*"}
+
+
 def page(rng, body, n=3):
     """An invented page and its article."""
     blocks = [" ".join("w%d" % rng.randrange(9999) for _ in range(30)) for _ in range(n)]
