@@ -94,7 +94,7 @@ def _branches(rows: DataFrame, min_share: float, z: float, low: Callable[[Column
     return merged.join(merged.groupBy(*node, "group").agg(name.alias("branch")), [*node, "group"]).drop("group")
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[Rule], labels: DataFrame, levels: int = 4,
+def judge_urls(pages: DataFrame, rules: Sequence[Rule], labels: DataFrame,
                min_share: float = 0.02, z: float = 1.96, smoothing: float = 10.0,
                least_purity: float = 0.5) -> DataFrame:
     """Allow or block every URL.
@@ -104,7 +104,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], labels: DataFrame, level
     (the longest that fits, else null), ``verdict``, ``template`` and
     ``purity``, the share of good pages among the template's labelled ones,
     drawn towards the share of all labelled pages by ``smoothing`` pages.
-    Path segments from number ``levels`` on count as one.
+    Paths of any depth are followed to their end; empty segments do not count.
     A URL that is null or has no ``://`` has an empty host and path; without
     any labels nothing but the rules blocks. Repeated rows are judged each;
     other columns are not read.
@@ -112,7 +112,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], labels: DataFrame, level
     marks = labels.where("page_id is not null").groupBy("page_id").agg(F.max("bad").alias("bad"))
     rows = saved(pages.select("page_id", host_of("url").alias("host"), path_of("url").alias("path"))
                  .join(marks, "page_id", "left")
-                 .withColumns({"rest": F.filter(F.split("path", "/", levels + 1), lambda s: s != ""), "template": F.lit("")}),
+                 .withColumns({"rest": F.filter(F.split("path", "/"), lambda s: s != ""), "template": F.lit("")}),
                  "url_filter")
     overall = rows.agg(F.avg(1 - F.col("bad"))).first()[0]
     overall = 1.0 if overall is None else overall

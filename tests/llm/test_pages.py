@@ -53,6 +53,13 @@ def test_a_bad_section_among_many_is_blocked(spark):
     assert {r.template for i, r in got.items() if i % 60 != 7} == {"/*/*"}
 
 
+def test_deep_directories_are_told_apart(spark):
+    urls = [f"http://a.org/2024//05/12/x/{('news', 'spam')[n % 2]}/{n}" for n in range(120)]
+    got = judged(spark, urls, [(i, i % 2) for i in range(len(urls))])
+    assert {(i % 2, r.template, r.verdict) for i, r in got.items()} == {
+        (0, "/2024/05/12/x/news/*", "allow"), (1, "/2024/05/12/x/spam/*", "block")}
+
+
 def page(rng, body, n=3):
     """An invented page and its article."""
     blocks = [" ".join("w%d" % rng.randrange(9999) for _ in range(30)) for _ in range(n)]
