@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kilowatch.llm.batches import Texts, text_slices, word_hashes
+from kilowatch.llm.rows import ROW, by_number, numbered, without
 from kilowatch.llm.saved import saved
 
 SHARD_BYTES = 1 << 20
@@ -246,6 +247,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, width: int = 10, r
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, width: int = 10) -> DataFrame:
     """The documents that hold no window of a benchmark item, with all their
-    columns."""
-    hit = find_contamination(docs, benchmark, width).where("n_hit > 0").select("doc_id")
-    return docs.join(hit, "doc_id", "left_anti").select(docs.columns)
+    columns. Ids may be missing, repeated or shared by different texts."""
+    rows = numbered(docs, "word_index")
+    hit = find_contamination(by_number(rows), benchmark, width).where("n_hit > 0")
+    return without(rows, hit.select(F.col("doc_id").alias(ROW)))

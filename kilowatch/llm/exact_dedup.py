@@ -13,6 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kilowatch.llm.rows import ROW, by_number, numbered, one_of_each
 from kilowatch.llm.saved import saved
 
 SALTS = 16
@@ -63,6 +64,9 @@ def exact_duplicates(docs: DataFrame, salts: int = SALTS,
 
 
 def drop_exact_duplicates(docs: DataFrame, salts: int = SALTS) -> DataFrame:
-    """Keep one row of each text, with all its columns."""
-    dropped = exact_duplicates(docs, salts).where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each text, with all its columns: one with the largest
+    ``doc_id``. Ids may be missing, repeated or shared by different texts."""
+    rows = numbered(docs, "exact_duplicates")
+    groups = exact_duplicates(by_number(rows), salts).where("group_size > 1").select(
+        F.col("doc_id").alias(ROW), F.col("keep_id").alias("group"))
+    return one_of_each(rows, groups, F.max(F.struct("doc_id", ROW)), "exact_duplicates")

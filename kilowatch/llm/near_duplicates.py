@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from kilowatch.llm.batches import U64, Texts, mix, text_slices, word_hashes
 from kilowatch.llm.components import components
+from kilowatch.llm.rows import ROW, by_number, numbered, one_of_each
 from kilowatch.llm.saved import saved
 
 BLOCK = 256
@@ -258,6 +259,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8, tre
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
-    """Keep the first document of each class, with all its columns."""
-    dropped = near_duplicates(docs, words, threshold).where("doc_id <> class_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each class, with all its columns: one with the smallest
+    ``doc_id``. Ids may be missing, repeated or shared by different texts."""
+    rows = numbered(docs, "near_duplicates")
+    groups = near_duplicates(by_number(rows), words, threshold).where("n_links > 0").select(
+        F.col("doc_id").alias(ROW), F.col("class_id").alias("group"))
+    return one_of_each(rows, groups, F.min(F.struct(F.isnull("doc_id"), "doc_id", ROW)), "near_duplicates")

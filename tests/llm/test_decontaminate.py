@@ -70,5 +70,7 @@ def test_drop_and_empty_tables(spark, documents):
     docs = documents(["x a b c y", "a b x c", None])
     assert sorted(r.doc_id for r in drop_contaminated(docs, items).collect()) == [1, 2]
     assert drop_contaminated(docs, items).columns == docs.columns
+    unclear = documents([(None, "a b c"), (None, "a"), (1, "x a b c"), (1, "b")])
+    assert sorted(r.text for r in drop_contaminated(unclear, items).collect()) == ["a", "b"]
     assert drop_contaminated(docs, items.limit(0)).count() == 3
     assert find_contamination(docs.limit(0), items).count() == 0

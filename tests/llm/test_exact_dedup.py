@@ -53,3 +53,9 @@ def test_one_row_of_each_text_stays_with_its_columns(documents):
     kept = drop_exact_duplicates(docs)
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.collect()) == sorted({v[0] for v in expected(TEXTS).values()})
+
+
+def test_one_row_stays_whatever_the_ids(documents):
+    docs = documents([(1, "a"), (1, "a"), (None, "a"), (None, "b"), (None, "b"), (2, "c"), (2, "d"), (3, "d")])
+    kept = drop_exact_duplicates(docs).collect()
+    assert sorted((str(r.doc_id), r.text) for r in kept) == [("1", "a"), ("2", "c"), ("3", "d"), ("None", "b")]

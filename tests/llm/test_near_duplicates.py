@@ -51,10 +51,11 @@ def test_against_all_pairs(documents, block):
 
 def test_first_of_each_class_stays(documents):
     text = " ".join(words(random.Random(1), 200, 1000))
-    docs = documents([(7, text), (3, text + " more"), (5, "other"), (None, text), (9, None), (9, None)])
+    docs = documents([(7, text), (3, text + " more"), (3, text + " more"), (5, "other"), (7, "same id"), (None, text),
+                      (9, None), (9, None)])
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert sorted(str(r.doc_id) for r in kept.collect()) == ["3", "5", "9", "9", "None"]
+    assert sorted(str(r.doc_id) for r in kept.collect()) == ["3", "5", "7", "9", "9"]
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
