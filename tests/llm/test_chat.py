@@ -32,7 +32,8 @@ def test_nulls_and_empty_table(spark):
     assert format_chats(spark.createDataFrame([], SCHEMA)).count() == 0
     # A null text is not the same turn as an empty one.
     rows = [(1, 0, "user", None, ""), (2, 0, "user", "", ""), (2, 1, None, "b", ""),
-            (None, None, "user", "c", ""), (None, 1, "user", "d", "")]
-    got = {r.conv_id: r.text for r in format_chats(spark.createDataFrame(rows, SCHEMA)).collect()}
-    assert got == {1: "<|user|>\n<|end|>\n", 2: "<|user|>\n<|end|>\n<|unknown|>\nb<|end|>\n",
-                   None: "<|user|>\nc<|end|>\n<|user|>\nd<|end|>\n"}
+            (None, None, "user", "c", ""), (None, 1, "user", "d", ""), (None, None, "user", "c", "")]
+    got = [tuple(r) for r in format_chats(spark.createDataFrame(rows, SCHEMA)).collect()]
+    assert sorted(got, key=str) == [
+        (1, 1, 1, "<|user|>\n<|end|>\n"), (2, 2, 1, "<|user|>\n<|end|>\n<|unknown|>\nb<|end|>\n"),
+        (None, 1, 1, "<|user|>\nd<|end|>\n"), (None, 1, 2, "<|user|>\nc<|end|>\n")]
