@@ -34,7 +34,8 @@ def build_index(docs: DataFrame) -> DataFrame:
 
     ``doc_ids`` and ``firsts`` (int32) give the documents and where the words
     of each begin; the positions (int32) of ``terms[i]`` (64-bit hash of the
-    word) are ``positions[list_firsts[i]:list_firsts[i + 1]]``.
+    word) are ``positions[list_firsts[i]:list_firsts[i + 1]]``. ``shard`` is a
+    number of the shard's own: save the index before it is searched.
     """
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -51,7 +52,7 @@ def build_index(docs: DataFrame) -> DataFrame:
                     ["doc_ids", "firsts", "terms", "list_firsts", "positions"])
 
     schema = _INDEX.format(id=docs.schema["doc_id"].dataType.simpleString())
-    return docs.select("doc_id", "text").mapInArrow(index, schema)
+    return docs.select("doc_id", "text").mapInArrow(index, schema).withColumn("shard", F.monotonically_increasing_id())
 
 
 class Windows(NamedTuple):
@@ -208,7 +209,6 @@ def search_index(index: DataFrame, items: DataFrame, width: int = 10, reach: int
     id_type = index.schema["doc_ids"].dataType.elementType.simpleString()
     schema = (f"shard bigint, row int, doc_id {id_type}, n_words bigint, "
               "spans array<struct<first:int,end:int>>, item_ids array<string>, near_ids array<string>")
-    index = index.withColumn("shard", F.xxhash64("doc_ids", "firsts", "terms", "positions"))
     parts = []
     for number in range(n_blocks):
         rows = items.where(block == number).select(F.col("item_id").cast("string"), "text").collect()

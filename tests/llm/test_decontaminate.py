@@ -74,3 +74,13 @@ def test_drop_and_empty_tables(spark, documents):
     assert sorted(r.text for r in drop_contaminated(unclear, items).collect()) == ["a", "b"]
     assert drop_contaminated(docs, items.limit(0)).count() == 3
     assert find_contamination(docs.limit(0), items).count() == 0
+
+
+def test_equal_shards_stay_apart(spark, documents, monkeypatch):
+    """However many blocks the items are sent in."""
+    monkeypatch.setattr(decontaminate, "SHARD_BYTES", 10)
+    items = spark.createDataFrame([(i, f"a b c{i}") for i in range(9)], "item_id int, text string")
+    index = decontaminate.saved(decontaminate.build_index(documents([(1, "x a b c1 y"), (1, "x a b c1 y")])), "word_index")
+    for block_bytes in (1 << 20, 40):
+        found = decontaminate.search_index(index, items, width=3, block_bytes=block_bytes).collect()
+        assert [(r.doc_id, r.n_hit, r.item_ids) for r in found] == [(1, 3, ["1"])] * 2
