@@ -1,13 +1,12 @@
-"""Similarity join of documents on word n-grams, with a MinHash LSH forest.
-
-Each document gets one MinHash signature per tree of a forest. Documents that
-share a prefix of a signature stand under one node of that tree's prefix trie.
-The prefix starts at full length and is shortened until pairs at the threshold
-meet in at least one tree with the target recall; what meets is then compared
-exactly, by the whole sets of n-grams. Texts with equal n-grams in equal order
-take part once. Crowded nodes are cut into blocks that are compared pair by
-pair of blocks in separate tasks, and a block gives back counts and a spanning
-forest, never all pairs.
+"""Similarity join of documents on word n-grams, with MinHash bands.
+
+Each document gets one short MinHash signature per band. Documents with equal
+signatures in a band meet at one node. All signatures have the same length, the
+longest with which pairs at the threshold meet in at least one band with the
+target recall; what meets is then compared exactly, by the whole sets of
+n-grams. Texts with equal n-grams in equal order take part once. Crowded nodes
+are cut into blocks that are compared pair by pair of blocks in separate tasks,
+and a block gives back counts and a spanning forest, never all pairs.
 """
 
 from __future__ import annotations
@@ -30,8 +29,8 @@ SHIPPED_BYTES = 8 << 20
 
 
 def prefix_length(threshold: float, trees: int, longest: int, recall: float) -> int:
-    """Shorten the prefix until documents of similarity ``threshold`` meet in
-    one of the trees with probability ``recall``."""
+    """The longest signature with which documents of similarity ``threshold``
+    meet in one of the bands (``trees``) with probability ``recall``."""
     for length in range(longest, 1, -1):
         if 1 - (1 - threshold ** length) ** trees >= recall:
             return length
@@ -56,8 +55,8 @@ def shingles(texts: Texts, words: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _labels(runs: np.ndarray, firsts: np.ndarray, trees: int, length: int) -> np.ndarray:
-    """One label per text and tree: the first ``length`` MinHash values of the
-    tree's signature as a single number. Texts without words have none."""
+    """One label per text and band: its ``length`` MinHash values as a single
+    number. Texts without words have none."""
     full = firsts[:-1][np.diff(firsts) > 0]
     labels = np.zeros((len(full), trees), U64)
     for tree in range(trees):
@@ -72,7 +71,7 @@ def _labels(runs: np.ndarray, firsts: np.ndarray, trees: int, length: int) -> np
 
 def sketch(docs: DataFrame, words: int, trees: int, length: int) -> DataFrame:
     """``doc_id``, two hashes ``k1``, ``k2`` of the whole sequence of n-grams
-    (null without words) and the trie ``nodes`` of the document."""
+    (null without words) and the ``nodes`` of the document, one per band."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch.column(1)):
