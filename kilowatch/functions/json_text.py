@@ -49,8 +49,10 @@ NOTIFICATION_FIELDS = (
     f"{ENTITY_DDL}, statusCode: struct<code: string, reasonPhrase: string>>>"
 )
 
-# Keys of a notification that hold text (beside attribute and metadata values).
-_TEXT_KEY = r'"(?:subscriptionId|originator|id|type|isPattern|name|code|reasonPhrase)"\s*+:\s*+[\[{]'
+# A key that holds text (beside attribute and metadata values), or any key with
+# an escaped character, before an object or a list.
+_TEXT_KEY = (r'"(?:subscriptionId|originator|id|type|isPattern|name|code|reasonPhrase)"\s*+:\s*+[\[{]'
+             r'|\\u00[0-9a-fA-F]{2}[^"\\]*+(?:\\u00[0-9a-fA-F]{2}[^"\\]*+)*+"\s*+:\s*+[\[{]')
 
 
 def parse_object(text: Column, fields: str, options: dict[str, str] = JSON_OPTIONS) -> Column:
@@ -74,28 +76,52 @@ def parsed_object(parsed: Column, text: Column) -> tuple[Column, Column]:
     return F.coalesce(ok, F.lit(False)), first
 
 
-def has_compound_text(text: Column, path: str = "$") -> Column:
+def _any_text(notification: Column, test, exists) -> Column:
+    """Whether ``test(struct, names...)`` holds for text fields at any level of
+    a notification; ``exists(struct, list name, test)`` looks into its lists."""
+    def in_attribute(a: Column) -> Column:
+        return test(a, "name", "type") | exists(a, "metadatas", lambda m: test(m, "name", "type"))
+
+    def in_response(r: Column) -> Column:
+        return (test(r, "contextElement.id", "contextElement.type", "contextElement.isPattern",
+                     "statusCode.code", "statusCode.reasonPhrase")
+                | exists(r, "contextElement.attributes", in_attribute))
+
+    return test(notification, "subscriptionId", "originator") | exists(notification, "contextResponses", in_response)
+
+
+def has_compound_text(text: Column, notification: Column, path: str = "$") -> Column:
     """Whether a text field of the notification at ``path`` holds an object or a
-    list.  Only texts that look like it are examined closely."""
-    def compound(v: Column, *names: str) -> Column:
-        kinds = [F.schema_of_variant(F.try_variant_get(v, f"$.{n}", "variant")) for n in names]
-        found = [F.coalesce(k.startswith("OBJECT") | k.startswith("ARRAY"), F.lit(False)) for k in kinds]
-        return F.array_contains(F.array(*found), True)
+    list, which the JSON reader turns into text.
 
-    def among(v: Column, name: str, test) -> Column:
-        return F.coalesce(F.exists(F.try_variant_get(v, f"$.{name}", "array<variant>"), test), F.lit(False))
+    ``notification`` is the struct read from ``text``.  Most texts have no such
+    key and are not examined.  Of the others, only a notification with a text
+    that looks like an object or a list can hold one; the kinds of its fields
+    decide.  Where they cannot be read, as an object repeats a key, it counts
+    as holding one.
+    """
+    def field(s: Column, path: str) -> Column:
+        for name in path.split("."):
+            s = s[name]
+        return s
 
-    def in_attribute(a: Column) -> Column:
-        return compound(a, "name", "type") | among(a, "metadatas", lambda m: compound(m, "name", "type"))
+    def looks(s: Column, *names: str) -> Column:
+        return F.array_contains(F.array(*[
+            F.coalesce(field(s, n).rlike(r"^[\[{]"), F.lit(False)) for n in names]), True)
 
-    def in_response(r: Column) -> Column:
-        return (compound(r, "contextElement.id", "contextElement.type", "contextElement.isPattern",
-                         "statusCode.code", "statusCode.reasonPhrase")
-                | among(r, "contextElement.attributes", in_attribute))
+    def compound(v: Column, *names: str) -> Column:
+        kinds = [F.schema_of_variant(F.try_variant_get(v, f"$.{n}", "variant")) for n in names]
+        return F.array_contains(F.array(*[
+            F.coalesce(k.startswith("OBJECT") | k.startswith("ARRAY"), F.lit(False)) for k in kinds]), True)
 
+    suspect = _any_text(notification, looks,
+                        lambda s, name, test: F.coalesce(F.exists(field(s, name), test), F.lit(False)))
     whole = F.try_variant_get(F.try_parse_json(text), path, "variant")
-    found = compound(whole, "subscriptionId", "originator") | among(whole, "contextResponses", in_response)
-    return F.when(text.rlike(_TEXT_KEY), F.coalesce(found, F.lit(False))).otherwise(F.lit(False))
+    found = _any_text(whole, compound, lambda v, name, test: F.coalesce(
+        F.exists(F.try_variant_get(v, f"$.{name}", "array<variant>"), test), F.lit(False)))
+    return (F.when(~text.rlike(_TEXT_KEY), F.lit(False))
+            .when(~suspect, F.lit(False))
+            .otherwise(whole.isNull() | found))
 
 
 # Marker characters.  Raw control characters cannot occur in valid JSON text,
@@ -119,11 +145,17 @@ _SCAN = (
 )
 
 
+# A fraction or a power of ten where JSON allows a value, and any string (which
+# is consumed whole).
+_FRACTION = (r'("(?:[^"\\]++|\\.)*+")|([:\[,]\s*+)'
+             r'(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++(?:[eE][+-]?[0-9]++)?|[eE][+-]?[0-9]++))(?=\s*+[,}\]])')
+
+
 def quote_long_numbers(payload: Column) -> Column:
-    """Write bare numbers of 16 or more digits as strings: the JSON reader
-    passes bare numbers through a double, which would round them."""
-    scan = r'("(?:[^"\\]++|\\.)*+")|(-?[0-9][0-9.]{15,}+(?:[eE][+-]?[0-9]++)?)'
-    quoted = F.regexp_replace(F.regexp_replace(payload, scan, '$1\u0001$2\u0002'), "\u0001\u0002", "")
+    """Write bare numbers with a fraction as strings if any is long: the JSON
+    reader passes them through a double, which would round them.  Whole
+    numbers are read exactly, and what is no JSON number stays as it is."""
+    quoted = F.regexp_replace(F.regexp_replace(payload, _FRACTION, "$1$2\u0001$3\u0002"), "\u0001\u0002", "")
     quoted = F.translate(quoted, "\u0001\u0002", '""')
     return F.when(payload.rlike("[0-9][0-9.]{15}") & ~payload.rlike("[\\x00-\\x08]"), quoted).otherwise(payload)
 

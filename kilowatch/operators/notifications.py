@@ -74,9 +74,10 @@ def parse_text(rows: DataFrame, column: str, fields: str, path: str = "$",
     ``path``: adds ``status`` and ``_object`` (null when malformed)."""
     text = F.col(column)
     ok, found = json_text.parsed_object(F.col("_j"), text)
+    notification = found if path == "$" else found[path.removeprefix("$.")]
     return (rows
             .withColumn("_j", json_text.parse_object(text, fields, options))
-            .withColumn("_ok", ok & ~json_text.has_compound_text(text, path))
+            .withColumn("_ok", ok & ~json_text.has_compound_text(text, notification, path))
             .withColumn("status", F.when(F.col("_ok"), F.lit(OK)).otherwise(F.lit(settings.MALFORMED_JSON)))
             .withColumn("_object", F.when(F.col("_ok"), found))
             .drop("_j", "_ok"))

@@ -29,11 +29,19 @@ def notification(value='"1"', **fields):
 
 
 GOOD = [notification(), " \n" + notification() + "\n ", "{}", notification(note={"type": {"a": 1}}),
-        notification(element={"id": '{"type":{'}), notification('{"type": {"id": [1]}}'), notification(_p=[1])]
+        notification(element={"id": '{"type":{'}), notification('{"type": {"id": [1]}}'), notification(_p=[1]),
+        notification("12345678901234567890"), notification(note="0000000000000012"),
+        '{"a":1,"a":2,"subscriptionId":"s","type":{}}', '{"\\u0069d":"{","n\\u006fte":{"id":1}}']
 BAD = [notification() + " trailing", notification() * 2, "{}{}", "{}]", '{}],"x":[{}', "{},{}", "[{}]", "null", "5",
        "", " ", notification(subscriptionId={"a": 1}), notification(element={"type": ["home"]}),
        notification(attribute={"name": {}}), notification(attribute={"metadatas": [{"name": [1]}]}),
-       notification(contextResponses=[{"statusCode": {"code": {"a": 1}}}]), notification(contextResponses={})]
+       notification(contextResponses=[{"statusCode": {"code": {"a": 1}}}]), notification(contextResponses={}),
+       # numbers that JSON does not allow, short and long
+       *[notification(v) for v in ("0012", "0000000000000012", "1.2.3", "1.2.3.4.5.6.7.8.9.0", "1234567890123456.",
+                                   "-", "+1234567890.123456", "01234567890.123456")],
+       "{1234567890123456:1}", "{1234567890.123456:1}", '{"a":1,1234567890.123456}',
+       # text fields in objects that repeat a key, or under an escaped name
+       '{"a":1,"a":2,"subscriptionId":{"a":1}}', notification(element={"id": {}}).replace('"id"', '"i\\u0064"')]
 
 
 @pytest.mark.parametrize("exact", [False, True])
@@ -87,3 +95,12 @@ def test_blank_and_doubled_payload_lines_are_rejects(spark, tmp_path):
     assert [(r.event_id, r.ts.replace(tzinfo=None), r.value) for r in found] == [
         (1, dt.datetime(2024, 1, 1), Decimal("2.5"))]
     assert N.read_classified(spark, f"{tmp_path}/out", "reject").count() == 6
+
+
+def test_long_event_ids_are_read_exactly(spark, tmp_path):
+    ids = [1234567890123456, 1234567890123456789, -(1 << 63), (1 << 63) - 1]
+    rows = spark.createDataFrame([(i, TS, notification("1234567890.1234567")) for i in ids],
+                                 "event_id bigint, ts timestamp, payload string")
+    payload_files.write_payload_lines(rows, f"{tmp_path}/lines")
+    found = payload_files.ingest_payload_files(spark, f"{tmp_path}/lines", f"{tmp_path}/out").collect()
+    assert {r.event_id: r.value for r in found} == dict.fromkeys(ids, Decimal("1234567890.123457"))
