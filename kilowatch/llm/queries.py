@@ -13,6 +13,7 @@ from kilowatch.llm import (
     exact_dedup,
     language,
     main_text,
+    mixing,
     near_duplicates,
     quality,
     sentence_pieces,
@@ -125,3 +126,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = language.train_languages(docs.where(fold("doc_id", 3) != 1))
     return language.identify_languages(docs, model).select(
         "doc_id", (fold("doc_id", 3) == 1).alias("held_out"), "lang_pred", "score")
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each document goes into a mix half as large again as the corpus."""
+    return mixing.mix_sources(_table(spark, folder, "documents"))
