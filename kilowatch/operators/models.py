@@ -11,6 +11,11 @@ of record; the text form is lossy (6 decimals, null parts written ``null``).
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -128,20 +133,50 @@ def to_lines(dense: DataFrame) -> DataFrame:
 def write_text_files(lines: DataFrame, path: str) -> None:
     """Write one text file per series under ``path``, lines in order.
 
-    Folders are named by the series' hash and its parts, as different series
-    can share a key (``a.b`` + ``c`` and ``a`` + ``b.c``, or the fleet and an
-    entity ``aggregated`` of type ``model``).  Rows of a series are brought to
-    one task and sorted there, so the partitioned writer finds them ordered.
+    Each series has one folder, named by its scope, the lengths of its id and type
+    (with a ``-`` if null) and its key: different series can share a key (``a.b`` +
+    ``c`` and ``a`` + ``b.c``, or the fleet and an entity ``aggregated`` of type
+    ``model``).  Rows of a series are brought to one task and sorted there, so the
+    partitioned writer finds them ordered.
+    """
+    def size(part: str) -> Column:
+        return F.when(F.isnull(part), "4-").otherwise(F.length(part).cast("string"))
+
+    series = F.concat_ws(" ", "scope", size("entity_id"), size("entity_type"), keys.entity_key())
+    (lines.select(series.alias("series"), "line_no", "line").repartition("series")
+     .sortWithinPartitions("series", "line_no").drop("line_no").write.partitionBy("series").text(path))
+
+
+def valid_file_name(key: Column) -> Column:
+    """Whether a Linux file can be named exactly by this key."""
+    return ~key.isin("", ".", "..") & ~key.contains("/") & ~key.contains("\0") & (F.octet_length(key) <= 255)
+
+
+def write_flat_files(lines: DataFrame, folder: str) -> None:
+    """Write one text file per ``file_key`` into ``folder``, named exactly by it,
+    with the lines in order of ``line_no``.
+
+    Spark's own writers choose file names themselves, so each task writes its
+    files (of a few lines) directly to the folder's file system.  A file appears
+    under its name when it is complete; a repeated task writes the same again.
     """
-    named = lines.select(
-        F.hex(F.xxhash64("scope", F.isnull("entity_id"), "entity_id", F.isnull("entity_type"), "entity_type"))
-        .alias("series"),
-        "scope", F.coalesce("entity_id", F.lit("null")).alias("entity_id"),
-        F.coalesce("entity_type", F.lit("null")).alias("entity_type"), "line_no", "line")
-    (named.repartition("series")
-     .sortWithinPartitions("series", *keys.SERIES, "line_no")
-     .drop("line_no")
-     .write.partitionBy("series", *keys.SERIES).text(path))
+    place = folder if ":/" in folder else f"file://{folder}"
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, path = fs.FileSystem.from_uri(place)
+        for batch in batches:
+            for key, text in zip(*(column.to_pylist() for column in batch.columns)):
+                part = f"{path}/.{uuid.uuid4().hex}"
+                with store.open_output_stream(part) as file:
+                    file.write(text.encode())
+                store.move(part, f"{path}/{key}")
+            yield batch.select([0])
+
+    store, path = fs.FileSystem.from_uri(place)
+    store.create_dir(path, recursive=True)
+    in_order = F.transform(F.array_sort(F.collect_list(F.struct("line_no", "line"))), lambda x: F.concat(x["line"], F.lit("\n")))
+    files = lines.groupBy("file_key").agg(F.array_join(in_order, "").alias("text"))
+    files.mapInArrow(write, "file_key string").write.format("noop").mode("overwrite").save()
 
 
 def _numbered(raw: DataFrame, *columns) -> DataFrame:
@@ -155,10 +190,12 @@ def _numbered(raw: DataFrame, *columns) -> DataFrame:
 def read_text_files(spark: SparkSession, path: str) -> DataFrame:
     """Read exported model files back as a lines table that names the series of
     each file (a null id or type comes back as the text ``null``)."""
-    raw = spark.read.schema("value string, series string, scope string, entity_id string, entity_type string").text(path)
-    fleet = F.col("scope") == settings.SCOPE_GLOBAL
-    part = [F.when(~fleet, F.coalesce(c, F.lit(""))).alias(c) for c in ("entity_id", "entity_type")]
-    return _numbered(raw, "scope", *part)
+    raw = spark.read.schema("value string, series string").text(path)
+    scope, id_size, key = (F.regexp_extract("series", r"(?s)^(\w+) (\d+)-? \d+-? (.*)$", i) for i in (1, 2, 3))
+    id_size = id_size.cast("int")
+    parts = {"entity_id": F.substring(key, F.lit(1), id_size), "entity_type": F.substring(key, id_size + 2, F.length(key))}
+    entity = scope == settings.SCOPE_ENTITY
+    return _numbered(raw, scope.alias("scope"), *(F.when(entity, part).alias(name) for name, part in parts.items()))
 
 
 def read_flat_files(spark: SparkSession, path: str) -> DataFrame:

@@ -149,3 +149,30 @@ def drift(totals: DataFrame, series: list[str] | None = None) -> DataFrame:
         prev["total"].cast(settings.TOTAL_TYPE).alias("previous"),
         prev["window_start"].alias("previous_at"),
         (F.col("last.total") - prev["total"]).cast("decimal(29,6)").alias("change"))
+
+
+# -- usual ranges ----------------------------------------------------------------
+
+#: Size of a quantile sketch.  It keeps up to this many totals as they are; beyond,
+#: its error in rank is about 0.15% (99% of the time).
+SKETCH_SIZE = 4096
+DAILY_RANGES_DDL = ("day date, scope string, entity_id string, entity_type string, model_key string, slot int, "
+                    "n_totals bigint, sketch binary")
+RANGE = {"low": 0.05, "middle": 0.5, "high": 0.95}
+
+
+def daily_ranges(totals: DataFrame, sketch_size: int = SKETCH_SIZE) -> DataFrame:
+    """A summary of each UTC day's totals per series and slot: their number and a
+    quantile sketch.  Summaries of further days can be added at any time."""
+    return (totals.groupBy(utc_date(F.col("window_start")).alias("day"), *keys.SERIES, "model_key", "slot")
+            .agg(F.count(F.lit(1)).alias("n_totals"),
+                 F.kll_sketch_agg_double(F.col("total").cast("double"), sketch_size).alias("sketch")))
+
+
+def slot_ranges(days: DataFrame, sketch_size: int = SKETCH_SIZE, range: dict[str, float] | None = None) -> DataFrame:
+    """The usual range of each series and slot over the given day summaries: the
+    totals that 5, 50 and 95 percent do not exceed."""
+    merged = (days.groupBy(*keys.SERIES, "model_key", "slot")
+              .agg(F.sum("n_totals").alias("n_totals"), F.kll_merge_agg_double("sketch", sketch_size).alias("sketch")))
+    return merged.select(*keys.SERIES, "model_key", "slot", "n_totals", *(
+        F.kll_sketch_get_quantile_double("sketch", F.lit(q)).alias(name) for name, q in (range or RANGE).items()))

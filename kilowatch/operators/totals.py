@@ -107,7 +107,7 @@ TWO_LEVEL_COLUMNS = ["scope", "entity_id", "entity_type", "model_key", "window_s
 
 def total_two_level(readings: DataFrame, window: str = settings.WINDOW,
                     slot_unit: str = "minute", num_slots: int = settings.NUM_SLOTS,
-                    slot_from: str = "start") -> DataFrame:
+                    slot_from: str = "start", also: dict[str, Column] | None = None) -> DataFrame:
     """Entity and fleet totals per window in one aggregation.
 
     ``GROUPING SETS ((w, entity_id, entity_type), (w))`` reads and shuffles
@@ -115,14 +115,21 @@ def total_two_level(readings: DataFrame, window: str = settings.WINDOW,
     (``scope`` 'global', null entity) from an entity whose parts are null.
     ``slot_from="end"`` takes the slot from the window's end, for profiles of
     programs that read the clock after a window had closed.
-    Columns: TWO_LEVEL_COLUMNS.
+    Columns: TWO_LEVEL_COLUMNS, and the further aggregates of ``also`` by name.
     """
     agg = (with_window(readings, window)
            .groupingSets([["w", "entity_id", "entity_type"], ["w"]], "w", "entity_id", "entity_type")
            .agg(F.sum("value").alias("total"), F.count(F.lit(1)).alias("n_readings"),
-                F.grouping("entity_id").alias("_g")))
+                F.grouping("entity_id").alias("_g"), *(c.alias(n) for n, c in (also or {}).items())))
     scope = F.when(F.col("_g") == 1, F.lit(settings.SCOPE_GLOBAL)).otherwise(F.lit(settings.SCOPE_ENTITY))
     return (_finish(agg, slot_unit, num_slots, slot_from)
             .withColumn("scope", scope)
             .withColumn("model_key", keys.model_key())
-            .select(*TWO_LEVEL_COLUMNS))
+            .select(*TWO_LEVEL_COLUMNS, *(also or {})))
+
+
+def prefer(first: DataFrame, second: DataFrame, series: list[str] | None = None) -> DataFrame:
+    """The totals of both tables; where both have a series' window, that of ``first``."""
+    return (first.withColumn("_first", F.lit(1)).unionByName(second.withColumn("_first", F.lit(0)))
+            .groupBy(*(series or keys.SERIES), "model_key", "slot", "window_start")
+            .agg(F.max_by("total", "_first").alias("total")))

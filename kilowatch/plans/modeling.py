@@ -135,6 +135,44 @@ def model_save(spark: SparkSession, folder: str, out: str | None = None) -> Data
     return M.to_lines(stored)
 
 
+def slot_ranges(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Usual range of each series and slot over all totals of history and events.
+
+    ``out`` keeps one summary per day, series and slot, so a later day is added
+    by writing its own summary beside them.
+    """
+    out = out or session.run_folder(spark, "slot_ranges")
+    history = T.total_two_level(history_readings(spark, folder))
+    P.daily_ranges(T.prefer(event_totals(spark, folder), history)).write.partitionBy("day").parquet(out)
+    return P.slot_ranges(spark.read.schema(P.DAILY_RANGES_DDL).parquet(out))
+
+
+def flat_model_export(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Profiles of all stored readings as flat files named by their key, for
+    programs that know a series by this text and read the clock after a minute
+    has closed.
+
+    Series that share a key share a file. ``out/models`` gets the files,
+    ``out/refused`` the keys that cannot name one.
+    """
+    out = out or session.run_folder(spark, "flat_model_export")
+
+    def by_key(readings: DataFrame) -> DataFrame:
+        totals = T.total_two_level(readings, slot_from="end")
+        named_as_fleet = (F.col("scope") == settings.SCOPE_ENTITY) & (F.col("model_key") == settings.GLOBAL_KEY)
+        return totals.where(~named_as_fleet).groupBy("model_key", "slot", "window_start").agg(F.sum("total").alias("total"))
+
+    key = ["scope", "entity_id", "entity_type"]
+    totals = T.prefer(by_key(event_readings(spark, folder)), by_key(history_readings(spark, folder)), series=["model_key"])
+    dense = P.densify(P.fit(totals.withColumns(dict.fromkeys(key, F.lit(None).cast("string")))))
+    M.to_lines(dense).select("file_key", "line_no", "line").write.parquet(f"{out}/lines")
+    lines = spark.read.parquet(f"{out}/lines")
+    named = M.valid_file_name(F.col("file_key"))
+    lines.where(~named).select("file_key").distinct().write.parquet(f"{out}/refused")
+    M.write_flat_files(lines.where(named), f"{out}/models")
+    return lines.where(named)
+
+
 def model_compare(spark: SparkSession, folder: str) -> DataFrame:
     """Saved profile files against profiles learned from the history."""
     saved = model_load(spark, folder).select(*keys.SERIES, "slot", F.col("baseline").alias("saved"))
@@ -299,3 +337,42 @@ FROM r a LEFT JOIN r b ON b.rn = 2 AND a.scope = b.scope
   AND a.entity_type IS NOT DISTINCT FROM b.entity_type AND a.slot = b.slot
 WHERE a.rn = 1
 """
+
+ALL_TOTALS_SQL = f"""
+SELECT scope, entity_id, entity_type, model_key, slot, window_start, arg_max(total, live) AS total
+FROM (SELECT *, 1 AS live FROM ({totals_plan.TOTAL_TWO_LEVEL_SQL})
+      UNION ALL SELECT *, 0 FROM ({totals_plan.HISTORY_TOTALS_SQL}))
+GROUP BY ALL
+"""
+
+SLOT_RANGES_SQL = f"""
+SELECT scope, entity_id, entity_type, model_key, slot, count(*) AS n_totals,
+       quantile_disc(CAST(total AS DOUBLE), 0.05) AS low, quantile_disc(CAST(total AS DOUBLE), 0.5) AS middle,
+       quantile_disc(CAST(total AS DOUBLE), 0.95) AS high
+FROM ({ALL_TOTALS_SQL}) GROUP BY ALL
+"""
+
+FLAT_MODEL_EXPORT_SQL = f"""
+WITH r AS (
+  SELECT entity_id, entity_type, ts, value, 1 AS live FROM ({totals_plan.EVENT_READINGS_SQL})
+  UNION ALL
+  SELECT entity_id, entity_type, ts, value, 0 FROM ({totals_plan.HISTORY_READINGS_SQL})
+), k AS (
+  SELECT coalesce(entity_id, 'null') || '.' || coalesce(entity_type, 'null') AS file_key, * FROM r WHERE ts IS NOT NULL
+), t AS (
+  SELECT file_key, date_trunc('minute', ts) + INTERVAL 1 MINUTE AS closed, live, sum(value) AS total
+  FROM (SELECT * FROM k WHERE file_key <> 'aggregated.model'
+        UNION ALL SELECT * REPLACE ('aggregated.model' AS file_key) FROM k)
+  GROUP BY ALL
+), p AS (
+  SELECT file_key, minute(closed) % 24 AS slot, CAST(arg_max(total, (closed, live)) AS DECIMAL(28,6)) AS baseline
+  FROM t GROUP BY ALL
+), s AS (
+  SELECT file_key, unnest(range(24)) AS slot FROM (SELECT DISTINCT file_key FROM p)
+  WHERE NOT contains(file_key, '/') AND file_key NOT IN ('', '.', '..') AND octet_length(encode(file_key)) <= 255
+)
+SELECT file_key, CAST(slot + 1 AS INTEGER) AS line_no,
+       slot || '=' || CASE WHEN baseline IS NULL THEN '0' ELSE
+         regexp_replace(regexp_replace(CAST(baseline AS VARCHAR), '(\\.[0-9]*?)0+$', '\\1'), '\\.$', '.0') END AS line
+FROM s LEFT JOIN p USING (file_key, slot)
+"""

@@ -83,8 +83,7 @@ def run_ingest(spark: SparkSession, source, out: str, checkpoint: str,
 
 def read_ingested(spark: SparkSession, out: str, outcome: str = "reading") -> DataFrame:
     """Committed rows of an ingest sink (through its metadata log)."""
-    cols = N.READING_COLUMNS if outcome == "reading" else N.REJECT_COLUMNS
-    return spark.read.parquet(out).where(F.col("outcome") == outcome).select(*cols)
+    return N.read_classified(spark, out, outcome)
 
 
 def run_preview(spark: SparkSession, source, checkpoint: str, n: int = 10,
