@@ -37,7 +37,8 @@ from kilowatch.sources import tables
 AVAILABLE_NOW = {"availableNow": True}
 
 
-def _finish(query: StreamingQuery, trigger: dict) -> StreamingQuery:
+def finish(query: StreamingQuery, trigger: dict) -> StreamingQuery:
+    """Wait for a query whose trigger ends by itself, and raise its error."""
     if trigger.get("availableNow") or trigger.get("once"):
         query.awaitTermination()
         if query.exception() is not None:
@@ -78,7 +79,31 @@ def run_ingest(spark: SparkSession, source, out: str, checkpoint: str,
              .partitionBy("outcome")
              .option("path", out).option("checkpointLocation", checkpoint)
              .trigger(**trigger).start())
-    return _finish(query, trigger)
+    return finish(query, trigger)
+
+
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def run_unique_ingest(spark: SparkSession, source, out: str, checkpoint: str,
+                      trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
+    """:func:`run_ingest` that takes each ``event_id`` once, however late a
+    redelivered copy comes.
+
+    The ids seen so far are the query's state. They are never dropped, so they
+    are kept on disk (RocksDB) and not in the executors' memory.
+    """
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(provider, None)
+    spark.conf.set(provider, ROCKSDB)
+    try:
+        query = (N.classify_events(event_stream(spark, source).dropDuplicates(["event_id"]))
+                 .writeStream.format("parquet").outputMode("append").partitionBy("outcome")
+                 .option("path", out).option("checkpointLocation", checkpoint)
+                 .trigger(**trigger).start())
+    finally:
+        spark.conf.unset(provider) if before is None else spark.conf.set(provider, before)
+    return finish(query, trigger)
 
 
 def read_ingested(spark: SparkSession, out: str, outcome: str = "reading") -> DataFrame:
@@ -95,7 +120,7 @@ def run_preview(spark: SparkSession, source, checkpoint: str, n: int = 10,
              .option("numRows", str(n)).option("truncate", "false")
              .option("checkpointLocation", checkpoint)
              .trigger(**trigger).start())
-    return _finish(query, trigger)
+    return finish(query, trigger)
 
 
 # -- totals -------------------------------------------------------------------
@@ -125,7 +150,7 @@ def run_tumbling_totals(spark: SparkSession, source, out: str, checkpoint: str,
     query = (stream_totals(spark, source).writeStream.format("parquet").outputMode("append")
              .option("path", out).option("checkpointLocation", checkpoint)
              .trigger(**trigger).start())
-    return _finish(query, trigger)
+    return finish(query, trigger)
 
 
 # -- modeler ------------------------------------------------------------------
@@ -151,7 +176,7 @@ def run_modeler(spark: SparkSession, source, store: str, checkpoint: str,
     query = (stream_totals(spark, source, window, watermark, slot_unit).writeStream.outputMode("append")
              .foreachBatch(save).option("checkpointLocation", checkpoint)
              .trigger(**trigger).start())
-    return _finish(query, trigger)
+    return finish(query, trigger)
 
 
 MERGE_EVERY = 20
@@ -286,7 +311,7 @@ def run_detector(spark: SparkSession, source, profiles: DataFrame, out: str,
     query = (alerts.select(*cols).writeStream.format("parquet").outputMode("append")
              .option("path", out).option("checkpointLocation", checkpoint)
              .trigger(**trigger).start())
-    return _finish(query, trigger)
+    return finish(query, trigger)
 
 
 # -- lateness -------------------------------------------------------------------
