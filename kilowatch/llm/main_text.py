@@ -1,11 +1,13 @@
 """Main text of web pages, by the template that pages of a host share.
 
 Every page is read as tokens: its elements, named by their place in the page,
-and its pieces of text. Tokens that occur equally often on the same pages of a
-host form a class. Classes that cover nearly all pages and have several tokens
-are the host's template. What differs from page to page fills the template's
-slots. The main text is what fills all of them, without the parts whose element
-says that they are something else (menus, notices, comments).
+and its pieces of text. Pages of a host with the same elements have one layout.
+Tokens that occur equally often on the same pages form a class; classes that
+cover nearly all pages of a layout, or of the host that it belongs to, and have
+several tokens are its template. What differs from page to page fills the
+template's slots. The main text is what fills them, with the labels that lead to
+it, and without the parts whose element says that they are something else (menus,
+notices, comments).
 """
 
 from __future__ import annotations
@@ -23,10 +25,9 @@ from pyspark.sql import functions as F
 from kilowatch.llm.saved import saved
 from kilowatch.llm.url_filter import host_of
 
-#: A class belongs to the template with so many tokens, on so many pages (for
-#: texts: more, as a few pages may just show the same article) and on such a
-#: share of the host's pages.
-MIN_TOKENS, MIN_PAGES, MIN_TEXT_PAGES, SUPPORT = 3, 3, 10, 0.8
+#: A class belongs to the template with so many tokens, on so many pages and on
+#: such a share of the pages of a layout or host.
+MIN_TOKENS, MIN_PAGES, SUPPORT = 3, 3, 0.8
 SLICE_PAGES = 256
 
 #: Comments; elements whose content has no tags and runs to the end of the page
@@ -59,6 +60,19 @@ OTHER_WORDS = {"ad", "ads", "advert", "adverts", "advertisement", "advertising",
                "notices", "overlay", "pagination", "popup", "promo", "promotion", "related", "replies", "search",
                "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar",
                "widget"}
+#: Last words of names that say nothing of what a part is for.
+SHAPES = {"area", "articles", "bar", "block", "body", "bottom", "box", "button", "buttons", "container", "content", "form",
+          "holder", "icons", "inner", "item", "items", "left", "link", "links", "list", "media", "module", "outer", "panel",
+          "posts", "right", "row", "section", "stories", "text", "top", "wrap", "wrapper"}
+
+
+def _is_other(name: str) -> bool:
+    """Whether a class, id or role such as ``reader-comments`` names a part other
+    than the article. Its last word tells, apart from words for shapes."""
+    words = re.findall(r"[a-z]+", name)
+    while words and words[-1] in SHAPES:
+        words.pop()
+    return bool(words) and words[-1] in OTHER_WORDS
 
 
 def _element(name: str, attributes: str) -> tuple[str, bool]:
@@ -70,7 +84,7 @@ def _element(name: str, attributes: str) -> tuple[str, bool]:
         if name not in WHOLE_PAGE:
             words = re.sub(r"(?<=[a-z])(?=[A-Z])", "-", " ".join(v for _, v in found)).lower()
             words = re.sub(r"\b(?:with|has|no)[-_]\w+", "", words)  # such as "with-sidebar", on what stands beside it
-            other = other or not OTHER_WORDS.isdisjoint(re.findall(r"[a-z]+", words))
+            other = other or any(map(_is_other, words.split()))
         labels = [v.split()[0] for _, v in sorted(found) if v.split()]
         label = "." + re.sub(r"\d+", "", labels[0]) if labels else ""
     return name + label, other
@@ -129,6 +143,7 @@ def read_page(html: str) -> Iterator[tuple[str, bool, str]]:
 
 
 _ARTICLE = re.compile(r"/(?:article|main)(?:[./]|$)")
+_PAGE = re.compile(r"(?:^|/(?:html|body)[^/]*)$")
 
 
 def _text_token(text: str) -> int:
@@ -141,6 +156,21 @@ def page_tokens(html: str) -> Counter[tuple[str, int]]:
     return Counter([("", 0), *((place, _text_token(text) if text else 0) for place, _, text in read_page(html))])
 
 
+def _changing(texts: list[tuple[str, str]], fixed: set[int]) -> list[tuple[str, str]]:
+    """Texts that are not fixed, and fixed ones that lead to such a text within
+    their element, like the headings of a recipe."""
+    kept, leading, own = [], set(), {place for place, text in texts if _text_token(text) not in fixed}
+    for place, text in reversed(texts):
+        if _text_token(text) not in fixed:
+            kept.append((place, text))
+            while place and place not in leading:
+                leading.add(place)
+                place = place.rpartition("/")[0]
+        elif place in leading and (place in own or not _PAGE.search(place)):
+            kept.append((place, text))
+    return kept[::-1]
+
+
 def fill(html: str, fixed: set[int] | None) -> str:
     """The text in all slots of the template with the ``fixed`` texts. Without
     a template: in the article or main elements if there are any, else all."""
@@ -148,36 +178,40 @@ def fill(html: str, fixed: set[int] | None) -> str:
     found = [(place, text) for place, other, text in parts if text and not other]
     if fixed is None and any(_ARTICLE.search(place) for place, other, _ in parts if not other):
         found = [(place, text) for place, text in found if _ARTICLE.search(place)]
-    texts = [text for _, text in found]
-    changing = [text for text in texts if _text_token(text) not in fixed] if fixed else texts
-    # A page of nothing but repeated texts is a copy, not a template.
-    return " ".join(word for text in changing or texts for word in text.split())
+    changing = _changing(found, fixed) if fixed else found
+    # If most of a page is repeated, it is the copy of an article.
+    if 2 * sum(len(text) for _, text in changing) < sum(len(text) for _, text in found):
+        changing = found
+    return " ".join(word for _, text in changing for word in text.split())
 
 
 def learn_templates(pages: DataFrame) -> DataFrame:
-    """The template of each host that has one: ``host`` and ``fixed``, the
-    checksums of texts that belong to it."""
+    """The templates of each host that has any: ``host`` and ``fixed``, the
+    checksums of texts that belong to them."""
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first in range(0, batch.num_rows, SLICE_PAGES):
-                part = batch.slice(first, SLICE_PAGES)
-                rows = [(host, page, place, text, count)
-                        for host, page, html in zip(*(c.to_pylist() for c in part.columns))
-                        for (place, text), count in page_tokens(html or "").items()]
+                part, rows = batch.slice(first, SLICE_PAGES), []
+                for host, page, html in zip(*(c.to_pylist() for c in part.columns)):
+                    found = page_tokens(html or "")
+                    layout = crc32("".join(sorted({place for place, _ in found})).encode())
+                    rows += [(host, layout, page, place, text, count) for (place, text), count in found.items()]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c) for c in zip(*rows)], ["host", "page", "place", "text", "count"])
+                    [pa.array(c) for c in zip(*rows)], ["host", "layout", "page", "place", "text", "count"])
 
     found = (pages.select(host_of("url").alias("host"), F.xxhash64("page_id", "url").alias("page"), "html")
-             .mapInArrow(tokens, "host string, page bigint, place string, text bigint, count bigint"))
-    counts = saved(found.groupBy("host", "place", "text").agg(
-        F.count("*").alias("pages"),
-        F.sum(F.xxhash64("page", "count").cast("decimal(20,0)")).alias("vector")), "main_text", narrow=True)
-    root = counts.where("place = '' and text = 0").select("host", F.col("pages").alias("all_pages"))
-    common = counts.join(root, "host").where(
-        (F.col("pages") >= MIN_PAGES) & (F.col("pages") >= SUPPORT * F.col("all_pages")))
-    valid = common.groupBy("host", "vector").agg(F.count("*").alias("tokens")).where(F.col("tokens") >= MIN_TOKENS)
-    return common.join(valid, ["host", "vector"]).groupBy("host").agg(
-        F.collect_list(F.when((F.col("text") != 0) & (F.col("pages") >= MIN_TEXT_PAGES), F.col("text"))).alias("fixed"))
+             .mapInArrow(tokens, "host string, layout bigint, page bigint, place string, text bigint, count bigint"))
+    layouts = saved(found.groupBy("host", "layout", "place", "text").agg(
+        F.count("*").alias("pages"), F.sum(F.xxhash64("page", "count").cast("decimal(20,0)")).alias("vector")), "main_text")
+    hosts = layouts.groupBy("host", F.lit(-1).cast("bigint").alias("layout"), "place", "text").agg(
+        F.sum("pages").alias("pages"), F.sum("vector").cast("decimal(30,0)").alias("vector"))
+    counts = layouts.unionAll(hosts).where(F.col("pages") >= MIN_PAGES)
+    root = counts.where("place = '' and text = 0").select("host", "layout", F.col("pages").alias("all_pages"))
+    common = counts.join(root, ["host", "layout"]).where(F.col("pages") >= SUPPORT * F.col("all_pages"))
+    valid = (common.groupBy("host", "layout", "vector").agg(F.count("*").alias("tokens"))
+             .where(F.col("tokens") >= MIN_TOKENS))
+    return common.join(valid, ["host", "layout", "vector"]).groupBy("host").agg(
+        F.collect_set(F.when(F.col("text") != 0, F.col("text"))).alias("fixed"))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -185,12 +219,13 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     Returns one row per row of ``pages``: ``page_id``, ``url``, ``text`` (blocks
     joined by one space, character references decoded, white space collapsed)
-    and ``n_chars``. The article is all text that neither repeats on the host's
-    pages nor stands in a part marked as something else. On hosts without a
+    and ``n_chars``. The article is all text that does not stand in a part marked
+    as something else, without texts that repeat on the host's pages and lead to
+    nothing else. On hosts without a
     template, such as those with fewer than three pages, it is what stands in
     article or main elements, if a page has any. Null or empty ``html``, and
     pages without an article, have an empty text. Repeated rows are extracted
-    each; other columns are not read.
+    each, and pages of any length whole; other columns are not read.
     """
     templates = saved(learn_templates(pages), "main_text", narrow=True)
 

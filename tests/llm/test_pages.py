@@ -129,3 +129,34 @@ def test_only_closed_elements_are_skipped():
         "<p>a<script src=b />b<script>x<p>y</script>c<style>p{}": "a b c",
     }
     assert {html: fill(html, None) for html in cases} == cases
+
+
+def texts(spark, pages, host="a.org"):
+    rows = [(i, f"http://{host}/{i}", html, "x", "x") for i, html in enumerate(pages)]
+    return [r.text for r in extract_main_text(spark.createDataFrame(rows, PAGES).repartition(3)).orderBy("page_id").collect()]
+
+
+def test_labels_that_articles_share_are_kept(spark):
+    """Whatever the number of pages, and whether parts have elements of their own."""
+    plain = ("<body><nav>Home</nav><article><h1>Dish {i}</h1><h2>Ingredients</h2><ul><li>flour {i}</ul><h2>Method</h2>"
+             "<p>bake {i}</p><div class='share-prices'>{i} a share</div><p>Join our club</p></article>")
+    parts = ("<body><div class=recipe><h1>Dish {i}</h1><section><h2>Ingredients</h2><ul><li>flour {i}</ul></section>"
+             "<section><h2>Method</h2><p>bake {i}</p></section><div>{i} a share</div></div><p>Join our club</p>")
+    for layout in (plain, parts):
+        for n in (9, 10, 30):
+            assert texts(spark, [layout.format(i=i) for i in range(n)]) == [
+                f"Dish {i} Ingredients flour {i} Method bake {i} {i} a share" for i in range(n)]
+
+
+def test_each_layout_of_a_host_has_a_template(spark):
+    layouts = ["<body><div class=post><h1>Post {i}</h1><p>text {i} and more</p></div><p>Join our club today</p>",
+               "<body><section><p>News {i}</p></section><table><tr><td>score {i} to {i}</table><p>Ask us</p>"]
+    assert texts(spark, [layouts[i % 2].format(i=i) for i in range(20)]) == [
+        f"News {i} score {i} to {i}" if i % 2 else f"Post {i} text {i} and more" for i in range(20)]
+
+
+def test_near_copies_are_kept_whole(spark):
+    """Most of their text repeats, and yet belongs to the article."""
+    shared = " ".join(f"<p>A long paragraph {n} that all of them share." for n in range(5))
+    pages = [f"<body><article><h1>Copy {i}</h1>{shared}</article>" for i in range(6)]
+    assert [t.count("paragraph") for t in texts(spark, pages)] == [5] * 6
