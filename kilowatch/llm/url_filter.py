@@ -104,7 +104,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], labels: DataFrame,
     (the longest that fits, else null), ``verdict``, ``template`` and
     ``purity``, the share of good pages among the template's labelled ones,
     drawn towards the share of all labelled pages by ``smoothing`` pages.
-    Paths of any depth are followed to their end; empty segments do not count.
+    Paths of any depth are followed as long as labels can set their branches
+    apart; ``/**`` stands for all segments after that. Empty segments do not count.
     A URL that is null or has no ``://`` has an empty host and path; without
     any labels nothing but the rules blocks. Repeated rows are judged each;
     other columns are not read.
@@ -123,15 +124,26 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], labels: DataFrame,
     def low(n: Column, n_bad: Column) -> Column:
         return purity_of(n, n_bad) < least_purity
 
-    ended, rows = rows.where("size(rest) = 0").drop("rest"), rows.where("size(rest) > 0")
+    def split(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Rows whose template is complete, and those of nodes where it matters
+        how it goes on: some of their labels alone could tip the verdict."""
+        n, n_bad = F.count("bad"), F.coalesce(F.sum("bad"), F.lit(0))
+        nodes = rows.where("size(rest) > 0").groupBy("host", "template").agg(
+            ((n > 0) & low(n_bad, n_bad) & ~low(n - n_bad, F.lit(0))).alias("open"))
+        rows = rows.join(saved(nodes.where("open"), "url_filter", narrow=True), ["host", "template"], "left")
+        going_on = F.col("open").isNotNull() & (F.size("rest") > 0)
+        end = F.when(F.size("rest") == 0, "").when(F.size("rest") == 1, "/*").otherwise("/**")
+        ended = rows.where(~going_on).withColumn("template", F.concat("template", end))
+        return ended.drop("rest", "open"), rows.where(going_on).drop("open")
+
+    ended, rows = split(rows)
     while not rows.isEmpty():
         rows = rows.withColumn("segment", F.get("rest", F.lit(0)))
         branches = _branches(rows, min_share, z, low)
-        rows = saved(rows.join(saved(branches, "url_filter", narrow=True), ["host", "template", "segment"], "left").select(
+        done, rows = split(saved(rows.join(saved(branches, "url_filter", narrow=True), ["host", "template", "segment"], "left").select(
             "page_id", "host", "path", "bad", F.slice("rest", F.lit(2), F.size("rest")).alias("rest"),
-            F.concat("template", F.lit("/"), F.coalesce("branch", F.lit("*"))).alias("template")), "url_filter")
-        ended = ended.unionByName(rows.where("size(rest) = 0").drop("rest"))
-        rows = rows.where("size(rest) > 0")
+            F.concat("template", F.lit("/"), F.coalesce("branch", F.lit("*"))).alias("template")), "url_filter"))
+        ended = ended.unionByName(done)
     purity = ended.groupBy("host", "template").agg(
         purity_of(F.count("bad"), F.coalesce(F.sum("bad"), F.lit(0))).alias("purity"))
     rule, verdict = match_rules(rules, F.col("host"), F.col("path"))

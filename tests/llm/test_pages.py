@@ -2,6 +2,7 @@
 
 import random
 
+from kilowatch.llm import url_filter
 from kilowatch.llm.main_text import extract_main_text, fill
 from kilowatch.llm.queries import CRAWL_RULES
 from kilowatch.llm.url_filter import judge_urls
@@ -60,6 +61,19 @@ def test_deep_directories_are_told_apart(spark):
         (0, "/2024/05/12/x/news/*", "allow"), (1, "/2024/05/12/x/spam/*", "block")}
 
 
+def test_long_paths_end_where_labels_do(spark, monkeypatch):
+    """A crawler trap adds no rounds."""
+    rounds = []
+    branches = url_filter._branches
+    monkeypatch.setattr(url_filter, "_branches", lambda *a: rounds.append(1) or branches(*a))
+    urls = [f"http://a.org/{('news', 'spam')[n % 2]}/{n}" for n in range(80)]
+    urls += ["http://a.org/" + "/".join(f"{n}x{i}" for i in range(500)) for n in range(5)]
+    got = judged(spark, urls, [(i, i % 2) for i in range(80)] + [(i, 0) for i in range(80, 85)])
+    assert len(rounds) <= 2
+    assert {r.verdict for i, r in got.items() if i >= 80 or i % 2 == 0} == {"allow"}
+    assert {r.verdict for i, r in got.items() if i < 80 and i % 2} == {"block"}
+
+
 def page(rng, body, n=3):
     """An invented page and its article."""
     blocks = [" ".join("w%d" % rng.randrange(9999) for _ in range(30)) for _ in range(n)]
