@@ -138,10 +138,11 @@ def stream_readings(events: DataFrame) -> DataFrame:
 
 
 def stream_totals(spark: SparkSession, source, window: str = settings.WINDOW,
-                  watermark: str = settings.WATERMARK, slot_unit: str = "minute") -> DataFrame:
+                  watermark: str = settings.WATERMARK, slot_unit: str = "minute",
+                  num_slots: int = settings.NUM_SLOTS) -> DataFrame:
     """Entity and fleet totals of the event stream, one row per closed window."""
     readings = stream_readings(event_stream(spark, source, watermark))
-    return T.total_two_level(readings, window, slot_unit=slot_unit)
+    return T.total_two_level(readings, window, slot_unit=slot_unit, num_slots=num_slots)
 
 
 def run_tumbling_totals(spark: SparkSession, source, out: str, checkpoint: str,
@@ -157,8 +158,9 @@ def run_tumbling_totals(spark: SparkSession, source, out: str, checkpoint: str,
 
 def run_modeler(spark: SparkSession, source, store: str, checkpoint: str,
                 window: str = settings.WINDOW, watermark: str = settings.WATERMARK,
-                slot_unit: str = "minute", trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
-    """Learn profiles continuously and keep them readable.
+                slot_unit: str = "minute", num_slots: int = settings.NUM_SLOTS,
+                trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
+    """Learn profiles of ``num_slots`` slots continuously and keep them readable.
 
     Each micro-batch with closed windows writes the slots that it changed and
     a record that names them; one without writes nothing.  After every
@@ -168,12 +170,12 @@ def run_modeler(spark: SparkSession, source, store: str, checkpoint: str,
     goes on from the latest record.
     """
     profile = ProfileStore(spark, store, {"window": window, "slot_unit": slot_unit,
-                                          "num_slots": str(settings.NUM_SLOTS), "time_zone": "UTC"})
+                                          "num_slots": str(num_slots), "time_zone": "UTC"})
 
     def save(batch: DataFrame, batch_id: int) -> None:
         profile.add(batch, batch_id)
 
-    query = (stream_totals(spark, source, window, watermark, slot_unit).writeStream.outputMode("append")
+    query = (stream_totals(spark, source, window, watermark, slot_unit, num_slots).writeStream.outputMode("append")
              .foreachBatch(save).option("checkpointLocation", checkpoint)
              .trigger(**trigger).start())
     return finish(query, trigger)
