@@ -200,7 +200,8 @@ def search_index(index: DataFrame, items: DataFrame, width: int = 10, reach: int
     window whose words all stand within ``reach`` words of its rarest one).
 
     The items are sent to the shards in blocks of at most ``block_bytes`` of
-    text (one longer item is a block), so their number is not limited.
+    text (one longer item is a block), one after the other, so their number is not
+    limited.
     """
     size = F.coalesce(F.octet_length("text"), F.lit(0)) + 8
     total = items.agg(F.sum(size)).first()[0] or 0
@@ -214,7 +215,11 @@ def search_index(index: DataFrame, items: DataFrame, width: int = 10, reach: int
         rows = items.where(block == number).select(F.col("item_id").cast("string"), "text").collect()
         windows = item_windows([r[1] for r in rows], width)
         names = np.array([r[0] or "" for r in rows] or [""], object)
-        parts.append(index.mapInArrow(_searcher(windows, names, reach), schema))
+        part = index.mapInArrow(_searcher(windows, names, reach), schema)
+        if number:  # the first block has a row for every document
+            part = part.where((F.size("item_ids") > 0) | (F.size("near_ids") > 0))
+        # Only one block of items at a time is held by the driver.
+        parts.append(saved(part, "benchmark_matches") if n_blocks > 1 else part)
     found = parts[0]
     for part in parts[1:]:
         found = found.union(part)
