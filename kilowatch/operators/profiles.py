@@ -89,9 +89,10 @@ def replay_daily(start: DataFrame, totals: DataFrame, first_day: dt.date, last_d
 
     The state of day D is ``start`` updated with every total whose window
     starts on a day from ``first_day`` to D.  Totals are first reduced to the
-    latest per series, slot and day (a partial aggregation), then each series
-    and slot carries at most one candidate per day, so the day-by-day carry is
-    a bounded array scan.  Columns: as_of, series, slot, baseline, updated_at.
+    latest per series, slot and day (a partial aggregation).  One pass over
+    these in order gives the state from each day on, which is repeated until
+    the day of the next change.  Columns: as_of, series, slot, baseline,
+    updated_at.
     """
     series = series or keys.SERIES
     day = utc_date(F.col("window_start"))
@@ -102,24 +103,14 @@ def replay_daily(start: DataFrame, totals: DataFrame, first_day: dt.date, last_d
              .select(*series, "slot", "day", "baseline", "updated_at", F.lit(1).alias("_new")))
     seed = start.select(*series, "slot", F.lit(first_day).cast("date").alias("day"),
                         "baseline", "updated_at", F.lit(0).alias("_new"))
-    cands = (daily.unionByName(seed)
-             .groupBy(*series, "slot")
-             .agg(F.collect_list(F.struct("day", "updated_at", "_new", "baseline")).alias("c"),
-                  F.min("day").alias("first")))
-    days = cands.select(*series, "slot", "c",
-                        F.explode(F.sequence(F.col("first"), F.lit(last_day))).alias("as_of"))
-
-    def best(acc, x):
-        newer = (x["updated_at"] > acc["updated_at"]) | (
-            (x["updated_at"] == acc["updated_at"]) & (x["_new"] > acc["_new"]))
-        return F.when(acc.isNull() | newer, x).otherwise(acc)
-
-    seen = F.filter("c", lambda x: x["day"] <= F.col("as_of"))
-    first = F.try_element_at(seen, F.lit(1))
-    state = F.aggregate(seen, first, best)
-    return (days.select("as_of", *series, "slot", state.alias("s"))
-            .select("as_of", *series, "slot", F.col("s.baseline").alias("baseline"),
-                    F.col("s.updated_at").alias("updated_at")))
+    in_order = Window.partitionBy(*series, "slot").orderBy("day", "_new")
+    latest = F.max_by(F.struct("baseline", "updated_at"), F.struct("updated_at", "_new"))
+    next_day = F.lead("day").over(in_order)
+    states = daily.unionByName(seed).select(
+        *series, "slot", "day", latest.over(in_order.rowsBetween(Window.unboundedPreceding, 0)).alias("state"),
+        F.coalesce(F.date_sub(next_day, 1), F.lit(last_day)).alias("until"))
+    return (states.where("day <= until")
+            .select(F.explode(F.sequence("day", "until")).alias("as_of"), *series, "slot", "state.*"))
 
 
 def drift(totals: DataFrame, series: list[str] | None = None) -> DataFrame:

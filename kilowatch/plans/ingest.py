@@ -156,12 +156,17 @@ def stage_preview(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
 
 
 def stage_trace(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
-    """The first ``n`` rows of each processing stage for every one-minute batch.
+    """The first ``n`` rows of each processing stage for every one-minute batch."""
+    return trace_stages(_events(spark, folder), n)
+
+
+def trace_stages(events: DataFrame, n: int = 10) -> DataFrame:
+    """The first ``n`` rows of each processing stage for every minute of the events.
 
     Each stage keeps its top rows per batch within each task before the
     shuffle, so a long table sends no more than a trace of itself.
     """
-    readings = N.readings_from_events(_events(spark, folder))
+    readings = N.readings_from_events(events)
     minute = F.window("ts", settings.WINDOW)["start"].alias("window_start")
 
     def first_rows(stage: str, rows: DataFrame, order: list[str]) -> DataFrame:
@@ -170,7 +175,7 @@ def stage_trace(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
                 .select("window_start", F.lit(stage).alias("stage"), (F.col("place") - 1).alias("pos"),
                         "item", F.col("value").cast(settings.TOTAL_TYPE).alias("value")))
 
-    payloads = (N.decode_envelope(_events(spark, folder)).where("ts is not null")
+    payloads = (N.decode_envelope(events).where("ts is not null")
                 .select(minute, "event_id", F.col("payload").alias("item"), F.lit(None).alias("value")))
     in_order = ["event_id", "entity_pos", "attr_pos"]
     timed = readings.where("ts is not null")

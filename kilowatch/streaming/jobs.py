@@ -19,6 +19,8 @@ the returned query.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -85,24 +87,31 @@ def run_ingest(spark: SparkSession, source, out: str, checkpoint: str,
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Queries started within keep their state on disk (RocksDB) and not in the
+    executors' memory."""
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(provider, None)
+    spark.conf.set(provider, ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.unset(provider) if before is None else spark.conf.set(provider, before)
+
+
 def run_unique_ingest(spark: SparkSession, source, out: str, checkpoint: str,
                       trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
     """:func:`run_ingest` that takes each ``event_id`` once, however late a
     redelivered copy comes.
 
-    The ids seen so far are the query's state. They are never dropped, so they
-    are kept on disk (RocksDB) and not in the executors' memory.
+    The ids seen so far are the query's state, on disk. They are never dropped.
     """
-    provider = "spark.sql.streaming.stateStore.providerClass"
-    before = spark.conf.get(provider, None)
-    spark.conf.set(provider, ROCKSDB)
-    try:
+    with state_on_disk(spark):
         query = (N.classify_events(event_stream(spark, source).dropDuplicates(["event_id"]))
                  .writeStream.format("parquet").outputMode("append").partitionBy("outcome")
                  .option("path", out).option("checkpointLocation", checkpoint)
                  .trigger(**trigger).start())
-    finally:
-        spark.conf.unset(provider) if before is None else spark.conf.set(provider, before)
     return finish(query, trigger)
 
 

@@ -14,7 +14,7 @@ import pytest
 
 from kilowatch.operators import detect as D
 from kilowatch.operators import totals as T
-from kilowatch.plans import detection
+from kilowatch.plans import alerts, detection
 from kilowatch.sources import tables
 from tests import brute
 
@@ -175,3 +175,14 @@ def test_slots_from_the_end_of_a_window(spark):
 def test_overflowing_sums_of_doubles_do_not_alert(spark):
     nan = spark.sql("select double('NaN') as total, 1.0d as baseline union all select 9.0d, 1.0d")
     assert [r.total for r in D.anomalies(nan).collect()] == [9.0]
+
+
+def test_ranks_across_ranges(spark):
+    """Ranks within ranges add up to those of the whole group, with ties."""
+    rows = [(None if i % 3 else "x", i % 2, Decimal((i * 37) % 50 - 9)) for i in range(400)]
+    table = spark.createDataFrame(rows, "a string, b int, size decimal(28,6)")
+    got = alerts.rank_largest(table, ["a", "b"], "size", "place", ranges=7)
+    want = [(a, b, size, 1 + sum(r[:2] == (a, b) and r[2] > size for r in rows)) for a, b, size in rows]
+    assert sorted(map(repr, map(tuple, got.collect()))) == sorted(
+        repr((a, b, size.quantize(Decimal("0.000001")), place)) for a, b, size, place in want)
+    assert alerts.rank_largest(table.limit(0), ["a", "b"], "size", "place").count() == 0

@@ -8,8 +8,9 @@ from decimal import Decimal
 import pytest
 
 from kilowatch.operators import notifications as N
+from kilowatch.plans import ingest
 from kilowatch.sources import tables
-from kilowatch.streaming import jobs, notices
+from kilowatch.streaming import jobs, notices, trace
 
 START = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -59,3 +60,18 @@ def test_copies_count_once_after_a_restart(spark, landing, tmp_path):
         jobs.run_unique_ingest(spark, landing(*rows), f"{tmp_path}/out", f"{tmp_path}/c")
     assert sorted(r.event_id for r in N.read_classified(spark, f"{tmp_path}/out").collect()) == [1, 2, 4]
     assert [r.event_id for r in N.read_classified(spark, f"{tmp_path}/out", "reject").collect()] == [3]
+
+
+def test_stages_are_traced_once_a_minute_is_complete(spark, landing, tmp_path):
+    """The copy of event 1 counts; minute 9 is still open at the end."""
+    def seen():
+        return trace.read_stage_trace(spark, f"{tmp_path}/trace")
+
+    first = [(1, 0, "a", 1), (1, 0, "a", 1), *((i, 0, "b", i) for i in range(2, 15))]
+    for rows, done in ((first, []), ([(20, 1, "a", 3), (21, 3, "a", 3)], [0, 1]), ([(22, 9, "a", 3)], [0, 1, 3])):
+        folder = landing(*rows)
+        trace.run_stage_trace(spark, folder, f"{tmp_path}/trace", f"{tmp_path}/c", console=True)
+        assert sorted(set(minutes(*(r.window_start for r in seen().collect())))) == done
+    events = spark.read.schema(tables.NOTIFY_EVENTS_SCHEMA).parquet(folder).where("event_id < 22")
+    want = ingest.trace_stages(events)
+    assert sorted(map(str, seen().collect())) == sorted(map(str, want.select(*seen().columns).collect()))

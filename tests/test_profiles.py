@@ -107,6 +107,23 @@ def test_replay_last_day_equals_update(spark, training):
     assert last == upd
 
 
+def test_replay_gives_the_state_of_every_day(spark):
+    """Changes on days 2 and 4; a start that is newer than the first stays."""
+    def totals(*rows):
+        return spark.createDataFrame(
+            [("entity", home, None, "m", 0, Decimal(v), dt.datetime(2024, 1, d, tzinfo=dt.timezone.utc)) for home, d, v in rows],
+            "scope string, entity_id string, entity_type string, model_key string, slot int, total decimal(28,6), "
+            "window_start timestamp")
+
+    replay = P.replay_daily(P.fit(totals(("a", 1, 1), ("b", 3, 7))), totals(("a", 2, 2), ("a", 4, 4), ("b", 2, 2), ("b", 4, 4), ("c", 4, 5)),
+                            dt.date(2024, 1, 1), dt.date(2024, 1, 5))
+    states = {}
+    for r in replay.orderBy("as_of").collect():
+        states.setdefault(r.entity_id, []).append((r.as_of.day, int(r.baseline)))
+    assert states == {"a": [(1, 1), (2, 2), (3, 2), (4, 4), (5, 4)], "b": [(1, 7), (2, 7), (3, 7), (4, 4), (5, 4)],
+                      "c": [(4, 5), (5, 5)]}
+
+
 @pytest.mark.parametrize("total,baseline,alert", [
     ("40", "10", True), ("30.01", "10", True), ("30", "10", False), ("2.1", "0.7", False),
     ("1", "10", False), ("1000", "0", False), ("-40", "-10", True), ("-20", "-10", False),
