@@ -12,8 +12,14 @@ ROW = "_row_number"
 
 def numbered(docs: DataFrame, name: str) -> DataFrame:
     """A saved copy of the documents in which each row has a number of its own,
-    ``ROW``."""
-    return saved(docs.withColumn(ROW, F.monotonically_increasing_id()), name)
+    ``ROW``. Columns of the documents whose names begin like it get one more
+    ``_`` at the end until :func:`without` gives the documents back."""
+    renamed = docs.toDF(*(f"{c}_" if _begins_like_row(c) else c for c in docs.columns))
+    return saved(renamed.withColumn(ROW, F.monotonically_increasing_id()), name)
+
+
+def _begins_like_row(column: str) -> bool:
+    return column.lower().startswith(ROW)
 
 
 def by_number(rows: DataFrame) -> DataFrame:
@@ -23,7 +29,8 @@ def by_number(rows: DataFrame) -> DataFrame:
 
 def without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
     """The documents of all numbered rows but the dropped ones."""
-    return rows.join(dropped.select(ROW), ROW, "left_anti").drop(ROW)
+    left = rows.join(dropped.select(ROW), ROW, "left_anti").drop(ROW)
+    return left.toDF(*(c[:-1] if _begins_like_row(c) else c for c in left.columns))
 
 
 def one_of_each(rows: DataFrame, groups: DataFrame, chosen: Column, name: str) -> DataFrame:
