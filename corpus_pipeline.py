@@ -4,6 +4,12 @@ Each stage takes the session, the documents kept so far and the folder of
 tables, and returns the documents that it keeps; the last one returns their
 token ids. ``run`` writes what each stage returns to the shared folder and
 reads it back, so a lost executor never repeats an earlier stage.
+
+All stages read whole texts, however long, and decide on single rows: ids may
+be missing, repeated or shared by different texts. Null and empty texts count
+as equal, so one row of them is left, and no stage drops them for what they
+hold unless the classifier scores the empty text as bad. An empty table gives
+an empty one. Other columns are kept as they are.
 """
 
 from __future__ import annotations
