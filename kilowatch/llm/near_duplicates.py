@@ -1,17 +1,20 @@
-"""Similarity join of documents on word n-grams, with MinHash bands.
-
-Each document gets one short MinHash signature per band. Documents with equal
-signatures in a band meet at one node. All signatures have the same length, the
-longest with which pairs at the threshold meet in at least one band with the
-target recall; what meets is then compared exactly, by the whole sets of
-n-grams. Texts with equal n-grams in equal order take part once. Crowded nodes
-are cut into blocks that are compared pair by pair of blocks in separate tasks,
-and a block gives back counts and a spanning forest, never all pairs.
+"""Similarity join of documents on word n-grams, with a forest of MinHash tries.
+
+Each document has one path of MinHash values per tree, and documents whose
+paths begin alike meet at a node. Matched prefixes are shortened to the longest
+length at which the trees find pairs at the threshold with the target recall.
+Where that brings a crowd of loosely similar documents together (pages of one
+template), they are matched by whole paths instead, in as many more trees as
+the same recall then takes. What meets is compared exactly, by the whole sets
+of n-grams. Texts with equal n-grams in equal order take part once. Crowded
+nodes are cut into blocks that are compared pair by pair of blocks in separate
+tasks, and a block gives back counts and a spanning forest, never all pairs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import ceil, log
 from zlib import crc32
 
 import numpy as np
@@ -29,14 +32,21 @@ SHIPPED_BYTES = 8 << 20
 
 
 def prefix_length(threshold: float, trees: int, longest: int, recall: float) -> int:
-    """The longest signature with which documents of similarity ``threshold``
-    meet in one of the bands (``trees``) with probability ``recall``."""
+    """The longest prefix at which documents of similarity ``threshold`` meet
+    in one of the trees with probability ``recall``."""
     for length in range(longest, 1, -1):
         if 1 - (1 - threshold ** length) ** trees >= recall:
             return length
     return 1
 
 
+def trees_for_whole_paths(threshold: float, trees: int, length: int, longest: int, recall: float) -> int:
+    """How many trees find pairs by whole paths, so that what they and the
+    short prefixes miss together stays within the target recall."""
+    missed = (1 - threshold ** length) ** trees
+    return ceil(log(max(1 - recall - missed, (1 - recall) / 10)) / log(1 - threshold ** longest))
+
+
 def shingles(texts: Texts, words: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all runs of ``words`` words, text by text, and where each text
     begins. A shorter text with words is one run."""
@@ -54,24 +64,28 @@ def shingles(texts: Texts, words: int) -> tuple[np.ndarray, np.ndarray]:
     return runs, firsts
 
 
-def _labels(runs: np.ndarray, firsts: np.ndarray, trees: int, length: int) -> np.ndarray:
-    """One label per text and band: its ``length`` MinHash values as a single
-    number. Texts without words have none."""
+def _labels(runs: np.ndarray, firsts: np.ndarray, trees: int, length: int, longest: int) -> tuple[np.ndarray, np.ndarray]:
+    """Two labels per text and tree: that of the node that the first ``length``
+    MinHash values lead to, and that of the leaf at the end of the path. Texts
+    without words have none."""
     full = firsts[:-1][np.diff(firsts) > 0]
-    labels = np.zeros((len(full), trees), U64)
+    nodes, leaves = np.zeros((2, len(full), trees), U64)
     for tree in range(trees):
-        for k in range(length):
+        for k in range(longest):
             seed = mix(np.array([tree * 1000 + k + 1], U64))[0]
             hashed = (runs ^ seed) * U64(0x9E3779B97F4A7C15)
             hashed ^= hashed >> U64(29)
             least = np.minimum.reduceat(hashed * U64(0xBF58476D1CE4E5B9), full) if len(full) else full
-            labels[:, tree] = mix(labels[:, tree] * U64(31) + least.astype(U64))
-    return labels
+            leaves[:, tree] = mix(leaves[:, tree] * U64(31) + least.astype(U64))
+            if k == length - 1:
+                nodes[:, tree] = leaves[:, tree]
+    return nodes, leaves
 
 
-def sketch(docs: DataFrame, words: int, trees: int, length: int) -> DataFrame:
+def sketch(docs: DataFrame, words: int, trees: int, length: int, longest: int) -> DataFrame:
     """``doc_id``, two hashes ``k1``, ``k2`` of the whole sequence of n-grams
-    (null without words) and the ``nodes`` of the document, one per band."""
+    (null without words), and the ``nodes`` and ``leaves`` of the document, one
+    per tree."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch.column(1)):
@@ -85,16 +99,16 @@ def sketch(docs: DataFrame, words: int, trees: int, length: int) -> DataFrame:
                     if len(full):
                         values[filled] = np.add.reduceat(mix(runs + (place + U64(1)) * seed), full).view(np.int64)
                     keys.append(pa.array(values, mask=~filled))
-                labels = _labels(runs, firsts, trees, length).view(np.int64)
-                offsets = np.concatenate(([0], np.cumsum(filled * trees))).astype(np.int32)
+                offsets = pa.array(np.concatenate(([0], np.cumsum(filled * trees))).astype(np.int32))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(part.first, n), *keys,
-                     pa.ListArray.from_arrays(pa.array(offsets), pa.array(labels.ravel()))],
-                    ["doc_id", "k1", "k2", "nodes"])
+                     *(pa.ListArray.from_arrays(offsets, pa.array(labels.view(np.int64).ravel()))
+                       for labels in _labels(runs, firsts, trees, length, longest))],
+                    ["doc_id", "k1", "k2", "nodes", "leaves"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
-        rows, f"doc_id {id_type}, k1 bigint, k2 bigint, nodes array<bigint>")
+        rows, f"doc_id {id_type}, k1 bigint, k2 bigint, nodes array<bigint>, leaves array<bigint>")
 
 
 def _shipped(words: int, block: int):
@@ -212,6 +226,35 @@ def _links_batch(rows: list[tuple], id_type: pa.DataType) -> pa.RecordBatch:
         ["doc_id", "links", "root"])
 
 
+def _meetings(docs: DataFrame, texts: DataFrame, sketches: DataFrame, words: int, shape: tuple[int, int, int],
+              more_trees: int, block: int) -> DataFrame:
+    """``doc_id``, ``copies`` and each ``node`` at which the first document of
+    a text is compared with others, with the node's ``size``."""
+    trees, length, longest = shape
+    firsts = texts.select(F.col("first_id").alias("doc_id"), "copies")
+    paths = (sketches.join(firsts, "doc_id")
+             .select("doc_id", "copies", F.explode(F.arrays_zip("nodes", "leaves")).alias("at"))
+             .select("doc_id", "copies", F.col("at.nodes").alias("node"), F.col("at.leaves").alias("leaf")).distinct())
+    members = paths.drop("leaf")
+
+    size, alike = F.sum("size"), F.sum(F.col("size").cast("double") * F.col("size"))
+    looser = (size > block) & (alike * more_trees < size.cast("double") * size * trees)
+    loose = saved(paths.groupBy("node", "leaf").agg(F.count("*").alias("size"))
+                  .groupBy("node").agg(looser.alias("loose")).where("loose").select("node"), "near_duplicates", narrow=True)
+    if not loose.isEmpty():
+        crowd = saved(members.join(loose, "node").select("doc_id", "copies").distinct(), "near_duplicates", narrow=True)
+        whole = sketch(docs.join(crowd, "doc_id", "left_semi"), words, more_trees, longest, longest)
+        whole = saved(whole.select("doc_id", F.explode("leaves").alias("node")).distinct(), "near_duplicates")
+        members = members.join(loose, "node", "left_anti").unionByName(whole.join(crowd, "doc_id"))
+
+    nodes = (members.groupBy("node")
+             .agg(F.count("*").alias("size"), F.sum(F.xxhash64("doc_id").cast("decimal(20,0)")).alias("who"))
+             .where("size > 1")
+             # nodes with the same documents need one comparison
+             .groupBy("size", "who").agg(F.min("node").alias("node")).select("node", "size"))
+    return members.join(nodes, "node")
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8, trees: int = 10,
                     longest: int = 8, recall: float = 0.999, block: int = BLOCK) -> DataFrame:
     """Link documents whose sets of ``words``-word runs have a Jaccard
@@ -225,20 +268,14 @@ def near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8, tre
     without an id are left out of the comparison. Other columns are not read.
     """
     length = prefix_length(threshold, trees, longest, recall)
+    more_trees = trees_for_whole_paths(threshold, trees, length, longest, recall)
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    sketches = saved(sketch(docs, words, trees, length), "near_duplicates")
+    sketches = saved(sketch(docs, words, trees, length, longest), "near_duplicates")
     texts = saved(sketches.where("k1 is not null and doc_id is not null").groupBy("k1", "k2")
                   .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies")), "near_duplicates", narrow=True)
 
-    firsts = sketches.join(texts.select(F.col("first_id").alias("doc_id"), "copies"), "doc_id")
-    members = firsts.select("doc_id", "copies", F.explode("nodes").alias("node")).distinct()
-    crowds = (members.groupBy("node")
-              .agg(F.count("*").alias("size"), F.sum(F.xxhash64("doc_id").cast("decimal(20,0)")).alias("who"))
-              .where("size > 1")
-              # nodes with the same documents need one comparison
-              .groupBy("size", "who").agg(F.min("node").alias("node")).select("node", "size"))
-    placed = (members.join(crowds, "node").groupBy("doc_id", "copies")
-              .agg(F.collect_list(F.struct("node", "size")).alias("crowds")))
+    placed = (_meetings(docs, texts, sketches, words, (trees, length, longest), more_trees, block)
+              .groupBy("doc_id", "copies").agg(F.collect_list(F.struct("node", "size")).alias("crowds")))
     shipped = docs.select("doc_id", "text").join(placed, "doc_id").select("doc_id", "text", "copies", "crowds").mapInArrow(
         _shipped(words, block),
         f"node bigint, low int, high int, doc_id {id_type}, in_low boolean, copies bigint, nodes binary, runs binary")

@@ -4,8 +4,15 @@ import random
 
 import pytest
 
+from kilowatch.llm import near_duplicates as join
 from kilowatch.llm.components import components
-from kilowatch.llm.near_duplicates import drop_near_duplicates, near_duplicates, prefix_length
+from kilowatch.llm.near_duplicates import (
+    drop_near_duplicates,
+    near_duplicates,
+    prefix_length,
+    sketch,
+    trees_for_whole_paths,
+)
 
 from .conftest import words
 
@@ -49,6 +56,31 @@ def test_against_all_pairs(documents, block):
     assert got == expected(texts)
 
 
+def test_default_recall_near_the_threshold(documents, monkeypatch):
+    """Among pages of one template, which are loosely similar and so matched by
+    whole paths, nearly every pair close above the threshold is found, and no
+    other."""
+    lengths = []
+    monkeypatch.setattr(join, "sketch", lambda *a: lengths.append(a[3]) or sketch(*a))
+    rng = random.Random(5)
+    frame = words(rng, 100, 10**6)
+    texts = []
+    for _ in range(400):
+        page = frame + words(rng, 40, 10**6)
+        other = list(page)
+        for place in rng.sample(range(5, 135), 3):
+            other[place] = "new%d" % rng.randrange(10**6)
+        texts += [" ".join(page), " ".join(other)]
+    want = expected(texts)
+    got = {r.doc_id: (r.class_id, r.n_links) for r in near_duplicates(documents(texts)).collect()}
+    assert lengths == [3, 8]
+    linked = {i for i, (_, n) in want.items() if n}
+    assert len(linked) > 600
+    found = {i for i in linked if got[i] == want[i]}
+    assert len(found) >= 0.995 * len(linked)
+    assert all(got[i] == want[i] for i in want.keys() - linked)
+
+
 def test_first_of_each_class_stays(documents):
     text = " ".join(words(random.Random(1), 200, 1000))
     docs = documents([(7, text), (3, text + " more"), (3, text + " more"), (5, "other"), (7, "same id"), (None, text),
@@ -61,7 +93,10 @@ def test_first_of_each_class_stays(documents):
 
 def test_prefix_is_shortened_to_the_target_recall():
     length = prefix_length(0.8, 10, 8, 0.999)
-    assert 1 - (1 - 0.8 ** length) ** 10 >= 0.999 > 1 - (1 - 0.8 ** (length + 1)) ** 10
+    missed = (1 - 0.8 ** length) ** 10
+    assert missed <= 0.001 < (1 - 0.8 ** (length + 1)) ** 10
+    more = trees_for_whole_paths(0.8, 10, length, 8, 0.999)
+    assert missed + (1 - 0.8 ** 8) ** more <= 0.001 < missed + (1 - 0.8 ** 8) ** (more - 1)
 
 
 def test_components(spark):
