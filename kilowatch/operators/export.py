@@ -74,4 +74,8 @@ def render_notifications(parsed: DataFrame) -> DataFrame:
         F.lit('{"subscriptionId":'), _js(n["subscriptionId"]),
         F.lit(',"originator":'), _js(n["originator"]),
         F.lit(',"contextResponses":'), _list(n["contextResponses"], _response), F.lit("}"))
-    return parsed.where(F.col("status") == OK).select("event_id", payload.alias("payload"))
+    # An outer explode, filtered on its own output: a filter on the status would be
+    # pushed below the parse and evaluate from_json again, seven times per row.
+    rendered = F.when(F.col("status") == OK, F.array(payload))
+    return (parsed.select("event_id", F.posexplode_outer(rendered).alias("pos", "payload"))
+            .where(F.col("pos").isNotNull()).select("event_id", "payload"))

@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from kilowatch.operators import export
 from kilowatch.operators import notifications as N
 from kilowatch.plans import history, ingest
 from kilowatch.sources import payload_files, tables
@@ -49,6 +50,12 @@ def test_notification_export_round_trip(spark, request, which, tmp_path):
     assert lines.count() == exported.count()
 
 
+def test_export_parses_each_payload_once(spark, small, capsys):
+    events = tables.read_notify_events(spark, small)
+    export.render_notifications(N.parse_payloads(N.decode_envelope(events), exact_values=True)).explain()
+    assert capsys.readouterr().out.count("from_json") == 1
+
+
 @pytest.mark.parametrize("which", ["small", "odd"])
 def test_history_export_law(spark, request, which, tmp_path):
     folder = request.getfixturevalue(which)
