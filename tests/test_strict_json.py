@@ -8,6 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from kilowatch.functions import json_text
 from kilowatch.operators import export
 from kilowatch.operators import notifications as N
 from kilowatch.plans import ingest, modeling
@@ -104,3 +105,10 @@ def test_long_event_ids_are_read_exactly(spark, tmp_path):
     payload_files.write_payload_lines(rows, f"{tmp_path}/lines")
     found = payload_files.ingest_payload_files(spark, f"{tmp_path}/lines", f"{tmp_path}/out").collect()
     assert {r.event_id: r.value for r in found} == dict.fromkeys(ids, Decimal("1234567890.123457"))
+
+
+def test_strings_are_escaped_only_where_needed(spark):
+    texts = ["", "plain text ~!#[]", 'a "quote"', "back\\slash", "tab\tand\nline", "\x7f", "é ß 漢 😀", "\x01", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", json_text.json_string(F.col("t")).alias("j"))
+    assert [r.j and json.loads(r.j) for r in rows.collect()] == texts
+    assert {r.t: r.j for r in rows.collect()}["plain text ~!#[]"] == '"plain text ~!#[]"'
