@@ -155,18 +155,26 @@ def stage_preview(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
                     "attr_name", "value"))
 
 
-def stage_trace(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
-    """The first ``n`` rows of each processing stage for every one-minute batch."""
-    return trace_stages(_events(spark, folder), n)
+def stage_trace(spark: SparkSession, folder: str, n: int = 10, out: str | None = None) -> DataFrame:
+    """The first ``n`` rows of each processing stage for every one-minute batch.
 
+    The readings are kept in ``out/readings``, so that payloads are parsed once
+    for all stages."""
+    out = out or session.run_folder(spark, "stage_trace")
+    events = _events(spark, folder)
+    N.readings_from_events(events).write.parquet(f"{out}/readings")
+    return trace_stages(events, n, spark.read.parquet(f"{out}/readings"))
 
-def trace_stages(events: DataFrame, n: int = 10) -> DataFrame:
+
+def trace_stages(events: DataFrame, n: int = 10, readings: DataFrame | None = None) -> DataFrame:
     """The first ``n`` rows of each processing stage for every minute of the events.
 
     Each stage keeps its top rows per batch within each task before the
-    shuffle, so a long table sends no more than a trace of itself.
+    shuffle, so a long table sends no more than a trace of itself. Several stages
+    use the ``readings`` of the events; unless they are given as stored or cached
+    rows, each of these stages parses the payloads.
     """
-    readings = N.readings_from_events(events)
+    readings = N.readings_from_events(events) if readings is None else readings
     minute = F.window("ts", settings.WINDOW)["start"].alias("window_start")
 
     def first_rows(stage: str, rows: DataFrame, order: list[str]) -> DataFrame:

@@ -143,3 +143,11 @@ def test_home_fault_counts(spark, case):
             attrs.add(names[(event_id, epos, apos)])
         groups[key] = (n + 1, attrs)
     assert got == Counter(k + (n, len(attrs)) for k, (n, attrs) in groups.items())
+
+
+def test_stage_trace_parses_payloads_once(spark, small, tmp_path, capsys):
+    """The readings are stored, and no stage parses again."""
+    ingest.stage_trace(spark, small, out=str(tmp_path)).explain()
+    assert "from_json" not in capsys.readouterr().out
+    stored = spark.read.parquet(f"{tmp_path}/readings")
+    assert stored.count() == ingest.numeric_readings(spark, small).count() > 0
