@@ -23,7 +23,7 @@ HOUR = 3_600_000_000
 HOURS = 24
 
 
-def hourly_energy(readings: DataFrame) -> DataFrame:
+def hourly_energy(readings: DataFrame, tasks: int | None = None) -> DataFrame:
     """Energy of each home and UTC hour, from readings in kW.
 
     ``readings`` has ``ts``, the meter's columns and ``value``; repeated
@@ -31,12 +31,15 @@ def hourly_energy(readings: DataFrame) -> DataFrame:
     mean. A meter's line runs from its first to its last reading. An hour that
     no line covers for more than an instant has no row. Columns: entity_id,
     entity_type, hour_start, kwh, n_points (readings in the hour, at most one per
-    meter and moment).
+    meter and moment). The readings are dealt to ``tasks`` tasks, each of which
+    sorts its share, so their number should grow with that of the readings; if
+    it is not given, Spark chooses it.
     """
+    dealt = [tasks] if tasks else []
     at = F.unix_micros("ts")
     rows = readings.where("ts is not null").select(*METER, (at - F.pmod(at, F.lit(HOUR))).alias("hour"), at.alias("at"), "value")
     # One shuffle serves all steps within an hour of a meter.
-    points = (rows.repartition(*METER, "hour").distinct()
+    points = (rows.repartition(*dealt, *METER, "hour").distinct()
               .groupBy(*METER, "hour", "at").agg(F.avg("value").cast("double").alias("power")))
     point = F.struct("at", "power")
     following = F.lead(point).over(Window.partitionBy(*METER, "hour").orderBy("at"))
@@ -44,7 +47,7 @@ def hourly_energy(readings: DataFrame) -> DataFrame:
         F.min(point).alias("first"), F.max(point).alias("last"), F.count("*").alias("n"),
         F.coalesce(F.sum((F.col("power") + F.col("next.power")) / 2 * (F.col("next.at") - F.col("at"))), F.lit(0.0)).alias("area")))
     # The gap to the next hour with a reading: one row per meter and hour.
-    gaps = within.withColumn("next", F.lead("first").over(Window.partitionBy(*METER).orderBy("hour")))
+    gaps = within.repartition(*dealt, *METER).withColumn("next", F.lead("first").over(Window.partitionBy(*METER).orderBy("hour")))
     end = F.coalesce(F.col("next.at"), F.col("last.at"))
     hours = gaps.withColumn("of", F.explode(F.sequence("hour", end - F.pmod(end, F.lit(HOUR)), F.lit(HOUR))))
     start, stop = F.greatest("last.at", "of"), F.least(end, F.col("of") + HOUR)

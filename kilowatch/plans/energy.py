@@ -9,13 +9,26 @@ from kilowatch import session
 from kilowatch.operators import energy as E
 from kilowatch.plans import totals as totals_plan
 from kilowatch.plans.totals import event_readings, history_readings
+from kilowatch.sources import tables
+
+READINGS_PER_TASK = 500_000
+BYTES_PER_READING = 100  # of notification text, at least
 
 
 def hourly_energy(spark: SparkSession, folder: str) -> DataFrame:
     """Energy of each home and hour, from the readings of history and events."""
     columns = ["ts", *E.METER, "value"]
     readings = history_readings(spark, folder).select(*columns).unionAll(event_readings(spark, folder).select(*columns))
-    return E.hourly_energy(readings)
+    return E.hourly_energy(readings, reading_tasks(spark, folder))
+
+
+def reading_tasks(spark: SparkSession, folder: str, per_task: int = READINGS_PER_TASK) -> int:
+    """Number of tasks for the readings of history and events, at most about
+    ``per_task`` each. Spark's own choice goes by compressed size, and readings
+    compress so well that a task would get millions."""
+    text = tables.read_notify_events(spark, folder).agg(F.sum(F.octet_length("body").cast("bigint"))).first()[0] or 0
+    readings = tables.read_reading_history(spark, folder).count() + text // BYTES_PER_READING
+    return max(spark.sparkContext.defaultParallelism, -(-readings // per_task))
 
 
 def usage_shifts(spark: SparkSession, folder: str) -> DataFrame:

@@ -33,6 +33,13 @@ def test_energy_below_the_lines(spark):
         ("c", 1): (0, 1)}.items()}
 
 
+def test_tasks_grow_with_the_readings(spark, small, capsys):
+    assert energy.reading_tasks(spark, small, per_task=10) > 5 * energy.reading_tasks(spark, small, per_task=100) > 0
+    assert energy.reading_tasks(spark, small) == spark.sparkContext.defaultParallelism
+    E.hourly_energy(readings(spark, [(30, "a", "m", 2)]), tasks=37).explain()
+    assert capsys.readouterr().out.count("37), REPARTITION_BY_NUM") == 2
+
+
 def test_cuts_against_medians_of_both_sides():
     rng = random.Random(1)
 
