@@ -295,9 +295,13 @@ def _profile_schema() -> str:
 
 def pin_profiles(profiles: DataFrame, path: str) -> DataFrame:
     """Write the profiles a detector will use and read them back, so that the
-    running query tests against one fixed snapshot."""
+    running query tests against one fixed snapshot.
+
+    Joins with them are sort-merge joins: small files can hold many slots, and a
+    broadcast would build them all in the driver's memory for each micro-batch.
+    """
     profiles.select(*keys.SERIES, "slot", "baseline").write.parquet(path)
-    return profiles.sparkSession.read.parquet(path)
+    return profiles.sparkSession.read.parquet(path).hint("merge")
 
 
 def run_detector(spark: SparkSession, source, profiles: DataFrame, out: str,

@@ -10,6 +10,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from kilowatch.operators import detect as D
 from kilowatch.operators import profiles as P
 from kilowatch.sources import tables
 from kilowatch.streaming import jobs
@@ -112,6 +113,15 @@ def test_detector_alerts_once_when_window_closes(spark, tmp_path):
                                  "than the modeled one (1.0)")
 
 
+def test_profiles_of_a_detector_are_not_broadcast(spark, tmp_path, capsys):
+    """The driver would hold all slots at once, for each micro-batch."""
+    slots = spark.createDataFrame([("entity", "h", "home", 3, 2, 7)], "scope string, entity_id string, "
+                                  "entity_type string, slot int, baseline int, total int")
+    D.lookup(slots.drop("baseline"), jobs.pin_profiles(slots, str(tmp_path / "profiles"))).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_late_rows_follow_arrival_batches(spark):
     def ev(i, ts, arrival):
         ms = int(arrival.timestamp() * 1000)
