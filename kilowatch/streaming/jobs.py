@@ -90,14 +90,18 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 @contextmanager
 def state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Queries started within keep their state on disk (RocksDB) and not in the
-    executors' memory."""
-    provider = "spark.sql.streaming.stateStore.providerClass"
-    before = spark.conf.get(provider, None)
-    spark.conf.set(provider, ROCKSDB)
+    executors' memory. Their rows are not counted, which would cost a read for each
+    row written."""
+    store = "spark.sql.streaming.stateStore"
+    settings_within = {f"{store}.providerClass": ROCKSDB, f"{store}.rocksdb.trackTotalNumberOfRows": "false"}
+    before = {name: spark.conf.get(name, None) for name in settings_within}
+    for name, value in settings_within.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.unset(provider) if before is None else spark.conf.set(provider, before)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
 def run_unique_ingest(spark: SparkSession, source, out: str, checkpoint: str,

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kilowatch import settings
+from kilowatch.operators import notifications as N
 from kilowatch.plans import ingest
 from kilowatch.streaming import jobs
 
@@ -34,11 +35,13 @@ def run_stage_trace(spark: SparkSession, source, out: str, checkpoint: str, n: i
             # each delivery counts, so copies become rows again
             minute = batch.select(F.col("window.start").alias("ts"), "event_id", "body",
                                   F.explode(F.sequence(F.lit(1), F.col("copies"))))
-            trace = ingest.trace_stages(minute, n).persist()
+            readings = N.readings_from_events(minute).persist()
+            trace = ingest.trace_stages(minute, n, readings).persist()
             trace.write.mode("append").parquet(out)
             if console:
                 trace.orderBy("window_start", "stage", "pos").show(trace.count(), truncate=False)
             trace.unpersist()
+            readings.unpersist()
         finally:
             batch.unpersist()
 

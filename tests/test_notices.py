@@ -75,3 +75,12 @@ def test_stages_are_traced_once_a_minute_is_complete(spark, landing, tmp_path):
     events = spark.read.schema(tables.NOTIFY_EVENTS_SCHEMA).parquet(folder).where("event_id < 22")
     want = ingest.trace_stages(events)
     assert sorted(map(str, seen().collect())) == sorted(map(str, want.select(*seen().columns).collect()))
+
+
+def test_stages_share_the_readings_given(spark, landing, tmp_path, capsys):
+    events = spark.read.schema(tables.NOTIFY_EVENTS_SCHEMA).parquet(landing((1, 0, "a", 1), (2, 0, "b", 2)))
+    N.readings_from_events(events).write.parquet(f"{tmp_path}/readings")
+    shared = ingest.trace_stages(events, readings=spark.read.parquet(f"{tmp_path}/readings"))
+    shared.explain()
+    assert "from_json" not in capsys.readouterr().out
+    assert sorted(map(str, shared.collect())) == sorted(map(str, ingest.trace_stages(events).collect()))
