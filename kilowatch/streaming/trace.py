stream_stage_trace: use the cached minutes in every stage

Symptom: When minutes close, four of the five traced stages restored their events from the state and parsed the payloads again.
Evidence: The plan scanned the micro-batch five times but found it in the cache once: Spark misses cached rows that are still partitioned by a grouping column when a plan uses them twice. Four stages of about 44 CPU seconds each did the same parse.
Fix: Drop the window column before the micro-batch, so that its cached rows are found. Parse once into readings cached on disk before the stages start. Cache the trace itself only if it is also printed.
Effect: at 1 GB of input CPU 2909 -> 1348 s, shuffle 2.99 -> 2.99 GB, spill 0.00 -> 0.00 GB, read 4.25 -> 9.07 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 13176 -> 5398 s, shuffle 12.78 -> 12.78 GB, spill 0.00 -> 0.00 GB, read 22.47 -> 44.49 GB, longest task 24 -> 20 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 2937 -> 1502 s, shuffle 2.99 -> 2.99 GB, spill 0.00 -> 0.00 GB, read 4.25 -> 9.07 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -25,7 +26,10 @@ def run_stage_trace(spark: SparkSession, source, out: str, checkpoint: str, n: i
     :func:`read_stage_trace` takes them once.
     """
     events = jobs.event_stream(spark, source, watermark)
-    complete = events.groupBy(F.window("ts", settings.WINDOW), "event_id", "body").agg(F.count("*").alias("copies"))
+    # The window itself is dropped here: Spark does not find the cached rows of a micro-batch that is still
+    # partitioned by its columns once a plan uses it twice, and restores the state and parses the payloads again.
+    complete = (events.groupBy(F.window("ts", settings.WINDOW), "event_id", "body").agg(F.count("*").alias("copies"))
+                .select(F.col("window.start").alias("ts"), "event_id", "body", "copies"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -33,14 +37,16 @@ def run_stage_trace(spark: SparkSession, source, out: str, checkpoint: str, n: i
             if batch.isEmpty():
                 return
             # each delivery counts, so copies become rows again
-            minute = batch.select(F.col("window.start").alias("ts"), "event_id", "body",
-                                  F.explode(F.sequence(F.lit(1), F.col("copies"))))
-            readings = N.readings_from_events(minute).persist()
-            trace = ingest.trace_stages(minute, n, readings).persist()
+            minute = batch.select("ts", "event_id", "body", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+            readings = N.readings_from_events(minute).persist(StorageLevel.DISK_ONLY)
+            readings.count()  # parsed before the stages that use them run side by side
+            trace = ingest.trace_stages(minute, n, readings)
+            if console:
+                trace.persist()
             trace.write.mode("append").parquet(out)
             if console:
                 trace.orderBy("window_start", "stage", "pos").show(trace.count(), truncate=False)
-            trace.unpersist()
+                trace.unpersist()
             readings.unpersist()
         finally:
             batch.unpersist()

@@ -77,6 +77,21 @@ def test_stages_are_traced_once_a_minute_is_complete(spark, landing, tmp_path):
     assert sorted(map(str, seen().collect())) == sorted(map(str, want.select(*seen().columns).collect()))
 
 
+def test_stages_start_from_the_cached_minute(spark, landing, tmp_path, monkeypatch):
+    """No stage restores the events from the state or parses them again."""
+    trace_stages, starts = ingest.trace_stages, []
+
+    def watched(*args):
+        rows = trace_stages(*args)
+        leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+        starts.append([leaves.apply(i).nodeName() for i in range(leaves.size())])
+        return rows
+
+    monkeypatch.setattr(ingest, "trace_stages", watched)
+    trace.run_stage_trace(spark, landing((1, 0, "a", 1), (2, 9, "a", 2)), f"{tmp_path}/trace", f"{tmp_path}/c")
+    assert starts == [["InMemoryRelation"] * 5]
+
+
 def test_stages_share_the_readings_given(spark, landing, tmp_path, capsys):
     events = spark.read.schema(tables.NOTIFY_EVENTS_SCHEMA).parquet(landing((1, 0, "a", 1), (2, 0, "b", 2)))
     N.readings_from_events(events).write.parquet(f"{tmp_path}/readings")
